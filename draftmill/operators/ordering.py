@@ -87,7 +87,7 @@ class OrderedGroups:
         """Add running aggregates under the given names."""
         keys = [*self.group, _SLICE]
         # Only a cut group has carries, so there are at most two per shuffle partition.
-        carried = self.sliced.join(F.broadcast(self._carries(columns)), keys, "left")
+        carried = lookup_join(self.sliced, F.broadcast(self._carries(columns)), keys, nulls_match=True)
         results = {}
         for name, running in columns.items():
             earlier = _earlier_rows(keys, self.backward if running.after else self.order)

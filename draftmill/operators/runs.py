@@ -32,8 +32,3 @@ def latest_run(rows: DataFrame) -> datetime:
 def closing_runs(runs: list[datetime]) -> dict[date, datetime]:
     """The latest run of each day."""
     return {run_at.date(): run_at for run_at in sorted(runs)}
-
-
-def split_off_latest(runs: list[datetime]) -> tuple[list[datetime], datetime]:
-    """The earlier ones of ordered runs, and the latest; that is the epoch if there are none."""
-    return runs[:-1], max(runs, default=EPOCH)

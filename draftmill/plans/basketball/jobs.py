@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftmill.functions.dates import in_runs
@@ -13,8 +14,9 @@ from draftmill.plans.daily import DailyJob, Extraction, Feed
 from draftmill.plans.feeds import pages
 from draftmill.plans.quality.feeds import feed_tests
 from draftmill.schemas import BASKETBALL_ENDPOINTS, BASKETBALL_LISTS, PROJECTION_FIELDS
-from draftmill.sources.registry import Registry
+from draftmill.sources.registry import Registry, read_registry
 from draftmill.sources.scratch import materialize
+from draftmill.sources.tables import read_table
 
 NAMESPACE = "basketball"
 
@@ -45,6 +47,10 @@ class BasketballDailyJob(DailyJob):
         super().__init__(feed_pages.where(F.col("endpoint").isin(*BASKETBALL_ENDPOINTS)), root)
         self.registry = registry
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, root: str | None) -> Self:
+        return cls(read_table(spark, data_dir, "feed_pages"), read_registry(spark, data_dir), root)
+
     def extract(self, runs: Sequence[datetime]) -> Extraction:
         tables = materialize(pages.extract_tables(self.source.where(in_runs(runs))))
         lists = pages.basketball_projections(tables)

@@ -15,7 +15,6 @@ from draftmill.operators.selection import stack
 from draftmill.operators.snapshots import DAY
 from draftmill.plans.basketball import jobs, models, names, reports, starters
 from draftmill.plans.feeds.stat_lines import without_header_rows
-from draftmill.sources.registry import read_registry
 from draftmill.sources.tables import read_table
 from draftmill.sources.warehouse import open_warehouse
 
@@ -41,8 +40,7 @@ def basketball_daily_run(
     spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The whole daily job, from stored pages to the valuations of the last successful run."""
-    pages, registry = read_table(spark, data_dir, "feed_pages"), read_registry(spark, data_dir)
-    return jobs.BasketballDailyJob(pages, registry, root).run(run_date).read("valuations")
+    return jobs.BasketballDailyJob.from_tables(spark, data_dir, root).run(run_date).read("valuations")
 
 
 def basketball_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

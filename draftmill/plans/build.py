@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from draftmill.concurrency import run_together
 from draftmill.functions.dates import EPOCH, in_runs, is_run
-from draftmill.operators.runs import closing_runs, list_runs
+from draftmill.operators.runs import closing_runs, latest_run, list_runs
 from draftmill.operators.selection import stack
 from draftmill.operators.snapshots import DAY, Deltas, daily_snapshots, dated, look_back_days, upsert_snapshots
 from draftmill.sources.scratch import materialize
@@ -61,6 +61,11 @@ class ModelBuild(ABC):
     def valuations(players: DataFrame, levels: DataFrame, history: DataFrame, days: Collection[date]) -> DataFrame:
         """The dated valuations of the players, who belong to one run on each of the days."""
 
+    @classmethod
+    def of_staged_run(cls, warehouse: Warehouse) -> Self:
+        """The build of the run that the staging tables hold."""
+        return cls(warehouse, latest_run(warehouse.table(STAGING, cls.staged_inputs[0][0]).read()))
+
     @classmethod
     def catch_up(cls, warehouse: Warehouse, inputs: Sequence[DataFrame]) -> Self:
         """Put all runs but the latest into the history in one job, and return the build of the latest."""

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 from itertools import zip_longest
-from typing import ClassVar
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftmill.concurrency import run_together
@@ -73,6 +73,11 @@ class DailyJob(ABC):
         self.lake = Lake(self.spark, f"{self.warehouse.root.uri}/lake")
         self.run_log = self.warehouse.table(REPORTS, f"{self.sport}_runs")
 
+    @classmethod
+    @abstractmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, root: str | None) -> Self:
+        """The job over a folder of input tables."""
+
     @abstractmethod
     def extract(self, runs: Sequence[datetime]) -> Extraction:
         """The feeds and reports of the given runs."""

@@ -7,8 +7,9 @@ the one on rankings, with other fields, and therefore needs a root of its own.
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftmill.functions.dates import in_runs, run_literal
@@ -22,8 +23,9 @@ from draftmill.plans.football.jobs import FootballBuild
 from draftmill.plans.quality.feeds import feed_tests
 from draftmill.schemas import FOOTBALL_LISTS, FOOTBALL_PROJECTION_FIELDS, FOOTBALL_STATISTICS, ROSTER_FIELDS
 from draftmill.sources.league_documents import league_feed, parse_documents, unusable_documents
-from draftmill.sources.registry import Registry
+from draftmill.sources.registry import Registry, read_registry
 from draftmill.sources.scratch import materialize
+from draftmill.sources.tables import read_table
 
 # The usual fantasy points per unit of each statistic, with a full point per reception.
 PPR_WEIGHTS = {
@@ -93,6 +95,11 @@ class PagesDailyJob(DailyJob):
         self.documents = documents
         self.registry = registry
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, root: str | None) -> Self:
+        tables = (read_table(spark, data_dir, name) for name in ("feed_pages", "league_documents"))
+        return cls(*tables, read_registry(spark, data_dir), root)
+
     def extract(self, runs: Sequence[datetime]) -> Extraction:
         tables = materialize(pages.extract_tables(self.source.where(in_runs(runs))))
         parsed = materialize(parse_documents(self.documents))

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftmill.functions.dates import in_runs
@@ -13,6 +14,7 @@ from draftmill.plans.football import models
 from draftmill.schemas import FOOTBALL_LISTS, RANKING_FIELDS, ROSTER_FIELDS
 from draftmill.sources.league_documents import league_feed, parse_documents, unusable_documents
 from draftmill.sources.scratch import materialize
+from draftmill.sources.tables import read_table
 
 NAMESPACE = "football"
 
@@ -51,6 +53,11 @@ class FootballDailyJob(DailyJob):
         super().__init__(rankings, root)
         self.documents = documents
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, root: str | None) -> Self:
+        tables = (read_table(spark, data_dir, name) for name in ("football_rankings", "league_documents"))
+        return cls(*tables, root)
+
     def extract(self, runs: Sequence[datetime]) -> Extraction:
         wanted = in_runs(runs)
         parsed = materialize(parse_documents(self.documents.where(wanted)))

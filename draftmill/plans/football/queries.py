@@ -12,7 +12,6 @@ from draftmill.functions.dates import is_run
 from draftmill.operators.runs import latest_run
 from draftmill.operators.snapshots import daily_snapshots
 from draftmill.plans.football import from_pages, jobs, models, reports, trends
-from draftmill.sources.registry import read_registry
 from draftmill.sources.tables import read_table
 from draftmill.sources.warehouse import open_warehouse
 
@@ -33,8 +32,7 @@ def football_daily_run(
     spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The whole daily job, from rankings and league documents to valuations with roster counts."""
-    documents = read_table(spark, data_dir, "league_documents")
-    build = jobs.FootballDailyJob(_rankings(spark, data_dir), documents, root).run(run_date)
+    build = jobs.FootballDailyJob.from_tables(spark, data_dir, root).run(run_date)
     return models.with_roster_entries(build.read("valuations"), build.rosters())
 
 
@@ -42,13 +40,8 @@ def football_pages_to_valuations(
     spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The daily job on scraped stat projections instead of rankings, under standard scoring."""
-    job = from_pages.PagesDailyJob(
-        read_table(spark, data_dir, "feed_pages"),
-        read_table(spark, data_dir, "league_documents"),
-        read_registry(spark, data_dir),
-        root,
-    )
-    return job.run(run_date).read("valuations")
+    build = from_pages.PagesDailyJob.from_tables(spark, data_dir, root).run(run_date)
+    return models.with_roster_entries(build.read("valuations"), build.rosters())
 
 
 def football_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Helpers shared by the tests: the sample tables, small frames, DuckDB and row comparison."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -77,3 +79,11 @@ def _exact_values_first(row: tuple) -> tuple:
     """An order that noise in the doubles cannot change unless two rows are all but equal."""
     exact = [0.0 if isinstance(value, float) else value for value in row]
     return _sort_key(exact), [round(value + 1e-7 / 3, 6) for value in row if isinstance(value, float)]
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and return its final physical plan."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    return plan.getvalue().split("== Initial Plan ==")[0]
