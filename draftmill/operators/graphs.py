@@ -55,8 +55,8 @@ def hub_pagerank(
 
     `ends` has one row per hub and `node`, with `is_target`. Scores flow from nodes to hubs and on to nodes,
     so the edges themselves, which are quadratic in a hub's size, are never formed. Returns each node on an
-    edge with its `in_weight`, `out_weight` and `score`, once the scores change by less than `tolerance`
-    in total.
+    edge with its `in_weight`, `out_weight` and `score`, once the scores are estimated to be
+    within `tolerance` of their limit in total.
     """
     target = F.col("is_target")
     hubs = ends.groupBy(*hub).agg(F.count_if(target).alias("targets"), F.count_if(~target).alias("sources"))
@@ -82,11 +82,15 @@ def hub_pagerank(
     def flow(scores: DataFrame, routes: DataFrame, start: str, end: str) -> DataFrame:
         return lookup_join(routes, scores, [start], "inner").groupBy(end).agg(F.expr("sum(score * share) score"))
 
-    scores, change = nodes.select("node", F.lit(even_share).alias("score")), 1.0
-    while change >= tolerance:
+    scores, change, error = nodes.select("node", F.lit(even_share).alias("score")), None, 1.0
+    while error >= tolerance:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(_STEPS_PER_PASS):
             scores = flow(flow(scores, into_hubs, "node", "hub_id"), out_of_hubs, "hub_id", "node")
         scores = materialize(scores)
-        change = scores.join(before, "node").agg(sum_or_zero(F.expr("abs(score - before)"))).first()[0]
+        moved = scores.join(before, "node").agg(sum_or_zero(F.expr("abs(score - before)"))).first()[0]
+        # The changes shrink geometrically, so their ratio tells how much is still to come.
+        slowest = damping**_STEPS_PER_PASS
+        ratio = min(moved / change, slowest) if change else slowest
+        change, error = moved, moved * ratio / (1 - ratio)
     return nodes.join(scores, "node")

@@ -15,13 +15,17 @@ def lookup_join(
     """Join a table that grows with the data, typically one row per key, to rows that may have hot keys.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and a
-    lookup that was just aggregated by the join keys does not: it would pin each hot key to one task. The
-    null-safe comparison gives the join a shuffle of its own, so the split always applies.
+    lookup that was just aggregated by the join keys does not: it would pin each hot key to one task. A
+    null-safe comparison of the last key gives the join a shuffle of its own, so the split always applies.
+    List the keys from coarse to fine. Rows are sorted by the last one first, which settles most comparisons.
     """
+    finest = keys[-1]
     if not nulls_match:
-        lookup = lookup.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+        lookup = lookup.where(f"`{finest}` IS NOT NULL")
+    renamed = {key: f"_lookup_{key}" for key in reversed(keys)}
+    condition = " AND ".join(
+        f"`{key}` {'<=>' if nulls_match or key == finest else '='} `{other}`" for key, other in renamed.items()
+    )
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 

@@ -16,9 +16,12 @@ from pyspark.sql.types import StructType
 from draftmill.operators.joins import attach_summary
 from draftmill.operators.ordering import with_row_number
 
-# With these, over 95 percent of the true neighbours are found even among uniform points in 7 dimensions.
-CURVES = 8
-LEAF_SIZE = 512
+# With these, about 95 percent of the true neighbours are found among a million points in 7 dimensions.
+CURVES = 6
+LEAF_SIZE = 1024
+
+# Points are compared with their leaf in blocks of this many, which keeps the distances in the CPU cache.
+_BLOCK = 64
 
 _FOUND = "id bigint, found array<struct<distance: double, neighbor_id: bigint>>"
 
@@ -70,9 +73,16 @@ def _search(leaf: pa.Table, count: int) -> pa.Table:
     ids, vectors = leaf["id"].to_numpy(), _matrix(leaf["vector"].combine_chunks())
     count = min(count, len(ids) - 1)
     centred = vectors - np.median(vectors, axis=0)
-    remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
-    np.fill_diagonal(remoteness, np.inf)
-    nearest = np.argpartition(remoteness, count, axis=1)[:, :count]
+    norms, doubled = (centred**2).sum(axis=1), np.ascontiguousarray(-2 * centred.T)
+    nearest = np.empty((len(ids), count), int)
+    for start in range(0, len(ids), _BLOCK):
+        remoteness = centred[start : start + _BLOCK] @ doubled
+        remoteness += norms
+        block = np.arange(len(remoteness))
+        remoteness[block, start + block] = np.inf
+        for place in range(count):
+            nearest[start + block, place] = closest = remoteness.argmin(axis=1)
+            remoteness[block, closest] = np.inf
     distances = np.sqrt(((vectors[nearest] - vectors[:, None]) ** 2).sum(axis=2))
     pairs = pa.StructArray.from_arrays([distances.ravel(), ids[nearest].ravel()], ["distance", "neighbor_id"])
     offsets = np.arange(len(ids) + 1, dtype=np.int32) * count

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from draftmill.operators.joins import lookup_join
+from draftmill.operators.joins import broadcast_if_small, lookup_join
 from draftmill.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -75,9 +75,8 @@ class OrderedGroups:
         backward: Sequence[Column | str] = (),
     ) -> OrderedGroups:
         """Cut the rows into slices. They are stored, because the cuts come from a sample and must hold."""
-        # The source partition lets the cuts fall even between rows that tie on the whole order.
-        ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*group, *order, _SLICE)
-        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), group, order, backward)
+        sliced = _in_ranges(rows, group, order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(materialize(sliced), group, order, backward)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,23 +106,45 @@ class OrderedGroups:
         return totals.withColumns(carries).where(F.col("_slices") > 1).drop("_slices", *columns)
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]):
+def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Partition by range. The source partition lets the cuts fall even between rows that tie throughout."""
+    tagged = rows.withColumn("_source", F.spark_partition_id())
+    return tagged.repartitionByRange(*group, *order, "_source").drop("_source")
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_row_number(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
-    """Number the rows of each group in the given order, without gaps."""
-    counted = OrderedGroups.of(rows, group, order).add(**{name: sum_before(F.lit(1))})
-    return counted.rows.withColumn(name, F.col(name) + start)
+    """Number the rows of each group in the given order, without gaps.
+
+    This needs no window: rows are counted as each sorted slice is stored, and the counts are then shifted.
+    """
+    ordered = _in_ranges(rows, group, order).sortWithinPartitions(*group, *order)
+    counted = materialize(
+        ordered.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    keys = [_SLICE, *group]
+    parts = counted.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier_rows(group, [_SLICE])), F.lit(0))
+    shifts = broadcast_if_small(parts.select(*keys, (start + rows_before - F.col("_first")).alias("_shift")))
+    shifted = lookup_join(counted, shifts, keys, nulls_match=True)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+
+
+def dense_places(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame:
+    """One row per group and distinct score with its `place` from 1: highest first, and null ahead of all."""
+    return with_row_number(rows.select(*group, score).distinct(), group, [F.desc_nulls_first(score)], "place")
 
 
 def score_places(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame:
-    """One row per group and distinct score, highest first and with null, if present, ahead of all.
+    """Like `dense_places`, with more about each score.
 
-    `place` is the dense rank from 1. `rows_tied` and `rows_ahead` count the rows at and before the score,
-    from which competition and mean ranks follow. `next_score` is the next lower score.
+    `rows_tied` and `rows_ahead` count the rows at and before it, from which competition and mean ranks
+    follow. `next_score` is the next lower score.
     """
     scores = rows.groupBy(*group, score).agg(F.count("*").alias("rows_tied"))
     ordered = OrderedGroups.of(scores, group, [F.desc_nulls_first(score)], [F.asc_nulls_last(score)])
@@ -143,7 +164,7 @@ def with_ranks(rows: DataFrame, group: Sequence[str], scores: Mapping[str, Colum
     """
     by_name = F.create_map(*(part for name, score in scores.items() for part in (F.lit(name), score)))
     long_form = rows.select(*group, F.explode(by_name).alias("_rank", "_score"))
-    places = score_places(long_form, [*group, "_rank"], "_score")
+    places = (dense_places if ties == "dense" else score_places)(long_form, [*group, "_rank"], "_score")
     for name, score in scores.items():
         ranks = places.where(F.col("_rank") == name).selectExpr(*group, "_score", f"{_TIE_RULES[ties]} AS {name}")
         rows = lookup_join(rows.withColumn("_score", score), ranks, [*group, "_score"], nulls_match=True)

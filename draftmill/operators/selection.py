@@ -23,12 +23,14 @@ def top_per_key(
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `place`.
 
-    However large a key is, at most `count` of its rows leave each map task.
+    However large a key is, at most `count` of its rows leave each map task. As in `lookup_join`, keys
+    listed from coarse to fine sort fastest.
     """
     if count > GROUP_LIMIT_THRESHOLD:
         numbered = with_row_number(rows, keys, order, place)
     else:
-        numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        window = Window.partitionBy(*reversed(keys)).orderBy(*order)
+        numbered = rows.withColumn(place, F.row_number().over(window))
     return numbered.where(F.col(place) <= count)
 
 
@@ -40,7 +42,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """All rows that carry their key's greatest `version`, without gathering a key in one task."""
     newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return lookup_join(rows, newest, [*keys, version], "left_semi", nulls_match=True)
+    return lookup_join(rows, newest, [version, *keys], "left_semi", nulls_match=True)
 
 
 def only_row_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str], source_id: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Daily snapshots: keeping a history of them, and measuring change against earlier days."""
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftmill.functions.dates import run_day
+from draftmill.functions.dates import in_runs, run_day
 from draftmill.operators.joins import lookup_join
 from draftmill.operators.runs import distinct_values
 from draftmill.operators.selection import newest_per_key
+from draftmill.sources.scratch import materialize
 from draftmill.sources.warehouse import PartitionedTable
 
 DAY = "projection_date"
@@ -23,9 +25,18 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DAY, run_day()).drop("run_at")
 
 
-def daily_snapshots(rows: DataFrame, key: str) -> DataFrame:
-    """The history that applying all runs in order gives: per key and day, its rows from the latest run."""
-    return newest_per_key(rows.withColumn(DAY, run_day()), [key, DAY], "run_at").drop("run_at")
+def daily_snapshots(rows: DataFrame, key: str, runs: Collection[datetime]) -> DataFrame:
+    """The history that applying the given runs in order leaves: each key's rows of a day's latest run.
+
+    Only the days with a rerun need a join. The others pass straight through.
+    """
+    runs_per_day = Counter(run.date() for run in runs)
+    contested = [run for run in runs if runs_per_day[run.date()] > 1]
+    snapshots = dated(rows.where(in_runs(run for run in runs if run not in contested)))
+    if not contested:
+        return snapshots
+    reruns = materialize(rows.where(in_runs(contested)).withColumn(DAY, run_day()))
+    return snapshots.unionByName(newest_per_key(reruns, [DAY, key], "run_at").drop("run_at"))
 
 
 def upsert_snapshots(
@@ -37,7 +48,7 @@ def upsert_snapshots(
     """
     if history.holds_any(days):
         replaced = snapshots.select(key, DAY).distinct()
-        kept = lookup_join(history.read(days), replaced, [key, DAY], "left_anti", nulls_match=True)
+        kept = lookup_join(history.read(days), replaced, [DAY, key], "left_anti", nulls_match=True)
         snapshots = snapshots.unionByName(kept)
     history.overwrite(snapshots)
 
@@ -95,4 +106,4 @@ def with_deltas(
         DAY,
         *(change_since(metric, lag, exists[lag]).alias(name) for name, (metric, lag) in deltas.items()),
     )
-    return lookup_join(rows, changes, [key, DAY])
+    return lookup_join(rows, changes, [DAY, key])

@@ -32,10 +32,7 @@ class BasketballBuild(ModelBuild):
     players = staticmethod(models.players)
     benchmarks = staticmethod(models.benchmarks)
     valuations = staticmethod(models.valuations)
-
-    @classmethod
-    def distinct_players(cls, *inputs: DataFrame) -> DataFrame:
-        return models.players(*inputs, distinct=True)
+    without_repeats = staticmethod(DataFrame.distinct)
 
 
 class BasketballDailyJob(DailyJob):

@@ -43,7 +43,9 @@ DELTAS = {
     "ten_day_projection_delta": (SCORE, 10),
 }
 
-# The projected figures. Attempts come from the statistics source, which the projections lack.
+# What the models take from the statistics source: the shot attempts, which the projections lack.
+ATTEMPT_COLUMNS = ("run_at", "player", "fga", "fta")
+
 _PROJECTED = {
     "proj_pts": "pts",
     "proj_reb": "reb",
@@ -81,19 +83,13 @@ def match_and_score(overall: DataFrame, attempts: DataFrame) -> DataFrame:
     return projected.withColumn(SCORE, weighted_sum(SCORING_WEIGHTS))
 
 
-def players(projections: DataFrame, stats: DataFrame, distinct: bool = False) -> DataFrame:
-    """The matched, flagged and scored players of every run.
-
-    With `distinct`, repeats are dropped on both sides before they can multiply in the match.
-    """
+def players(projections: DataFrame, stats: DataFrame) -> DataFrame:
+    """The matched, flagged and scored players of every run. Copies on either side multiply rows."""
     overall = overall_list(projections).select("run_at", *columns_of(PROJECTION_FIELDS))
-    attempts = stats.select("run_at", "player", "fga", "fta")
-    if distinct:
-        overall, attempts = overall.distinct(), attempts.distinct()
     lists = {pool.lower(): flag for pool, flag in POSITION_FLAGS.items()}
     flags = membership_flags(projections, ["run_at", "player"], "endpoint", lists)
     flagged = lookup_join(overall, flags, ["run_at", "player"]).fillna(0, list(lists.values()))
-    scored = match_and_score(flagged, attempts)
+    scored = match_and_score(flagged, stats.select(*ATTEMPT_COLUMNS))
     return scored.selectExpr("run_at", "player", "team", *_PROJECTED, *lists.values(), SCORE)
 
 

@@ -24,16 +24,17 @@ def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return projections, read_table(spark, data_dir, "basketball_stats")
 
 
-def _distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.players(*_staged(spark, data_dir), distinct=True)
+def _scored_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players for reports that ignore repeats, so copies need not multiply in the match."""
+    projections, stats = _staged(spark, data_dir)
+    return models.players(projections, stats.select(*models.ATTEMPT_COLUMNS).distinct())
 
 
-def build_models(
-    spark: SparkSession, data_dir: str, root: str | None = None, stop_after: str | None = None
+def latest_build(
+    spark: SparkSession, data_dir: str, root: str | None = None, whole_history: bool = True
 ) -> jobs.BasketballBuild:
-    """Bring the stored models up to the latest staged run."""
-    build = jobs.BasketballBuild.catch_up(open_warehouse(spark, root), _staged(spark, data_dir))
-    return build.run(stop_after)
+    """The build of the latest staged run, with the earlier runs already in the history."""
+    return jobs.BasketballBuild.catch_up(open_warehouse(spark, root), _staged(spark, data_dir), whole_history)
 
 
 def basketball_daily_run(
@@ -51,18 +52,18 @@ def basketball_players(spark: SparkSession, data_dir: str, root: str | None = No
 
 def basketball_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return one snapshot of the players per day."""
-    return build_models(spark, data_dir, root, stop_after="history").read("history")
+    return latest_build(spark, data_dir, root).run(stop_after="history").read("history")
 
 
 def basketball_benchmarks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return the replacement levels of every run."""
     table = open_warehouse(spark, root).table(jobs.NAMESPACE, "benchmarks")
-    return table.replace(models.benchmarks(_distinct_players(spark, data_dir))).read()
+    return table.replace(models.benchmarks(_scored_players(spark, data_dir))).read()
 
 
 def basketball_valuations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each current player's value over eight levels, with recent score changes."""
-    return build_models(spark, data_dir, root).read("valuations")
+    return latest_build(spark, data_dir, root, whole_history=False).run().read("valuations")
 
 
 def basketball_valuations_backfill(
@@ -99,17 +100,17 @@ def basketball_run_restart(spark: SparkSession, data_dir: str, root: str | None
 
 def basketball_position_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's rank in each of their positions and among all players."""
-    return reports.position_ranks(_distinct_players(spark, data_dir))
+    return reports.position_ranks(_scored_players(spark, data_dir))
 
 
 def position_scarcity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each replacement level over time, with how much value lies above it."""
-    return reports.scarcity_trend(_distinct_players(spark, data_dir))
+    return reports.scarcity_trend(_scored_players(spark, data_dir))
 
 
 def basketball_scoring_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players revalued under the standard scoring and seven variants of it."""
-    return reports.scoring_variants(_distinct_players(spark, data_dir))
+    return reports.scoring_variants(_scored_players(spark, data_dir))
 
 
 def basketball_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def club_depth_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def starter_slot_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starters of a ten-team league, each in one slot."""
-    return starters.allocate_starters(_distinct_players(spark, data_dir))
+    return starters.allocate_starters(_scored_players(spark, data_dir))
 
 
 def player_name_fold(spark: SparkSession, data_dir: str) -> DataFrame:

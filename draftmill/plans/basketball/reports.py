@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.numbers import reported, sum_or_zero, total_of, weighted_sum
 from draftmill.operators.joins import attach_summary, lookup_join
-from draftmill.operators.ordering import OrderedGroups, score_places, sum_before
+from draftmill.operators.ordering import OrderedGroups, dense_places, score_places, sum_before
 from draftmill.operators.selection import first_per_key
 from draftmill.plans.basketball import models
 from draftmill.plans.basketball.models import LEVEL, SCORE, SCORING_WEIGHTS
@@ -74,7 +74,7 @@ def scoring_variants(
     by_scoring = F.map_from_arrays(F.lit(list(scorings)), "scores")
     scores = materialize(best).select("run_at", "player", F.explode(by_scoring).alias("scoring", "score"))
     group = ["run_at", "scoring"]
-    places = score_places(scores, group, "score").select(*group, "score", "place")
+    places = dense_places(scores, group, "score")
     levels = places.where(F.col("place") == cutoff).select(*group, F.col("score").alias("level"))
     ranked = lookup_join(scores, attach_summary(places, levels, group), [*group, "score"])
     return ranked.selectExpr(

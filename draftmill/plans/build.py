@@ -46,10 +46,10 @@ class ModelBuild(ABC):
     def players(*inputs: DataFrame) -> DataFrame:
         """The players model of every run in the inputs."""
 
-    @classmethod
-    def distinct_players(cls, *inputs: DataFrame) -> DataFrame:
-        """The players as the history keeps them: equal rows once."""
-        return cls.players(*inputs).distinct()
+    @staticmethod
+    def without_repeats(players: DataFrame) -> DataFrame:
+        """The players as the history keeps them, equal rows once. Most models have no repeats to drop."""
+        return players
 
     @staticmethod
     @abstractmethod
@@ -67,13 +67,18 @@ class ModelBuild(ABC):
         return cls(warehouse, latest_run(warehouse.table(STAGING, cls.staged_inputs[0][0]).read()))
 
     @classmethod
-    def catch_up(cls, warehouse: Warehouse, inputs: Sequence[DataFrame]) -> Self:
-        """Put all runs but the latest into the history in one job, and return the build of the latest."""
+    def catch_up(cls, warehouse: Warehouse, inputs: Sequence[DataFrame], whole_history: bool = True) -> Self:
+        """Put all runs but the latest into the history in one job, and return the build of the latest.
+
+        Without `whole_history`, only the days that the latest valuations look back at are computed.
+        """
         *earlier, latest = list_runs(inputs[0]) or [EPOCH]
+        if not whole_history:
+            earlier = [run for run in earlier if run.date() in look_back_days([latest.date()], cls.deltas)]
         build = cls(warehouse, latest, inputs)
         if earlier:
-            rows = cls.distinct_players(*(frame.where(~is_run(latest)) for frame in inputs))
-            build.add_history(daily_snapshots(rows, cls.history_key), closing_runs(earlier))
+            rows = cls.without_repeats(cls.players(*inputs))
+            build.add_history(daily_snapshots(rows, cls.history_key, earlier), closing_runs(earlier))
         return build
 
     @classmethod
@@ -85,10 +90,11 @@ class ModelBuild(ABC):
         closing = closing_runs(runs)
         days = sorted(closing if days is None else days)
         needed_days = set(look_back_days(days, cls.deltas))
-        needed = in_runs(run for run in runs if run.date() in needed_days)
-        rows = materialize(cls.players(*(frame.where(needed) for frame in inputs)))
+        needed = [run for run in runs if run.date() in needed_days]
+        rows = materialize(cls.players(*(frame.where(in_runs(needed)) for frame in inputs)))
         current = rows.where(in_runs(closing[day] for day in days if day in closing))
-        history = daily_snapshots(rows.distinct(), cls.history_key)
+        history = daily_snapshots(cls.without_repeats(rows), cls.history_key, needed)
+        history = materialize(history.select(cls.history_key, DAY, *{score for score, _ in cls.deltas.values()}))
         table = warehouse.partitioned_table(cls.namespace, "daily_valuations", DAY)
         table.replace(cls.valuations(current, cls.benchmarks(current), history, days), days)
         return table.read()
@@ -113,7 +119,7 @@ class ModelBuild(ABC):
             return self.players(*(frame.where(is_run(self.run_at)) for frame in inputs))
         players = self.read("players")
         if model == "history":
-            return dated(players).distinct()
+            return dated(self.without_repeats(players))
         if model == "benchmarks":
             return self.benchmarks(players)
         return self.valuations(players, self.read("benchmarks"), self.read("history"), [self.run_at.date()]).drop(DAY)

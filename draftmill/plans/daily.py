@@ -131,7 +131,8 @@ class DailyJob(ABC):
         run_together(self.spark, landings)
         if past := [run for run in wave if run != build.run_at]:
             inputs = [self._landed(f.endpoints, f.fields, past) for f in feeds if f.endpoints in build.staged_inputs]
-            build.add_history(dated(build.distinct_players(*inputs)), [run.date() for run in past])
+            players = build.without_repeats(build.players(*inputs))
+            build.add_history(dated(players), [run.date() for run in past])
 
     def _stage(self, feeds: Sequence[Feed], run_at: datetime) -> None:
         """Replace every staging table with the run's landed object; before any run, create them empty."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions import labels
 from draftmill.operators.binding import typed_columns, with_positions, with_texts
-from draftmill.plans.feeds.stat_lines import FILL, clean_stat_lines
+from draftmill.plans.feeds.stat_lines import clean_pages
 from draftmill.schemas import (
     BASKETBALL_LISTS,
     FOOTBALL_LISTS,
@@ -38,11 +38,9 @@ def table_rows(tables: DataFrame) -> DataFrame:
     return tables.select("*", F.posexplode("rows").alias("row_idx", "cells")).drop("rows")
 
 
-def _bound_rows(
-    tables: DataFrame, endpoints: Sequence[str], headers: Sequence[str], fill: str | None = None
-) -> DataFrame:
+def _bound_rows(tables: DataFrame, endpoints: Sequence[str], headers: Sequence[str]) -> DataFrame:
     of_feed = tables.where(F.col("endpoint").isin(*endpoints))
-    return with_texts(table_rows(with_positions(of_feed, headers)), fill)
+    return with_texts(table_rows(with_positions(of_feed, headers)))
 
 
 def basketball_projections(tables: DataFrame) -> DataFrame:
@@ -61,9 +59,7 @@ def stats_fields(registry: Registry) -> list[Field]:
 
 def basketball_stats(tables: DataFrame, registry: Registry) -> DataFrame:
     """One clean row per page and player of the per-game statistics."""
-    fields = stats_fields(registry)
-    rows = _bound_rows(tables, ["stats"], [field.name for field in fields], FILL)
-    return clean_stat_lines(rows, fields, sheet="page_id", order="row_idx", keep=_PAGE_ROW)
+    return clean_pages(tables.where(F.col("endpoint") == "stats"), stats_fields(registry), _PAGE_ROW)
 
 
 def football_projections(tables: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Cleaning per-game statistics, whether they come from today's pages or from past seasons' sheets."""
+"""Cleaning per-game statistics, whether they come from today's pages or from past seasons' sheets.
+
+Repeated headers go, gaps are filled, and a traded player keeps only the first row, which is the season
+total. Names are folded to ASCII last, so two players whose names differ only by accent both stay.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftmill.functions.names import ascii_fold
-from draftmill.operators.binding import typed_columns
+from draftmill.operators.binding import typed_columns, with_positions, with_texts
 from draftmill.operators.selection import first_per_key
 from draftmill.schemas import STATS_FIELDS, Field, columns_of
 
@@ -17,18 +21,30 @@ FILL = "0.0"
 HEADER_MARK = "Rk"
 
 
-def clean_stat_lines(
-    rows: DataFrame, fields: Sequence[Field], sheet: str, order: str, keep: Sequence[str]
-) -> DataFrame:
-    """One typed row per sheet and player, from rows whose filled `texts` line up with `fields`.
+def _typed(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    return typed_columns(lines, fields, keep).withColumn("player", ascii_fold(F.col("player")))
+
+
+def clean_pages(tables: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """One typed row per page and player. A page is one row already, so it is cleaned without a shuffle."""
+
+    def cell(cells: Column, name: str) -> Column:
+        at = F.col("positions")[[field.name for field in fields].index(name)]
+        return F.coalesce(F.get(cells, at), F.lit(FILL))
+
+    def line(cells: Column, index: Column) -> Column:
+        named = F.struct(cell(cells, "Player").alias("name"), index.alias("row_idx"))
+        return F.when(cell(cells, "Rk") != HEADER_MARK, named)
+
+    def is_first(current: Column, index: Column) -> Column:
+        return current.isNotNull() & ~current["name"].eqNullSafe(F.get("by_name", index - 1)["name"])
 
-    Repeated headers go, and a traded player keeps only the first row, which is the season total. Names are
-    folded to ASCII last, so two players whose names differ only by accent both stay.
-    """
-    text = {field.name: F.col("texts")[index] for index, field in enumerate(fields) if field.is_text}
-    lines = rows.where(~text["Rk"].eqNullSafe(HEADER_MARK)).withColumn("printed_name", text["Player"])
-    firsts = first_per_key(lines.select(*keep, "printed_name", "texts"), [sheet, "printed_name"], [order])
-    return typed_columns(firsts, fields, keep).withColumn("player", ascii_fold(F.col("player")))
+    headed = with_positions(tables, [field.name for field in fields])
+    ordered = headed.withColumn("by_name", F.sort_array(F.transform("rows", line)))
+    firsts = F.transform(
+        F.filter("by_name", is_first), lambda first: first.withField("cells", F.get("rows", first["row_idx"]))
+    )
+    return _typed(with_texts(ordered.select("*", F.inline(firsts)), FILL), fields, keep)
 
 
 def without_header_rows(sheets: DataFrame) -> DataFrame:
@@ -38,6 +54,7 @@ def without_header_rows(sheets: DataFrame) -> DataFrame:
 
 def clean_seasons(sheets: DataFrame) -> DataFrame:
     """One typed row per season and player from the raw sheets."""
+    named = without_header_rows(sheets).fillna({"player": FILL})
+    firsts = first_per_key(named, ["season", "player"], ["row_id"])
     texts = F.transform(F.array(*columns_of(STATS_FIELDS)), lambda text: F.coalesce(text, F.lit(FILL)))
-    rows = sheets.select("row_id", "season", texts.alias("texts"))
-    return clean_stat_lines(rows, STATS_FIELDS, sheet="season", order="row_id", keep=["row_id", "season"])
+    return _typed(firsts.withColumn("texts", texts), STATS_FIELDS, ["row_id", "season"])

@@ -61,7 +61,7 @@ def documents_as_of(parsed: DataFrame, runs: Sequence[datetime]) -> DataFrame:
 
     Leagues are fetched on a schedule of their own, so a run of pages need not have documents itself.
     """
-    usable = first_per_key(parsed.where(F.col("problem").isNull()), ["league_id", "run_at"], [F.desc("doc_id")])
+    usable = first_per_key(parsed.where(F.col("problem").isNull()), ["run_at", "league_id"], [F.desc("doc_id")])
     dated_documents = usable.withColumn(
         "replaced_at", F.lead("run_at").over(Window.partitionBy("league_id").orderBy("run_at"))
     )

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from draftmill.functions.dates import is_run
-from draftmill.operators.runs import latest_run
+from draftmill.operators.runs import latest_run, list_runs
 from draftmill.operators.snapshots import daily_snapshots
 from draftmill.plans.football import from_pages, jobs, models, reports, trends
 from draftmill.sources.tables import read_table
@@ -20,12 +20,12 @@ def _rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "football_rankings")
 
 
-def build_models(
-    spark: SparkSession, data_dir: str, root: str | None = None, stop_after: str | None = None
+def latest_build(
+    spark: SparkSession, data_dir: str, root: str | None = None, whole_history: bool = True
 ) -> jobs.RankingsBuild:
-    """Bring the stored models that rest on the rankings up to their latest run."""
-    build = jobs.RankingsBuild.catch_up(open_warehouse(spark, root), [_rankings(spark, data_dir)])
-    return build.run(stop_after)
+    """The build of the rankings' latest run, with the earlier runs already in the history."""
+    warehouse = open_warehouse(spark, root)
+    return jobs.RankingsBuild.catch_up(warehouse, [_rankings(spark, data_dir)], whole_history)
 
 
 def football_daily_run(
@@ -58,7 +58,7 @@ def football_teams(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def football_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return one snapshot of the players per day."""
-    return build_models(spark, data_dir, root, stop_after="history").read("history")
+    return latest_build(spark, data_dir, root).run(stop_after="history").read("history")
 
 
 def football_benchmarks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def football_benchmarks(spark: SparkSession, data_dir: str, root: str | None = N
 
 def football_valuations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each current player's value over position and FLEX, with recent score changes."""
-    return build_models(spark, data_dir, root).read("valuations")
+    return latest_build(spark, data_dir, root, whole_history=False).run().read("valuations")
 
 
 def football_valuations_backfill(
@@ -111,7 +111,8 @@ def approx_projection_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's 1, 3, 5 and 10 day projection changes for every snapshot day."""
-    return trends.daily_deltas(daily_snapshots(models.players(_rankings(spark, data_dir)), "player_id"))
+    rankings = _rankings(spark, data_dir)
+    return trends.daily_deltas(daily_snapshots(models.players(rankings), "player_id", list_runs(rankings)))
 
 
 def projection_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

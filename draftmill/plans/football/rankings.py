@@ -30,7 +30,7 @@ def by_day(rankings: DataFrame) -> DataFrame:
     A player has no more of these than there are days, so windows over one player are small.
     """
     identified = rankings.dropna(subset="player_id").withColumn(DAY, run_day())
-    return _with_pos(first_per_key(identified, ["player_id", DAY], [F.desc("run_at"), "row_id"]))
+    return _with_pos(first_per_key(identified, [DAY, "player_id"], [F.desc("run_at"), "row_id"]))
 
 
 def startable(chosen: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftmill.functions.dates import in_runs
-from draftmill.operators.joins import lookup_join
 from draftmill.operators.ordering import with_ranks
 from draftmill.operators.runs import list_runs
 from draftmill.plans.football import models

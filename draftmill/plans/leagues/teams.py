@@ -7,7 +7,7 @@ from draftmill.functions.literals import constant
 from draftmill.functions.numbers import reported, sum_or_zero
 from draftmill.operators.free_places import first_free_places
 from draftmill.operators.joins import attach_summary, lookup_join
-from draftmill.operators.ordering import score_places, with_ranks, with_row_number
+from draftmill.operators.ordering import dense_places, with_ranks, with_row_number
 from draftmill.operators.selection import top_per_key
 from draftmill.plans.football import models
 from draftmill.plans.football.rankings import by_id, by_name, startable
@@ -34,7 +34,7 @@ def league_levels(rosters: DataFrame, rankings: DataFrame) -> DataFrame:
     cutoffs = leagues.select("*", pools).selectExpr(
         *LEAGUE, "pos", "team_count", "starters * team_count + 1 AS cutoff"
     )
-    places = score_places(models.pooled(models.owned_players(rankings)), ["run_at", "pool"], "ppr_projs_ros")
+    places = dense_places(models.pooled(models.owned_players(rankings)), ["run_at", "pool"], "ppr_projs_ros")
     levels = places.selectExpr("run_at", "pool AS pos", "place AS cutoff", "ppr_projs_ros AS ppr_level")
     return lookup_join(cutoffs, levels, ["run_at", "pos", "cutoff"])
 
@@ -58,7 +58,7 @@ def starting_lineups(rosters: DataFrame, rankings: DataFrame) -> DataFrame:
     """The lineup with the most projected points for every team, one row per filled slot."""
     best_first = [F.desc("ppr_projs"), "player_name"]
     deepest = max(map(len, LINEUP_SLOTS.values())) + 1
-    contenders = top_per_key(startable_entries(rosters, rankings), [*TEAM, "pos"], best_first, deepest)
+    contenders = top_per_key(startable_entries(rosters, rankings), ["pos", *TEAM], best_first, deepest)
     slots = constant(LINEUP_SLOTS, "map<string, array<string>>")
     seated = contenders.withColumn("slot", F.get(slots[F.col("pos")], F.col("place") - 1))
     seated = seated.where(F.col("slot").isNotNull() | F.col("pos").isin(*models.FLEX_POSITIONS))
@@ -72,11 +72,11 @@ def best_free_agents(rosters: DataFrame, rankings: DataFrame, count: int = 5) ->
 
     The players are ranked once per run. A league then only needs the places that it has taken.
     """
-    ranking, group = ["run_at", "pos"], [*LEAGUE, "pos"]
+    ranking, group = ["run_at", "pos"], ["pos", *LEAGUE]
     candidates = startable(by_id(rankings)).select(*ranking, "player_id", "player_name", "ppr_projs").dropna()
     ranked = with_row_number(candidates, ranking, [F.desc("ppr_projs"), "player_id"], "place")
     held = rosters.select(*LEAGUE, "player_name").distinct()
     taken = lookup_join(held, ranked.select(*NAME, "pos", "place"), NAME, "inner")
     lists = rosters.select(*LEAGUE).distinct().withColumn("pos", F.explode(F.lit(list(models.POSITIONS))))
     free = lookup_join(first_free_places(lists, taken, group, count), ranked, [*ranking, "place"], "inner")
-    return free.selectExpr(*group, "choice AS place", "player_id", "player_name", "ppr_projs")
+    return free.selectExpr(*LEAGUE, "pos", "choice AS place", "player_id", "player_name", "ppr_projs")

@@ -88,7 +88,7 @@ def next_season_points(seasons: DataFrame, target_season: int | None) -> DataFra
         "ageing": F.when(age.between(15, 50), pts * (age - _PEAK_AGE)).otherwise(0.0),
     }
     next_pts = F.when(F.lead(season).over(career) == season + 1, F.lead(pts).over(career))
-    lines = first_per_key(seasons, ["player", "season"], ["row_id"]).select(
+    lines = first_per_key(seasons, ["season", "player"], ["row_id"]).select(
         "player", "season", next_pts.alias("actual_pts"), *(value.alias(n) for n, value in features.items())
     )
     lines = materialize(lines.dropna(subset="previous_pts"))

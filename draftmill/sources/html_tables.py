@@ -6,6 +6,7 @@ finds the cells. Binding, typing, cleaning and everything after happen in Spark.
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 from itertools import takewhile, zip_longest
 
@@ -13,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-# One piece of markup with the text after it. A cell's end tag is taken along, which halves the work.
+# One piece of markup with the text after it. A cell's end tag and any plain cells that follow it are taken
+# along, because most of a page consists of those.
 _TOKEN = re.compile(
     r"""
     <(?: !--.*?(?:-->|\Z)
@@ -21,19 +23,26 @@ _TOKEN = re.compile(
        | ([/!?]?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+) (?:>|\Z)
     )
     ([^<]*+ (?:<(?![/!?]?[a-z]|!--)[^<]*+)*+)
-    (</t[dh]>)?
+    (</t[dh]> (?-i:<td>[^<]*+</td>)*+)?
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SECTION_TAGS = frozenset({"thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot"})
+_STRUCTURE_TAGS = _SECTION_TAGS | {"tr", "td", "th", "/tr", "/td", "/th"}
 
 # The HTML standard clamps spans to these values.
 _SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
 
-# While a page is read, a cell is the list [tag, attribute text, content] and a row is a list of cells.
-_Row = list[list[str]]
+
+@dataclass
+class _Row:
+    """A table row as written: the raw text of its cells, and the attributes of those that have any."""
+
+    texts: list[str] = field(default_factory=list)
+    attributes: dict[int, str] = field(default_factory=dict)
+    has_data_cell: bool = False
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -63,10 +72,10 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_first_table(html: str) -> tuple[list[str | None], list[list[str | None]]]:
     """The column names and body rows of one page."""
     for head, body in _visible_tables(html):
-        if not any(unescape(cell[2]).strip() for row in head + body for cell in row):
+        if not any(unescape(text).strip() for row in head + body for text in row.texts):
             continue
         if not head:
-            head = list(takewhile(lambda row: row and all(cell[0] == "th" for cell in row), body))
+            head = list(takewhile(lambda row: row.texts and not row.has_data_cell, body))
             body = body[len(head) :]
         names = _column_names(list(_lay_out(head)))
         padding = [None] * len(names)
@@ -76,39 +85,40 @@ def read_first_table(html: str) -> tuple[list[str | None], list[list[str | None]
 
 def _visible_tables(html: str) -> Iterator[tuple[list[_Row], list[_Row]]]:
     """The rows inside and outside `thead` of each outermost table. A nested table is just cell text."""
-    depth, hidden = 0, False
-    head = body = section = row = cell = None
+    depth, hidden, in_cell = 0, False, False
+    head = body = section = row = None
     for _, tag, attributes, text, cell_end in _TOKEN.findall(html):
         tag = tag.lower()
-        if depth == 1 and (tag == "td" or tag == "th"):
-            if row is None:
-                section.append(row := [])
-            row.append(cell := [tag, attributes, ""])
-        elif depth == 1 and (tag == "tr" or tag == "/tr"):
-            row = cell = None
-            if tag == "tr":
-                section.append(row := [])
-        elif depth == 1 and tag in _SECTION_TAGS:
-            section, row, cell = head if tag == "thead" else body, None, None
-        elif depth == 1 and (tag == "/td" or tag == "/th"):
-            cell = None
-        elif tag == "br":
-            text = " " + text
-        elif tag == "table":
+        if tag == "table":
             depth += 1
             if depth == 1:
                 head, body, row = [], [], None
                 section, hidden = body, _HIDDEN.search(_attribute(attributes, "style"))
         elif tag == "/table" and depth:
             depth -= 1
-            if not depth:
-                cell = None
-                if not hidden:
-                    yield head, body
-        if cell is not None:
-            cell[2] += text
+            in_cell = in_cell and depth > 0
+            if not depth and not hidden:
+                yield head, body
+        elif tag in _STRUCTURE_TAGS and depth == 1:
+            in_cell = tag in ("td", "th")
+            if tag in _SECTION_TAGS:
+                section, row = head if tag == "thead" else body, None
+            elif tag == "/tr":
+                row = None
+            elif tag == "tr" or (in_cell and row is None):
+                section.append(row := _Row())
+            if in_cell:
+                if attributes:
+                    row.attributes[len(row.texts)] = attributes
+                row.texts.append("")
+                row.has_data_cell |= tag == "td"
+        if in_cell:
+            row.texts[-1] += " " + text if tag == "br" else text
             if cell_end and depth == 1:
-                cell = None
+                in_cell = False
+                if plain_cells := cell_end[len("</td><td>") :]:
+                    row.texts += plain_cells.removesuffix("</td>").split("</td><td>")
+                    row.has_data_cell = True
     if depth and not hidden:
         yield head, body
 
@@ -127,12 +137,13 @@ def _lay_out(rows: list[_Row]) -> Iterator[list[str | None]]:
     """The clean text of each row by column, with a spanning cell repeated wherever it reaches."""
     hanging: dict[int, tuple[str | None, int]] = {}
     for row in rows:
-        texts = [" ".join((unescape(raw) if "&" in raw else raw).split()) or None for _, _, raw in row]
-        if not hanging and "span" not in "".join([cell[1] for cell in row]).lower():
+        texts = [" ".join((unescape(raw) if "&" in raw else raw).split()) or None for raw in row.texts]
+        if not hanging and "span" not in "".join(row.attributes.values()).lower():
             yield texts
             continue
         placed, column = dict(hanging), 0
-        for (_, attributes, _), text in zip(row, texts):
+        for index, text in enumerate(texts):
+            attributes = row.attributes.get(index, "")
             for _ in range(_span(attributes, "colspan")):
                 while column in placed:
                     column += 1

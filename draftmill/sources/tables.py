@@ -4,7 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftmill.schemas import TABLE_SCHEMAS
 
+# Tables whose every row is a whole file to parse, with the id that spreads them evenly.
+_PACKED_TABLES = {"lake_files": "file_id", "league_documents": "doc_id"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread(rows, _PACKED_TABLES[name]) if name in _PACKED_TABLES else rows
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. A large table is left as it is.
+
+    Text compresses so well that one small split can hold minutes of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -28,7 +28,7 @@ def follow_lake_history(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     history = warehouse.partitioned_table(NAMESPACE, "projection_history", DAY)
     set_aside = BatchLog(warehouse, REPORTS, "records_without_player")
-    key = ["endpoint", "player", DAY]
+    key = [DAY, "endpoint", "player"]
     # A lake folder does not say when in the day a run was, so there the file written last wins.
     recency = [name for name in ("run_at", "modified_at") if name in files.columns]
     winners = partial(first_per_key, keys=key, order=[*map(F.desc, recency), "file_id", "row_idx"])
@@ -46,7 +46,7 @@ def follow_lake_history(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     records = data_records(with_positions(headed, [field.name for field in PROJECTION_FIELDS]))
     typed = typed_columns(with_texts(records), PROJECTION_FIELDS, ["endpoint", *recency, "file_id", "row_idx"])
     drain(typed, warehouse, "basketball_projection_history", apply_batch)
-    return history.read().select(*key, "run_at", *columns_of(PROJECTION_FIELDS[1:]))
+    return history.read().select("endpoint", "player", DAY, "run_at", *columns_of(PROJECTION_FIELDS[1:]))
 
 
 def follow_scores(projections: DataFrame, stats: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,7 +54,7 @@ def follow_scores(projections: DataFrame, stats: DataFrame, warehouse: Warehouse
     arrivals = BatchLog(warehouse, STATE, "basketball_rows")
     scores = BatchLog(warehouse, NAMESPACE, "live_scores")
     projected = ["run_at", *columns_of(PROJECTION_FIELDS)]
-    attempted = ["run_at", "player", "fga", "fta"]
+    attempted = list(models.ATTEMPT_COLUMNS)
 
     def side(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
         own = [f"row_id AS {name}_row_id", f"arrived_at AS {name}_arrived_at"]

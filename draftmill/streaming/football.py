@@ -31,7 +31,7 @@ def follow_history(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
     history = warehouse.partitioned_table(NAMESPACE, "live_history", DAY)
 
     def latest_runs(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, ["player_id", DAY], "run_at").distinct()
+        return newest_per_key(rows, [DAY, "player_id"], "run_at").distinct()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         history.merge(batch, distinct_values(batch, DAY), latest_runs)
@@ -80,7 +80,7 @@ def follow_alerts(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = distinct_values(batch, DAY)
-        observations.merge(batch, days, partial(first_per_key, keys=["player_id", "run_at"], order=["row_id"]))
+        observations.merge(batch, days, partial(first_per_key, keys=["run_at", "player_id"], order=["row_id"]))
         affected_days = [day for day in observations.days() if days and day >= days[0]]
         players = batch.select("player_id").distinct()
         timelines = lookup_join(observations.read(), players, ["player_id"], "left_semi")

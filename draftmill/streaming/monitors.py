@@ -10,6 +10,7 @@ from draftmill.operators.runs import distinct_values
 from draftmill.operators.selection import first_per_key
 from draftmill.sources.html_tables import page_tables
 from draftmill.sources.scratch import materialize
+from draftmill.sources.tables import spread
 from draftmill.sources.warehouse import REPORTS, Warehouse
 from draftmill.streaming.batches import STATE, BatchLog, drain
 
@@ -19,15 +20,16 @@ LATE_AFTER_SECONDS = 3600
 def follow_page_health(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the counts of pages, failed fetches, table rows and header layouts per run and feed.
 
-    Pages are parsed where they are read and shrink to a few numbers each, so no markup is shuffled.
+    A page shrinks to a few numbers before anything is stored or compared with earlier batches.
     """
     seen = BatchLog(warehouse, STATE, "page_summaries")
     health = warehouse.partitioned_table(REPORTS, "page_health", "run_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        days = distinct_values(batch, run_day())
-        seen.append_unseen(batch, ["page_id"], days, batch_id)
+        tables = page_tables(spread(batch, "page_id"))
+        summaries = materialize(tables.withColumn("table_rows", F.size("rows")).drop("rows"))
+        days = distinct_values(summaries, run_day())
+        seen.append_unseen(summaries, ["page_id"], days, batch_id)
         has_rows = F.col("table_rows") > 0
         totals = seen.read(days).groupBy("run_at", "endpoint").agg(
             F.count("*").alias("pages"),
@@ -38,8 +40,7 @@ def follow_page_health(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
         health.overwrite(totals.withColumn("run_date", run_day()))
 
-    summaries = page_tables(pages.drop("url")).withColumn("table_rows", F.size("rows")).drop("rows")
-    drain(summaries, warehouse, "page_health", apply_batch)
+    drain(pages.drop("url"), warehouse, "page_health", apply_batch)
     return health.read().drop("run_date")
 
 
