@@ -1,6 +1,6 @@
 """Data tests that work on any table and answer with a report."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,21 @@ def null_counts(rows: DataFrame, scope: Sequence[str], required: Sequence[str])
     )
 
 
+def text_widths(rows: DataFrame, scope: Sequence[str], limits: Mapping[str, Column]) -> DataFrame:
+    """One row per scope and text column, with `width_limit`, `max_length`, `too_long` and `passed`.
+
+    A limit may depend on the scope columns. Null means that there is none.
+    """
+    measures = [
+        F.struct(F.lit(name).alias("column_name"), limit.alias("width_limit"), F.length(name).alias("length"))
+        for name, limit in limits.items()
+    ]
+    widths = rows.select(*scope, F.inline(F.array(*measures))).groupBy(*scope, "column_name", "width_limit").agg(
+        F.max("length").alias("max_length"), F.count_if(F.col("length") > F.col("width_limit")).alias("too_long")
+    )
+    return widths.withColumn("passed", F.col("too_long") == 0)
+
+
 def column_tests(rows: DataFrame, not_null: Sequence[str], unique: str | None = None) -> DataFrame:
     """One row per test, all from one scan: `column_name`, `test_name`, `row_count`, `failures`, `passed`.
 

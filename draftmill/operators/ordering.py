@@ -28,82 +28,83 @@ _TIE_RULES = {
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows of a group strictly before, or strictly after, the current one."""
-
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    after: bool = False
+    """A value taken from the rows of a group strictly before, or strictly after, the current one.
 
+    `within_slice` computes it from a column name and the slice's window. `summary` reduces whole slices to
+    a carry, and `combine` joins the two.
+    """
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    value: Column
+    within_slice: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+    looks_ahead: bool = False
 
 
-def sum_before(value: Column | str) -> Running:
+def sum_before(value: Column) -> Running:
     """The sum of the earlier non-null values, 0 if there are none."""
-    return Running(value, F.sum, _add)
-
-
-def max_before(value: Column | str) -> Running:
-    return Running(value, F.max, F.greatest)
+    return Running(
+        value,
+        lambda name, window: F.sum(name).over(_earlier_rows(window)),
+        F.sum,
+        lambda own, carry: F.coalesce(own, F.lit(0)) + F.coalesce(carry, F.lit(0)),
+    )
 
 
-def max_after(value: Column | str) -> Running:
-    return Running(value, F.max, F.greatest, after=True)
+def last_before(value: Column) -> Running:
+    """The nearest earlier non-null value. The values must not fall along the order."""
+    return Running(value, lambda name, window: F.expr(f"lag({name}) IGNORE NULLS").over(window), F.max)
 
 
-def min_after(value: Column | str) -> Running:
-    return Running(value, F.min, F.least, after=True)
+def first_after(value: Column) -> Running:
+    """The nearest later non-null value. The values must not fall along the order."""
+    return Running(
+        value, lambda name, window: F.expr(f"lead({name}) IGNORE NULLS").over(window), F.min, looks_ahead=True
+    )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in slices of their group and order. `backward` is the opposite order, to look ahead with."""
+    """Rows in slices of their group and order."""
 
     sliced: DataFrame
     group: Sequence[str]
     order: Sequence[Column | str]
-    backward: Sequence[Column | str] = ()
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[Column | str],
-        backward: Sequence[Column | str] = (),
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
         """Cut the rows into slices. They are stored, because the cuts come from a sample and must hold."""
         sliced = _in_ranges(rows, group, order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), group, order, backward)
+        return cls(materialize(sliced), group, order)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
     def add(self, **columns: Running) -> OrderedGroups:
-        """Add running aggregates under the given names."""
-        keys = [*self.group, _SLICE]
+        """Add running values under the given names. All of them, over any number of calls, share one sort."""
+        keys = [_SLICE, *self.group]
+        valued = self.sliced.withColumns({name: running.value for name, running in columns.items()})
+        window = Window.partitionBy(*reversed(keys)).orderBy(*self.order)
+        local = valued.withColumns({name: running.within_slice(name, window) for name, running in columns.items()})
         # Only a cut group has carries, so there are at most two per shuffle partition.
-        carried = lookup_join(self.sliced, F.broadcast(self._carries(columns)), keys, nulls_match=True)
-        results = {}
-        for name, running in columns.items():
-            earlier = _earlier_rows(keys, self.backward if running.after else self.order)
-            within_slice = running.aggregate(running.value).over(earlier)
-            results[name] = running.combine(within_slice, F.col(f"_carry_{name}"))
-        return replace(self, sliced=carried.withColumns(results).select(*self.sliced.columns, *columns))
-
-    def _carries(self, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a cut group, the aggregates over the group's slices before or after it."""
-        totals = self.sliced.groupBy(*self.group, _SLICE).agg(
-            *(running.aggregate(running.value).alias(name) for name, running in columns.items())
+        carried = lookup_join(local, F.broadcast(self._carries(valued, columns)), keys, nulls_match=True)
+        results = (
+            running.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, running in columns.items()
+        )
+        return replace(self, sliced=carried.select(*self.sliced.columns, *results))
+
+    def _carries(self, valued: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each slice of a cut group, the summaries of the group's slices before or after it."""
+        summaries = valued.groupBy(*self.group, _SLICE).agg(
+            *(running.summary(name).alias(name) for name, running in columns.items())
         )
-        carries = {"_slices": F.count("*").over(Window.partitionBy(*self.group))}
+        slices = Window.partitionBy(*self.group)
+        carries = {"_slices": F.count("*").over(slices)}
         for name, running in columns.items():
-            earlier = _earlier_rows(self.group, [F.desc(_SLICE) if running.after else _SLICE])
-            carries[f"_carry_{name}"] = running.aggregate(name).over(earlier)
-        return totals.withColumns(carries).where(F.col("_slices") > 1).drop("_slices", *columns)
+            passed = _earlier_rows(slices.orderBy(F.desc(_SLICE) if running.looks_ahead else _SLICE))
+            carries[f"_carry_{name}"] = running.summary(name).over(passed)
+        return summaries.withColumns(carries).where(F.col("_slices") > 1).drop("_slices", *columns)
 
 
 def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -112,8 +113,8 @@ def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | s
     return tagged.repartitionByRange(*group, *order, "_source").drop("_source")
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_row_number(
@@ -129,7 +130,8 @@ def with_row_number(
     )
     keys = [_SLICE, *group]
     parts = counted.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_rows(group, [_SLICE])), F.lit(0))
+    earlier_slices = _earlier_rows(Window.partitionBy(*group).orderBy(_SLICE))
+    rows_before = F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0))
     shifts = broadcast_if_small(parts.select(*keys, (start + rows_before - F.col("_first")).alias("_shift")))
     shifted = lookup_join(counted, shifts, keys, nulls_match=True)
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
@@ -147,12 +149,11 @@ def score_places(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame
     follow. `next_score` is the next lower score.
     """
     scores = rows.groupBy(*group, score).agg(F.count("*").alias("rows_tied"))
-    ordered = OrderedGroups.of(scores, group, [F.desc_nulls_first(score)], [F.asc_nulls_last(score)])
-    placed = ordered.add(
-        place=sum_before(F.lit(1)), rows_ahead=sum_before("rows_tied"), next_score=max_after(score)
+    placed = OrderedGroups.of(scores, group, [F.desc_nulls_first(score)]).add(
+        place=sum_before(F.lit(1)), rows_ahead=sum_before(F.col("rows_tied")), next_score=first_after(-F.col(score))
     )
     return placed.rows.withColumns(
-        {"place": F.col("place") + 1, "next_score": F.when(F.col(score).isNotNull(), F.col("next_score"))}
+        {"place": F.col("place") + 1, "next_score": F.when(F.col(score).isNotNull(), -F.col("next_score"))}
     )
 
 

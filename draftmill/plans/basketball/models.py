@@ -70,6 +70,12 @@ def overall_list(projections: DataFrame) -> DataFrame:
     return projections.where((F.col("endpoint") == "overall") & F.col("player").isNotNull())
 
 
+def with_score(matched: DataFrame) -> DataFrame:
+    """Add the projected figures and the fantasy score to projections that have their attempts beside them."""
+    projected = matched.selectExpr("*", *(f"{source} AS {name}" for name, source in _PROJECTED.items()))
+    return projected.withColumn(SCORE, weighted_sum(SCORING_WEIGHTS))
+
+
 def match_and_score(overall: DataFrame, attempts: DataFrame) -> DataFrame:
     """Pair projections with the statistics rows of the same run and first two name tokens, and score them.
 
@@ -79,8 +85,7 @@ def match_and_score(overall: DataFrame, attempts: DataFrame) -> DataFrame:
     matched = overall.withColumn("match_key", key).join(
         attempts.withColumn("match_key", key).drop("player"), ["run_at", "match_key"]
     )
-    projected = matched.selectExpr("*", *(f"{source} AS {name}" for name, source in _PROJECTED.items()))
-    return projected.withColumn(SCORE, weighted_sum(SCORING_WEIGHTS))
+    return with_score(matched)
 
 
 def players(projections: DataFrame, stats: DataFrame) -> DataFrame:

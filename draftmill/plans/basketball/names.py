@@ -9,8 +9,8 @@ from draftmill.functions.names import ascii_fold, match_key, name_token, normal_
 from draftmill.operators.edit_distance import one_edit_links, within_edit_distance
 from draftmill.operators.graphs import connected_components
 from draftmill.operators.joins import lookup_join
-from draftmill.operators.selection import stack
-from draftmill.plans.basketball.models import overall_list
+from draftmill.operators.selection import only_row_per_key, stack
+from draftmill.plans.basketball.models import SCORE, overall_list, with_score
 from draftmill.sources.scratch import materialize
 
 MAX_SUGGESTION_DISTANCE = 2
@@ -77,6 +77,22 @@ def suggestions(projections: DataFrame, stats: DataFrame, limit: int = MAX_SUGGE
     )
 
 
+def recovered_players(projections: DataFrame, stats: DataFrame) -> DataFrame:
+    """Score the projections that the match drops but whose normal name fits just one statistics row of the run.
+
+    Only the statistics source is stripped of accents, so most of these players merely have one in their name.
+    """
+    matched_keys = stats.select("run_at", match_key("player").alias("key")).distinct()
+    listed = overall_list(projections).withColumn("key", match_key("player"))
+    dropped = lookup_join(listed, matched_keys, ["run_at", "key"], "left_anti").distinct()
+    lines = stats.withColumns({"normal_name": normal_name(F.col("player")), "stats_row_id": F.col("row_id")})
+    alone = only_row_per_key(lines, ["run_at", "normal_name"], ["stats_row_id", "fga", "fta"], "row_id")
+    found = lookup_join(
+        dropped.withColumn("normal_name", normal_name(F.col("player"))), alone, ["run_at", "normal_name"], "inner"
+    )
+    return with_score(found).select("run_at", "row_id", "stats_row_id", "player", "team", SCORE)
+
+
 def identity_clusters(sources: Iterable[DataFrame]) -> DataFrame:
     """Group all spellings whose normal names are connected by chains of single edits."""
     names = stack(rows.select(F.col("player").alias("spelling")) for rows in sources).dropna().distinct()

@@ -143,6 +143,11 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.suggestions(*_staged(spark, data_dir))
 
 
+def basketball_recovered_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of the players whom the name match drops only over accents, case or punctuation."""
+    return names.recovered_players(*_staged(spark, data_dir))
+
+
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of all sources and seasons, grouped into one identity each."""
     sheets = without_header_rows(read_table(spark, data_dir, "season_sheets"))

@@ -113,7 +113,7 @@ def depth_charts(projections: DataFrame) -> DataFrame:
     signed = _first_listing(projections, "team", "mins", "pts").dropna(subset="team")
     ordered = OrderedGroups.of(signed, club, [F.desc_nulls_last("mins"), "player"])
     totals = ordered.rows.groupBy(*club).agg(F.sum("mins").alias("club_mins"), F.sum("pts").alias("club_pts"))
-    placed = ordered.add(players_ahead=sum_before(F.lit(1)), mins_ahead=sum_before("mins")).rows
+    placed = ordered.add(players_ahead=sum_before(F.lit(1)), mins_ahead=sum_before(F.col("mins"))).rows
     return attach_summary(placed, totals, club).selectExpr(
         "run_at",
         "player",

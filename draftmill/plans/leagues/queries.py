@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from draftmill.plans.leagues import rosters, teams, trades
-from draftmill.sources.scratch import materialize
 from draftmill.sources.tables import read_table
 from draftmill.sources.warehouse import open_warehouse
 
@@ -36,9 +35,14 @@ def best_starting_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.starting_lineups(*_rosters_and_rankings(spark, data_dir))
 
 
+def waiver_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every team, the free agent who would add the most points to its starting lineup."""
+    return teams.best_upgrades(best_starting_lineups(spark, data_dir), *_rosters_and_rankings(spark, data_dir))
+
+
 def even_trade_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rostered player, the most nearly equal one at another position on a rival team."""
-    return trades.even_trades(materialize(teams.startable_entries(*_rosters_and_rankings(spark, data_dir))))
+    return trades.even_trades(teams.startable_entries(*_rosters_and_rankings(spark, data_dir)))
 
 
 def roster_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from draftmill.functions.numbers import reported
 from draftmill.operators.frequent_pairs import frequent_pairs
 from draftmill.operators.graphs import hub_pagerank
 from draftmill.operators.joins import attach_summary, lookup_join
-from draftmill.operators.selection import top_per_key
 from draftmill.plans.football.rankings import by_name
 from draftmill.sources.scratch import materialize
 from draftmill.sources.warehouse import PartitionedTable
@@ -118,8 +117,10 @@ def most_rostered(rosters: DataFrame, count: int = 100) -> DataFrame:
     the estimates are simply the true counts.
     """
     rows = rosters.dropna(subset="player_name").groupBy("player_name").agg(F.count("*").alias("estimated_rows"))
-    top = top_per_key(rows, [], [F.desc("estimated_rows"), "player_name"], count)
-    return top.select("place", "player_name", "estimated_rows")
+    top = rows.orderBy(F.desc("estimated_rows"), "player_name").limit(count)
+    listed = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("estimated_rows"), "*"))).alias("top"))
+    placed = listed.select(F.posexplode("top").alias("index", "entry"))
+    return placed.selectExpr("index + 1 AS place", "entry.player_name", "entry.estimated_rows")
 
 
 def store_reach_sketches(rosters: DataFrame, sketches: PartitionedTable) -> None:

@@ -8,7 +8,7 @@ from draftmill.functions.numbers import reported, sum_or_zero
 from draftmill.operators.free_places import first_free_places
 from draftmill.operators.joins import attach_summary, lookup_join
 from draftmill.operators.ordering import dense_places, with_ranks, with_row_number
-from draftmill.operators.selection import top_per_key
+from draftmill.operators.selection import first_per_key, top_per_key
 from draftmill.plans.football import models
 from draftmill.plans.football.rankings import by_id, by_name, startable
 from draftmill.plans.leagues.rosters import LEAGUE, NAME, TEAM, entries
@@ -74,9 +74,29 @@ def best_free_agents(rosters: DataFrame, rankings: DataFrame, count: int = 5) ->
     """
     ranking, group = ["run_at", "pos"], ["pos", *LEAGUE]
     candidates = startable(by_id(rankings)).select(*ranking, "player_id", "player_name", "ppr_projs").dropna()
-    ranked = with_row_number(candidates, ranking, [F.desc("ppr_projs"), "player_id"], "place")
+    best_first = [F.desc("ppr_projs"), "player_id"]
+    # Namesakes are free or taken together, so none beyond a name's first few can be among the best.
+    contenders = top_per_key(candidates, [*ranking, "player_name"], best_first, count).drop("place")
+    ranked = with_row_number(contenders, ranking, best_first, "place")
     held = rosters.select(*LEAGUE, "player_name").distinct()
     taken = lookup_join(held, ranked.select(*NAME, "pos", "place"), NAME, "inner")
     lists = rosters.select(*LEAGUE).distinct().withColumn("pos", F.explode(F.lit(list(models.POSITIONS))))
     free = lookup_join(first_free_places(lists, taken, group, count), ranked, [*ranking, "place"], "inner")
     return free.selectExpr(*LEAGUE, "pos", "choice AS place", "player_id", "player_name", "ppr_projs")
+
+
+def best_upgrades(lineups: DataFrame, rosters: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each team, the free agent who adds the most points to its lineup, and the `slot` whose holder sits.
+
+    A newcomer benches the weakest starter of their position or the FLEX, and an empty slot counts 0. Only a
+    league's best free agent at each position can be the answer. A team that nobody would help has no row.
+    """
+    flex = {pos: ["FLEX"] if pos in models.FLEX_POSITIONS else [] for pos in LINEUP_SLOTS}
+    open_to = constant({pos: slots + flex[pos] for pos, slots in LINEUP_SLOTS.items()}, "map<string, array<string>>")
+    agents = best_free_agents(rosters, rankings, count=1).withColumn("slot", F.explode(open_to[F.col("pos")]))
+    options = lookup_join(entries(rosters).select(*TEAM).distinct(), agents, LEAGUE, "inner")
+    holders = lineups.selectExpr(*TEAM, "slot", "player_name AS benched_player", "ppr_projs AS benched_ppr")
+    gain = reported(F.col("ppr_projs") - F.coalesce("benched_ppr", F.lit(0)))
+    gains = options.join(holders, [*TEAM, "slot"], "left").withColumn("ppr_gain", gain).where("ppr_gain > 0")
+    best = first_per_key(gains, TEAM, [F.desc("ppr_gain"), "player_id", "slot"])
+    return best.select(*TEAM, "player_id", "player_name", "pos", "slot", "benched_player", "ppr_gain")

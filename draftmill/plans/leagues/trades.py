@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.numbers import REPORTED_DECIMALS, reported
 from draftmill.operators.joins import lookup_join
-from draftmill.operators.ordering import OrderedGroups, max_before, min_after
+from draftmill.operators.ordering import OrderedGroups, first_after, last_before
 from draftmill.operators.selection import first_per_key, top_per_key
 from draftmill.plans.football.models import POSITIONS
 from draftmill.plans.leagues.rosters import LEAGUE, TEAM
@@ -18,12 +18,13 @@ from draftmill.plans.leagues.rosters import LEAGUE, TEAM
 _SAME_GAP = 2 * 10.0**-REPORTED_DECIMALS
 _CELL_WIDTH = 5 * _SAME_GAP
 
-_SIDES = {"below": max_before, "above": min_after}
+_SIDES = {"below": last_before, "above": first_after}
 
 
 def even_trades(entries: DataFrame) -> DataFrame:
     """For each startable entry, the partner with the smallest gap; ties go to the first name, then team."""
-    seekers = _with_nearest_values(entries)
+    ordered = OrderedGroups.of(entries, LEAGUE, ["ppr_projs", "fantasy_team_name", "player_name"])
+    seekers = _with_nearest_values(ordered)
     gaps = {side: reported(F.abs(F.col("ppr_projs") - F.col(side))) for side in _SIDES}
     cells = [
         F.when(gaps[side] == F.col("ppr_gap"), _cell(F.col(side) + reach))
@@ -33,7 +34,7 @@ def even_trades(entries: DataFrame) -> DataFrame:
     probes = seekers.withColumn("ppr_gap", F.least(*gaps.values())).withColumn(
         "cell", F.explode(F.array_distinct(F.array_compact(F.array(*cells))))
     )
-    partners = lookup_join(probes, _offers(entries), [*LEAGUE, "cell"], "inner").where(
+    partners = lookup_join(probes, _offers(ordered.rows), [*LEAGUE, "cell"], "inner").where(
         (F.col("partner_team") != F.col("fantasy_team_name"))
         & (F.col("partner_pos") != F.col("pos"))
         & (reported(F.abs(F.col("ppr_projs") - F.col("partner_ppr"))) == F.col("ppr_gap"))
@@ -57,13 +58,12 @@ def _offers(entries: DataFrame) -> DataFrame:
     return offers.withColumn("cell", _cell(F.col("partner_ppr")))
 
 
-def _with_nearest_values(entries: DataFrame) -> DataFrame:
+def _with_nearest_values(ordered: OrderedGroups) -> DataFrame:
     """Add the value of the nearest partner `below` and `above` each entry, null where there is none.
 
     For each position, a first sweep tracks the nearest entry of the other positions. That one may be a
     teammate, so a second tracks the value at which the team of the nearest entry last changed.
     """
-    order = ["ppr_projs", "fantasy_team_name", "player_name"]
     team = F.col("fantasy_team_name")
     entry = F.struct(F.col("ppr_projs").alias("value"), team.alias("team"))
     nearest, beyond, choices = {}, {}, {side: [] for side in _SIDES}
@@ -75,6 +75,5 @@ def _with_nearest_values(entries: DataFrame) -> DataFrame:
             nearest[name] = running(F.when(~is_seeker, entry))
             beyond[f"beyond_{name}"] = running(F.when(~is_seeker, rival_value))
             choices[side].append(F.when(is_seeker, F.coalesce(rival_value, f"beyond_{name}")))
-    ordered = OrderedGroups.of(entries, LEAGUE, order, backward=[F.desc(column) for column in order])
     swept = ordered.add(**nearest).add(**beyond).rows
-    return swept.select(*entries.columns, *(F.coalesce(*choices[side]).alias(side) for side in _SIDES))
+    return swept.select(*ordered.rows.columns, *(F.coalesce(*choices[side]).alias(side) for side in _SIDES))

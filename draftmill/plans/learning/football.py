@@ -18,6 +18,7 @@ SCORING_TARGETS = {"ppr": "ppr_projs", "half_ppr": "half_ppr_projs"}
 # Daily changes outside these percentiles are news, such as injuries, and say nothing about the next day.
 _ORDINARY_CHANGES = (0.02, 0.5, 0.98)
 _REMEMBERED_CHANGES = 3
+_GRID = 10_000
 
 
 def scoring_weights(rankings: DataFrame, projections: DataFrame) -> DataFrame:
@@ -72,10 +73,12 @@ def next_day_projection(rankings: DataFrame) -> DataFrame:
 
 def _expected_change(training: DataFrame, changes: list[str]) -> Column:
     training = training.withColumn("next_change", F.try_divide("actual_ppr", "previous_ppr") - 1)
-    percentiles = training.agg(F.percentile_approx("next_change", _ORDINARY_CHANGES)).first()[0]
+    # On a fixed grid the exact percentiles need little memory and, unlike a sketch, never vary between runs.
+    on_grid = F.rint(F.greatest(F.least("next_change", F.lit(1.0)), F.lit(-1.0)) * _GRID) / _GRID
+    percentiles = training.dropna(subset="next_change").agg(F.percentile(on_grid, _ORDINARY_CHANGES)).first()[0]
     if percentiles is None:
         return F.lit(0.0)
-    low, usual, high = percentiles
+    low, usual, high = percentiles[0] - 1 / _GRID, percentiles[1], percentiles[2] + 1 / _GRID
     features = {
         "constant": F.lit(1.0),
         **{name: F.when(F.col(name).between(low, high), F.col(name) - usual).otherwise(0.0) for name in changes},

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftmill.functions.literals import constant
 from draftmill.functions.numbers import sum_or_zero, total_of
 from draftmill.operators.checks import name_drift
 from draftmill.operators.selection import stack
@@ -47,13 +46,5 @@ def _extracted_names() -> Column:
 
 def _overlong(rows: DataFrame, registry: Registry) -> Column:
     """How many of a feed row's texts are wider than its endpoint allows."""
-    widths: dict[str, dict[str, int | None]] = {}
-    for endpoint in registry.endpoints:
-        for field in registry.fields(endpoint):
-            if field.is_text and field.column in rows.columns:
-                widths.setdefault(field.column, {})[endpoint] = field.max_width
-    too_wide = (
-        F.length(column) > F.try_element_at(constant(by_endpoint, "map<string, int>"), "endpoint")
-        for column, by_endpoint in widths.items()
-    )
+    too_wide = (F.length(column) > limit for column, limit in registry.width_limits(rows).items())
     return total_of([F.lit(0), *(F.when(condition, 1).otherwise(0) for condition in too_wide)])

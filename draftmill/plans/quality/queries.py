@@ -53,6 +53,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.missing_values({name: read_table(spark, data_dir, name) for name in staged.REQUIRED_COLUMNS})
 
 
+def check_staged_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the texts of each staged load would fit a database table of the registered widths."""
+    tables = {name: read_table(spark, data_dir, name) for name in staged.REGISTERED_TABLES}
+    return staged.overlong_values(tables, read_registry(spark, data_dir))
+
+
 def position_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basketball players whose position lists contradict each other or the overall list."""
     return staged.list_conflicts(read_table(spark, data_dir, "basketball_projections"))

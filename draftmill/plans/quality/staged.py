@@ -13,6 +13,7 @@ from draftmill.operators.selection import stack
 from draftmill.plans.build import ModelBuild
 from draftmill.plans.feeds.stat_lines import without_header_rows
 from draftmill.schemas import BASKETBALL_LISTS, BASKETBALL_POSITIONS
+from draftmill.sources.registry import Registry
 
 # The column that should identify a player within one load of each table.
 PLAYER_KEYS = {
@@ -37,6 +38,14 @@ REQUIRED_COLUMNS = {
     "league_rosters": ["fantasy_team_name", "player_name"],
 }
 
+# The staged tables that the registry describes, with their endpoint unless each row names its own.
+REGISTERED_TABLES = {
+    "basketball_projections": None,
+    "basketball_stats": "stats",
+    "football_projections": None,
+    "league_rosters": "league",
+}
+
 # The club code of the row that sums up a traded player's season.
 SEASON_TOTAL = "TOT"
 
@@ -67,6 +76,17 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def overlong_values(tables: Mapping[str, DataFrame], registry: Registry) -> DataFrame:
+    """The longest text of each load's columns against its registered width."""
+
+    def widths(name: str) -> DataFrame:
+        endpoint = F.lit(REGISTERED_TABLES[name]) if REGISTERED_TABLES[name] else F.col("endpoint")
+        rows = tables[name].withColumns({"table_name": F.lit(name), "endpoint": endpoint})
+        return checks.text_widths(rows, ["table_name", "run_at", "endpoint"], registry.width_limits(rows))
+
+    return stack(map(widths, tables))
+
+
 def model_tests(build: ModelBuild) -> DataFrame:
     """Test a sport's stored models: players and pools are unique, and no key or level is null."""
     key = build.history_key

@@ -50,6 +50,18 @@ class Registry:
         by_endpoint = constant(fields, f"map<string, array<{_FIELD_TYPE}>>")
         return F.coalesce(F.try_element_at(by_endpoint, "endpoint"), F.array())
 
+    def width_limits(self, rows: DataFrame) -> dict[str, Column]:
+        """For each registered text column of the rows, the width that a row's `endpoint` allows, or null."""
+        widths = defaultdict(dict)
+        for endpoint, declared in self._fields.items():
+            for field in declared:
+                if field.is_text and field.column in rows.columns:
+                    widths[field.column][endpoint] = field.max_width
+        return {
+            column: F.try_element_at(constant(by_endpoint, "map<string, int>"), "endpoint")
+            for column, by_endpoint in widths.items()
+        }
+
 
 def read_registry(spark: SparkSession, data_dir: str) -> Registry:
     """The registry stored with the input tables."""

@@ -15,9 +15,8 @@ from draftmill.plans.basketball import models
 from draftmill.plans.basketball.jobs import NAMESPACE
 from draftmill.schemas import BASKETBALL_LISTS, PROJECTION_FIELDS, columns_of
 from draftmill.sources.csv_text import data_records, with_header
-from draftmill.sources.scratch import materialize
 from draftmill.sources.warehouse import REPORTS, Warehouse
-from draftmill.streaming.batches import STATE, BatchLog, drain
+from draftmill.streaming.batches import STATE, BatchLog, cached, drain
 
 
 def follow_lake_history(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -34,13 +33,13 @@ def follow_lake_history(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     winners = partial(first_per_key, keys=key, order=[*map(F.desc, recency), "file_id", "row_idx"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        named = batch.dropna(subset="player").withColumn(DAY, run_day())
-        steps = [
-            partial(history.merge, named, distinct_values(named, DAY), winners),
-            partial(set_aside.append, batch.where(F.isnull("player")), batch_id),
-        ]
-        run_together(warehouse.spark, steps)
+        with cached(batch):
+            named = batch.dropna(subset="player").withColumn(DAY, run_day())
+            steps = [
+                partial(history.merge, named, distinct_values(named, DAY), winners),
+                partial(set_aside.append, batch.where(F.isnull("player")), batch_id),
+            ]
+            run_together(warehouse.spark, steps)
 
     headed = with_header(files.where(F.col("endpoint").isin(*BASKETBALL_LISTS)))
     records = data_records(with_positions(headed, [field.name for field in PROJECTION_FIELDS]))

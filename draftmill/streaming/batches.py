@@ -1,6 +1,7 @@
 """Running a stream batch by batch, with results that a repeated batch cannot double."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,15 @@ def drain(
     writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep costly rows while a batch uses them several times. Spark recomputes whatever an executor loses."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class BatchLog:
     """An append-only table of rows with a `run_at`, partitioned by day and batch.
 

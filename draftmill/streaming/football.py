@@ -16,9 +16,8 @@ from draftmill.operators.snapshots import DAY
 from draftmill.plans.football import models
 from draftmill.plans.football.jobs import NAMESPACE
 from draftmill.sources.league_documents import parse_documents, roster_rows, unusable_documents
-from draftmill.sources.scratch import materialize
 from draftmill.sources.warehouse import REPORTS, Warehouse
-from draftmill.streaming.batches import STATE, BatchLog, drain
+from draftmill.streaming.batches import STATE, BatchLog, cached, drain
 
 ALERT_THRESHOLD_PCT = 10
 
@@ -104,16 +103,16 @@ def follow_rosters(documents: DataFrame, warehouse: Warehouse, buckets: int = LE
         return newest_per_key(versioned, ["league_id"], "version").drop("version").distinct()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        bucket = F.pmod(F.xxhash64("league_id"), F.lit(buckets)).cast("int")
-        usable = batch.where(F.isnull("problem"))
-        newest = first_per_key(usable, ["league_id"], [F.desc("run_at"), F.desc("doc_id")])
-        rows = roster_rows(newest).withColumn("league_bucket", bucket)
-        steps = [
-            partial(rosters.merge, rows, distinct_values(usable, bucket.alias("bucket")), newest_documents),
-            partial(unusable.append, unusable_documents(batch), batch_id),
-        ]
-        run_together(warehouse.spark, steps)
+        with cached(batch):
+            bucket = F.pmod(F.xxhash64("league_id"), F.lit(buckets)).cast("int").alias("league_bucket")
+            usable = batch.where(F.isnull("problem"))
+            newest = first_per_key(usable, ["league_id"], [F.desc("run_at"), F.desc("doc_id")])
+            rows = roster_rows(newest).select("*", bucket)
+            steps = [
+                partial(rosters.merge, rows, distinct_values(usable, bucket), newest_documents),
+                partial(unusable.append, unusable_documents(batch), batch_id),
+            ]
+            run_together(warehouse.spark, steps)
 
     drain(parse_documents(documents), warehouse, "football_current_rosters", apply_batch)
     return rosters.read().select(

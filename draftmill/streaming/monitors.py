@@ -9,10 +9,9 @@ from draftmill.functions.dates import EPOCH, hour_start, run_day, run_literal, s
 from draftmill.operators.runs import distinct_values
 from draftmill.operators.selection import first_per_key
 from draftmill.sources.html_tables import page_tables
-from draftmill.sources.scratch import materialize
 from draftmill.sources.tables import spread
 from draftmill.sources.warehouse import REPORTS, Warehouse
-from draftmill.streaming.batches import STATE, BatchLog, drain
+from draftmill.streaming.batches import STATE, BatchLog, cached, drain
 
 LATE_AFTER_SECONDS = 3600
 
@@ -27,9 +26,9 @@ def follow_page_health(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         tables = page_tables(spread(batch, "page_id"))
-        summaries = materialize(tables.withColumn("table_rows", F.size("rows")).drop("rows"))
-        days = distinct_values(summaries, run_day())
-        seen.append_unseen(summaries, ["page_id"], days, batch_id)
+        with cached(tables.withColumn("table_rows", F.size("rows")).drop("rows")) as summaries:
+            days = distinct_values(summaries, run_day())
+            seen.append_unseen(summaries, ["page_id"], days, batch_id)
         has_rows = F.col("table_rows") > 0
         totals = seen.read(days).groupBy("run_at", "endpoint").agg(
             F.count("*").alias("pages"),
@@ -82,9 +81,9 @@ def follow_deliveries(rows: DataFrame, warehouse: Warehouse, disorder: str | Non
     columns = [*key, *hours.drop("window", *key).columns]
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        updates = materialize(batch.withColumn("arrival_date", F.col("window_start").cast("date")))
-        fullest = partial(first_per_key, keys=key, order=[F.desc("rows_received")])
-        monitor.merge(updates, distinct_values(updates, "arrival_date"), fullest)
+        with cached(batch.withColumn("arrival_date", F.col("window_start").cast("date"))) as updates:
+            fullest = partial(first_per_key, keys=key, order=[F.desc("rows_received")])
+            monitor.merge(updates, distinct_values(updates, "arrival_date"), fullest)
 
     drain(hours.select(*columns), warehouse, "delivery_monitor", apply_batch, output_mode="update")
     return monitor.read().select(*columns)

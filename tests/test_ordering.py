@@ -22,20 +22,21 @@ def rows(spark):
     return constant_rows(spark, made, "id int, team string, score double")
 
 
-def test_running_aggregates_carry_across_slices(rows):
-    ordered = ordering.OrderedGroups.of(rows, ["team"], ["id"], backward=[F.desc("id")])
+def test_running_values_carry_across_slices(rows):
+    ordered = ordering.OrderedGroups.of(rows, ["team"], ["id"])
     assert ordered.sliced.where("team IS NULL").select("_slice").distinct().count() > 1
     window = Window.partitionBy("team").orderBy("id")
     before, after = window.rowsBetween(-1000, -1), window.rowsBetween(1, 1000)
+    rare = F.when(F.col("score") == 7, F.col("id"))
     expected = rows.withColumns(
         {
             "total": F.coalesce(F.sum("score").over(before), F.lit(0)),
-            "high": F.max("score").over(before),
-            "low": F.min("score").over(after),
+            "earlier": F.max(rare).over(before),
+            "later": F.min(rare).over(after),
         }
     )
     running = ordered.add(
-        total=ordering.sum_before("score"), high=ordering.max_before("score"), low=ordering.min_after("score")
+        total=ordering.sum_before(F.col("score")), earlier=ordering.last_before(rare), later=ordering.first_after(rare)
     )
     assert_same_rows(running.rows, expected)
 
