@@ -46,9 +46,9 @@ def upsert_snapshots(
 
     A key that is missing from a rerun keeps its earlier rows. Other days are neither read nor written.
     """
-    if history.holds_any(days):
-        replaced = snapshots.select(key, DAY).distinct()
-        kept = lookup_join(history.read(days), replaced, [DAY, key], "left_anti", nulls_match=True)
+    if stored_days := history.stored(days):
+        replaced = snapshots.where(F.col(DAY).isin(stored_days)).select(DAY, key).distinct()
+        kept = lookup_join(history.read(stored_days), replaced, [DAY, key], "left_anti", nulls_match=True)
         snapshots = snapshots.unionByName(kept)
     history.overwrite(snapshots)
 

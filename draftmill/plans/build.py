@@ -31,7 +31,7 @@ class ModelBuild(ABC):
     history_key: ClassVar[str]
     deltas: ClassVar[Deltas]
     # The staging tables behind each input.
-    staged_inputs: ClassVar[Sequence[Sequence[str]]]
+    staged_inputs: ClassVar[Sequence[tuple[str, ...]]]
     # The models in dependency order. Those of one stage do not depend on each other.
     stages: ClassVar[Sequence[Sequence[str]]] = (("players",), ("history", "benchmarks"), ("valuations",))
 
@@ -122,7 +122,9 @@ class ModelBuild(ABC):
             return dated(self.without_repeats(players))
         if model == "benchmarks":
             return self.benchmarks(players)
-        return self.valuations(players, self.read("benchmarks"), self.read("history"), [self.run_at.date()]).drop(DAY)
+        today = [self.run_at.date()]
+        history = self.table("history").read(look_back_days(today, self.deltas))
+        return self.valuations(players, self.read("benchmarks"), history, today).drop(DAY)
 
     def add_history(self, snapshots: DataFrame, days: Collection[date]) -> None:
         """Upsert the snapshots of some days into the stored history."""

@@ -22,7 +22,7 @@ from draftmill.operators.snapshots import dated
 from draftmill.plans.build import ModelBuild
 from draftmill.schemas import Field
 from draftmill.sources.lake import Lake, LakeObject
-from draftmill.sources.warehouse import REPORTS, STAGING, open_warehouse
+from draftmill.sources.warehouse import REPORTS, STAGING, Table, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ _RUN_LOG_SCHEMA = "run_at timestamp_ntz, succeeded boolean, empty_feeds array<st
 class Feed:
     """Extracted rows, with `run_at` and `endpoint`, of the endpoints that share one set of fields."""
 
-    endpoints: Sequence[str]
+    endpoints: tuple[str, ...]
     fields: Sequence[Field]
     rows: DataFrame
 
@@ -71,7 +71,7 @@ class DailyJob(ABC):
         self.source = source
         self.warehouse = open_warehouse(self.spark, root)
         self.lake = Lake(self.spark, f"{self.warehouse.root.uri}/lake")
-        self.run_log = self.warehouse.table(REPORTS, f"{self.sport}_runs")
+        self.run_log = self.report("runs")
 
     @classmethod
     @abstractmethod
@@ -95,8 +95,10 @@ class DailyJob(ABC):
             return self.build_class(self.warehouse, _current_run(log))
 
         extraction = self.extract(pending)
-        log |= self._check(extraction, pending)
-        succeeded = [run for run in pending if not log[run]]
+        outcomes = self._check(extraction, pending)
+        succeeded = [run for run, empty_feeds in outcomes.items() if not empty_feeds]
+        # A run that once succeeded stays so in the log, since a failed repeat changes nothing.
+        log = outcomes | {run: outcomes.get(run, empty) if empty else [] for run, empty in log.items()}
         build = self.build_class(self.warehouse, _current_run(log))
         if succeeded or not self.run_log.exists():
             for wave in _waves(succeeded):
@@ -107,6 +109,14 @@ class DailyJob(ABC):
         self.run_log.replace(constant_rows(self.spark, entries, _RUN_LOG_SCHEMA).coalesce(1))
         return build
 
+    def report(self, name: str) -> Table:
+        """One of the sport's stored reports."""
+        return self.warehouse.table(REPORTS, f"{self.sport}_{name}")
+
+    def _store_report(self, name: str, rows: DataFrame, runs: Sequence[datetime]) -> None:
+        table = self.report(name)
+        table.replace(rows.union(table.read().where(~in_runs(runs))).distinct() if table.exists() else rows)
+
     def _read_log(self) -> dict[datetime, list[str]]:
         """The empty feeds of every logged run; none means that it succeeded."""
         entries = self.run_log.read().collect() if self.run_log.exists() else []
@@ -114,10 +124,9 @@ class DailyJob(ABC):
 
     def _check(self, extraction: Extraction, runs: Sequence[datetime]) -> dict[datetime, list[str]]:
         """Store the reports, and find the empty feeds of each run."""
-        tables = {name: self.warehouse.table(REPORTS, f"{self.sport}_{name}") for name in extraction.reports}
-        run_together(self.spark, [partial(tables[name].replace, extraction.reports[name]) for name in tables])
+        run_together(self.spark, [partial(self._store_report, *item, runs) for item in extraction.reports.items()])
         endpoints = [endpoint for feed in extraction.feeds for endpoint in feed.endpoints]
-        filled = tables["feeds"].read().where((F.col("row_count") > 0) & F.col("endpoint").isin(endpoints))
+        filled = self.report("feeds").read().where((F.col("row_count") > 0) & F.col("endpoint").isin(endpoints))
         delivered = set(filled.select("run_at", "endpoint").collect())
         outcomes = {run: [name for name in endpoints if (run, name) not in delivered] for run in runs}
         for run, empty_feeds in outcomes.items():
@@ -127,10 +136,11 @@ class DailyJob(ABC):
 
     def _advance(self, feeds: Sequence[Feed], wave: list[datetime], build: ModelBuild) -> None:
         """Land runs of different days, and carry all but the current one from the lake into the history."""
-        landings = [partial(self.lake.land, f.rows.where(in_runs(wave)), f.fields) for f in feeds]
+        landings = [partial(self.lake.land, feed.rows.where(in_runs(wave)), feed.fields) for feed in feeds]
         run_together(self.spark, landings)
         if past := [run for run in wave if run != build.run_at]:
-            inputs = [self._landed(f.endpoints, f.fields, past) for f in feeds if f.endpoints in build.staged_inputs]
+            fields = {feed.endpoints: feed.fields for feed in feeds}
+            inputs = [self._landed(endpoints, fields[endpoints], past) for endpoints in build.staged_inputs]
             players = build.without_repeats(build.players(*inputs))
             build.add_history(dated(players), [run.date() for run in past])
 
@@ -141,7 +151,8 @@ class DailyJob(ABC):
             rows = self._landed([endpoint], fields, [] if run_at == EPOCH else [run_at])
             self.warehouse.table(STAGING, endpoint).replace(rows)
 
-        run_together(self.spark, [partial(stage, e, f.fields) for f in feeds for e in f.endpoints])
+        loads = [partial(stage, endpoint, feed.fields) for feed in feeds for endpoint in feed.endpoints]
+        run_together(self.spark, loads)
 
     def _landed(self, endpoints: Sequence[str], fields: Sequence[Field], runs: list[datetime]) -> DataFrame:
         objects = [LakeObject(endpoint, run.date()) for endpoint in endpoints for run in runs]

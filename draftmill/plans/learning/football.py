@@ -58,24 +58,23 @@ def next_day_projection(rankings: DataFrame) -> DataFrame:
         "player_id",
         DAY,
         ppr.alias("previous_ppr"),
-        F.when(F.datediff(F.lead(DAY).over(timeline), DAY) == 1, F.lead(ppr).over(timeline)).alias("actual_ppr"),
+        F.lead(ppr).over(timeline).alias("actual_ppr"),
         (growth / F.datediff(DAY, F.lag(DAY).over(timeline))).alias("change"),
     )
     changes = {f"change_{back}": F.lag("change", back).over(timeline) for back in range(_REMEMBERED_CHANGES)}
-    days = materialize(days.withColumns(changes))
+    next_change = F.when(F.lead(DAY).over(timeline) < target_day, F.lead("change").over(timeline))
+    days = materialize(days.withColumns({**changes, "next_change": next_change}))
 
-    next_day = F.date_add(DAY, 1)
-    forecast = F.col("previous_ppr") * (1 + _expected_change(days.where(next_day < target_day), list(changes)))
-    return days.where(next_day == target_day).select(
+    forecast = F.col("previous_ppr") * (1 + _expected_change(days.dropna(subset="next_change"), list(changes)))
+    return days.where(F.date_add(DAY, 1) == target_day).select(
         "player_id", "previous_ppr", "actual_ppr", forecast.alias("predicted_ppr")
     )
 
 
 def _expected_change(training: DataFrame, changes: list[str]) -> Column:
-    training = training.withColumn("next_change", F.try_divide("actual_ppr", "previous_ppr") - 1)
     # On a fixed grid the exact percentiles need little memory and, unlike a sketch, never vary between runs.
     on_grid = F.rint(F.greatest(F.least("next_change", F.lit(1.0)), F.lit(-1.0)) * _GRID) / _GRID
-    percentiles = training.dropna(subset="next_change").agg(F.percentile(on_grid, _ORDINARY_CHANGES)).first()[0]
+    percentiles = training.agg(F.percentile(on_grid, _ORDINARY_CHANGES)).first()[0]
     if percentiles is None:
         return F.lit(0.0)
     low, usual, high = percentiles[0] - 1 / _GRID, percentiles[1], percentiles[2] + 1 / _GRID

@@ -37,27 +37,27 @@ class PartitionedTable:
     def exists(self) -> bool:
         return self._schema_file.exists()
 
-    def holds_any(self, partitions: Collection) -> bool:
-        """True if any of the given partitions has been written."""
-        return bool(self._folders(partitions))
+    def stored(self, partitions: Collection) -> list:
+        """Those of the given partitions that have been written."""
+        names = set(self.location.names()) if partitions and self.exists() else ()
+        return [value for value in partitions if self._folder(value) in names]
 
     def days(self) -> list[date]:
         """The partitions of a table that is partitioned by day, in order."""
         return [date.fromisoformat(name.removeprefix(f"{self.column}=")) for name in self.location.names()]
 
-    def _folders(self, partitions: Collection) -> list[Location]:
-        wanted = {f"{self.column}={value}" for value in partitions}
-        stored = self.location.names() if wanted and self.exists() else []
-        return [self.location / name for name in stored if name in wanted]
+    def _folder(self, partition: object) -> str:
+        return f"{self.column}={partition}"
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+        """All rows, or those of the given partitions, without even listing the files of the others."""
         stored_schema = self._schema_file.read_text()
         if stored_schema is None:
             raise FileNotFoundError(f"no table has been written to {self.location.uri}")
         schema = StructType.fromJson(json.loads(stored_schema))
-        rows = self.location.spark.read.schema(schema).parquet(self.location.uri).to(schema)
-        return rows if partitions is None else rows.where(F.col(self.column).isin(list(partitions)))
+        root = self.location.uri
+        paths = [root] if partitions is None else [f"{root}/{self._folder(value)}" for value in self.stored(partitions)]
+        return self.location.spark.read.schema(schema).option("basePath", root).parquet(*paths).to(schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, creating the table on first use."""
@@ -69,7 +69,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make `rows` the content of the given partitions; one that gets no row is emptied."""
-        folders = self._folders(partitions)
+        folders = [self.location / self._folder(value) for value in self.stored(partitions)]
         files_before = [folder.names() for folder in folders]
         self.overwrite(rows)
         for folder, files in zip(folders, files_before):
@@ -80,7 +80,7 @@ class PartitionedTable:
         self, rows: DataFrame, partitions: Collection, resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Rewrite the given partitions as `resolve` of their stored rows together with the new ones."""
-        if self.holds_any(partitions):
+        if self.stored(partitions):
             rows = rows.unionByName(self.read(partitions))
         if partitions or not self.exists():
             self.overwrite(resolve(rows))

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-No row is ever too late, so most jobs cannot use a watermark and would grow a state store without end.
-They keep their state in tables partitioned by day instead, and a batch touches only its own days. Each
+No row is ever too late, so a watermark is ruled out and a state store would grow without end. The
+jobs keep their state in tables partitioned by day instead, and a batch touches only its own days. Each
 job takes a stream and a warehouse, works off what is available and returns the stored result; called
 again, it resumes from its checkpoint.
 """

@@ -68,10 +68,9 @@ def follow_scores(projections: DataFrame, stats: DataFrame, warehouse: Warehouse
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = distinct_values(batch, run_day())
-        arrivals.append_unseen(batch, ["side", "row_id"], days, batch_id)
-        known = arrivals.read(days)
-        new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
-        scores.append(pairs(new, known).union(pairs(old, new)), batch_id)
+        new = arrivals.append_unseen(batch.distinct(), ["side", "row_id"], days, batch_id)
+        old = arrivals.before(batch_id, days)
+        scores.append(pairs(new, old.union(new)).union(pairs(old, new)), batch_id)
 
     def tagged(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
         return rows.select(F.lit(name).alias("side"), "row_id", "arrived_at", *columns)
@@ -80,4 +79,4 @@ def follow_scores(projections: DataFrame, stats: DataFrame, warehouse: Warehouse
         tagged(stats.dropna(subset="player"), "stats", attempted), allowMissingColumns=True
     )
     drain(both, warehouse, "basketball_live_scores", apply_batch)
-    return scores.read().drop("batch_id")
+    return scores.read()

@@ -12,20 +12,16 @@ from draftmill.sources.warehouse import Warehouse
 
 STATE = "stream_state"
 
+_PARTITIONS = ("run_date", "batch_id")
 
-def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Apply all batches that are available, then stop.
 
     After a failure Spark offers the last batch again under the same id, so `apply_batch` must be idempotent.
     """
     checkpoint = warehouse.location("checkpoints", name).uri
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -45,18 +41,21 @@ class BatchLog:
     """
 
     def __init__(self, warehouse: Warehouse, namespace: str, name: str):
-        self._table = warehouse.partitioned_table(namespace, name, "run_date", "batch_id")
+        self._table = warehouse.partitioned_table(namespace, name, *_PARTITIONS)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._table.overwrite(rows.withColumns({"run_date": run_day(), "batch_id": F.lit(batch_id)}))
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], days: Collection[date], batch_id: int) -> None:
-        """Append the distinct rows of the given days whose key no earlier batch has brought."""
-        rows = rows.distinct()
-        if self._table.holds_any(days):
-            rows = rows.join(self.read(days).where(F.col("batch_id") < batch_id), list(key), "left_anti")
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], days: Collection[date], batch_id: int) -> DataFrame:
+        """Of distinct rows on the given days, append and return those whose key no earlier batch has brought."""
+        if self._table.stored(days):
+            rows = rows.join(self.before(batch_id, days), list(key), "left_anti")
         self.append(rows, batch_id)
+        return self._table.read(days).where(F.col("batch_id") == batch_id).drop(*_PARTITIONS)
+
+    def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """The rows of the given days that earlier batches appended."""
+        return self._table.read(days).where(F.col("batch_id") < batch_id).drop(*_PARTITIONS)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or all, with their `batch_id`."""
-        return self._table.read(days).drop("run_date")
+    def read(self) -> DataFrame:
+        return self._table.read().drop(*_PARTITIONS)

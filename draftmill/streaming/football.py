@@ -84,7 +84,7 @@ def follow_alerts(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
         players = batch.select("player_id").distinct()
         timelines = lookup_join(observations.read(), players, ["player_id"], "left_semi")
         current = projection_alerts(timelines).withColumn(DAY, run_day()).where(F.col(DAY).isin(affected_days))
-        if alerts.holds_any(affected_days):
+        if alerts.stored(affected_days):
             current = current.unionByName(lookup_join(alerts.read(affected_days), players, ["player_id"], "left_anti"))
         alerts.replace(current, affected_days)
 

@@ -1,89 +1,70 @@
-"""Watching the scraper and the deliveries while they run."""
+"""Watching the scraper and the deliveries while they run.
 
-from functools import partial
+Each batch appends counts of its own, and a report adds up those few rows. Nothing is ever rewritten.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftmill.functions.dates import EPOCH, hour_start, run_day, run_literal, seconds_between
+from draftmill.functions.dates import hour_start, run_day, seconds_between
 from draftmill.operators.runs import distinct_values
-from draftmill.operators.selection import first_per_key
 from draftmill.sources.html_tables import page_tables
-from draftmill.sources.tables import spread
 from draftmill.sources.warehouse import REPORTS, Warehouse
-from draftmill.streaming.batches import STATE, BatchLog, cached, drain
+from draftmill.streaming.batches import STATE, BatchLog, drain
 
 LATE_AFTER_SECONDS = 3600
 
 
 def follow_page_health(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the counts of pages, failed fetches, table rows and header layouts per run and feed.
-
-    A page shrinks to a few numbers before anything is stored or compared with earlier batches.
-    """
+    """Keep the counts of pages, failed fetches, table rows and header layouts per run and feed."""
     seen = BatchLog(warehouse, STATE, "page_summaries")
-    health = warehouse.partitioned_table(REPORTS, "page_health", "run_date")
+    counts = BatchLog(warehouse, REPORTS, "page_counts")
+    feed = ["run_at", "endpoint"]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = page_tables(spread(batch, "page_id"))
-        with cached(tables.withColumn("table_rows", F.size("rows")).drop("rows")) as summaries:
-            days = distinct_values(summaries, run_day())
-            seen.append_unseen(summaries, ["page_id"], days, batch_id)
-        has_rows = F.col("table_rows") > 0
-        totals = seen.read(days).groupBy("run_at", "endpoint").agg(
+        layout = F.when(F.size("rows") > 0, F.col("column_names"))
+        summaries = page_tables(batch.distinct()).select(
+            "page_id", *feed, "arrived_at", F.size("rows").alias("table_rows"), layout.alias("layout")
+        )
+        new = seen.append_unseen(summaries, ["page_id"], distinct_values(batch, run_day()), batch_id)
+        by_layout = new.groupBy(*feed, "layout").agg(
             F.count("*").alias("pages"),
-            F.count_if(~has_rows).alias("empty_pages"),
             F.sum("table_rows").alias("table_rows"),
-            F.count_distinct(F.when(has_rows, F.col("column_names"))).alias("layouts"),
             F.max("arrived_at").alias("last_arrived_at"),
         )
-        health.overwrite(totals.withColumn("run_date", run_day()))
+        counts.append(by_layout, batch_id)
 
     drain(pages.drop("url"), warehouse, "page_health", apply_batch)
-    return health.read().drop("run_date")
+    return counts.read().groupBy(*feed).agg(
+        F.sum("pages").alias("pages"),
+        F.sum(F.when(F.isnull("layout"), F.col("pages")).otherwise(0)).alias("empty_pages"),
+        F.sum("table_rows").alias("table_rows"),
+        F.count_distinct("layout").alias("layouts"),
+        F.max("last_arrived_at").alias("last_arrived_at"),
+    )
 
 
-def follow_deliveries(rows: DataFrame, warehouse: Warehouse, disorder: str | None = "2 days") -> DataFrame:
-    """Keep the counts of rows, copies and late rows per feed and hour of arrival.
+def follow_deliveries(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keep the counts of rows, copies and late rows per feed and hour of arrival."""
+    seen = BatchLog(warehouse, STATE, "delivered_rows")
+    counts = BatchLog(warehouse, REPORTS, "delivery_counts")
+    columns = ["row_id", "endpoint", "run_at", "arrived_at"]
 
-    The event time here is the arrival itself, which copies share, so a watermark on it frees old state
-    without losing a row however late that is for its run. `disorder` is how far the stream may stray from
-    arrival order; with None it may do so without limit and no state is freed.
-    """
-    monitor = warehouse.partitioned_table(REPORTS, "delivery_monitor", "arrival_date")
-    arrived_at = F.col("arrived_at")
-    events = rows.select(
-        "row_id",
-        "endpoint",
-        "run_at",
-        arrived_at,
-        F.timestamp_seconds(seconds_between(run_literal(EPOCH), arrived_at)).alias("event_time"),
-        seconds_between(F.col("run_at"), arrived_at).alias("delay"),
-    )
-    if disorder:
-        events = events.withWatermark("event_time", disorder)
-    firsts = events.dropDuplicates(["row_id", "event_time"]).withColumn("is_first", F.lit(True))
-    first = F.col("is_first")
-    hours = (
-        events.withColumn("is_first", F.lit(False))
-        .unionByName(firsts)
-        .groupBy(F.window("event_time", "1 hour"), "endpoint")
-        .agg(
-            hour_start(F.min(arrived_at)).alias("window_start"),
-            F.count_if(~first).alias("rows_received"),
-            F.count_if(first).alias("distinct_rows"),
-            F.count_if(first & (F.col("delay") > LATE_AFTER_SECONDS)).alias("late_rows"),
-            F.floor(F.max("delay")).cast("bigint").alias("max_delay_seconds"),
-            F.min("run_at").alias("oldest_run_at"),
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        new = seen.append_unseen(batch.distinct(), ["row_id"], distinct_values(batch, run_day()), batch_id)
+        tallied = batch.withColumn("is_new", F.lit(False)).union(new.select(*columns, F.lit(True)))
+        is_new, delay = F.col("is_new"), seconds_between(F.col("run_at"), F.col("arrived_at"))
+        by_hour = tallied.groupBy(hour_start(F.col("arrived_at")).alias("window_start"), "endpoint", "run_at").agg(
+            F.count_if(~is_new).alias("rows_received"),
+            F.count_if(is_new).alias("distinct_rows"),
+            F.count_if(is_new & (delay > LATE_AFTER_SECONDS)).alias("late_rows"),
+            F.max(delay).alias("max_delay"),
         )
-    )
-    key = ["window_start", "endpoint"]
-    columns = [*key, *hours.drop("window", *key).columns]
+        counts.append(by_hour, batch_id)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch.withColumn("arrival_date", F.col("window_start").cast("date"))) as updates:
-            fullest = partial(first_per_key, keys=key, order=[F.desc("rows_received")])
-            monitor.merge(updates, distinct_values(updates, "arrival_date"), fullest)
-
-    drain(hours.select(*columns), warehouse, "delivery_monitor", apply_batch, output_mode="update")
-    return monitor.read().select(*columns)
+    drain(rows.select(*columns), warehouse, "delivery_monitor", apply_batch)
+    return counts.read().groupBy("window_start", "endpoint").agg(
+        *(F.sum(name).alias(name) for name in ("rows_received", "distinct_rows", "late_rows")),
+        F.floor(F.max("max_delay")).cast("bigint").alias("max_delay_seconds"),
+        F.min("run_at").alias("oldest_run_at"),
+    )

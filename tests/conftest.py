@@ -1,11 +1,13 @@
 import random
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from draftmill.catalog import QUERIES
 from draftmill.schemas import TABLE_SCHEMAS
 from draftmill.session import build_session
 from draftmill.sources.registry import Registry, read_registry
@@ -65,6 +67,18 @@ def registry(spark) -> Registry:
     return read_registry(spark, sample_dir())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The rows of every query that a selected test of the module names, over the module's `data_dir`.
+
+    On tables this small a query mostly waits for Spark to plan it, so several run side by side.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The sample tables, deliberately dirtied with nulls, copies, repeated keys and hot values."""

@@ -92,6 +92,7 @@ def test_day_by_day_with_a_stop_and_a_repeat_equals_one_go(spark, tmp_path, monk
         build = job.run(redo=redo)
         assert_same_rows(build.read("valuations"), plain_result(data_dir, "football_valuations"))
         assert_same_rows(build.read("history"), plain_result(data_dir, "football_history"))
+    assert values(job.report("feeds").read().select("run_at").distinct()) == values(job.run_log.read(), "run_at")
 
     files = set(tmp_path.rglob("*"))
     job.run()
@@ -117,6 +118,16 @@ def test_without_a_successful_run_the_models_are_empty(spark, tmp_path, registry
     assert job.run(date(2024, 2, 10)).read("valuations").isEmpty()
 
 
+def test_rebuilding_one_day_of_valuations_leaves_the_others_untouched(spark, warehouse):
+    data_dir = sample_dir("sf0.001")
+    rankings = [read_table(spark, data_dir, "football_rankings")]
+    *earlier, last = sorted({row["run_at"].date() for row in records(data_dir, "football_rankings")})
+    files = set(RankingsBuild.backfill(warehouse, rankings, earlier).inputFiles())
+    rebuilt = RankingsBuild.backfill(warehouse, rankings, [last])
+    assert files < set(rebuilt.inputFiles())
+    assert_same_rows(rebuilt, plain_result(data_dir, "football_valuations_backfill"))
+
+
 class FlakyBuild(RankingsBuild):
     """Fails while writing the benchmarks a given number of times, and notes which models it computes."""
 

@@ -1,6 +1,7 @@
 """The rules of the basketball and football models, on rows small enough to check by hand."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from draftmill.operators.levels import replacement_levels
 from draftmill.operators.snapshots import DAY, upsert_snapshots, with_deltas
 from draftmill.plans.basketball import models as basketball
 from draftmill.plans.football import models as football
-from tests.support import executed_plan, input_rows, values
+from tests.support import input_rows, values
 
 RUN = datetime(2024, 2, 10, 21)
 TODAY = RUN.date()
@@ -73,6 +74,9 @@ def test_deltas_use_calendar_days_and_read_only_those(spark, warehouse):
     rows = [(player, score, TODAY - timedelta(back)) for player, score, back in [*snapshots, ("A", 7, 9)]]
     history = warehouse.partitioned_table("sport", "history", DAY)
     history.overwrite(constant_rows(spark, [*rows, (None, 1, TODAY)], HISTORY))
+    # The day that no delta looks back at is corrupted for the test, so reading it would fail.
+    [unneeded] = Path(history.location.uri).glob(f"*={TODAY - timedelta(9)}/*.parquet")
+    unneeded.write_text("not Parquet")
     deltas = {f"delta_{lag}": ("score", lag) for lag in (1, 5, 10)}
     changed = with_deltas(history.read([TODAY]), history.read(), "player", deltas, [TODAY])
     assert values(changed, "player", *deltas) == [
@@ -81,7 +85,6 @@ def test_deltas_use_calendar_days_and_read_only_those(spark, warehouse):
         ("B", 50, 50, 0),
         ("C", -30, 0, 0),
     ]
-    assert "PartitionFilters: []" not in executed_plan(changed)
 
 
 def test_a_rerun_replaces_history_by_key(spark, warehouse):

@@ -7,8 +7,13 @@ from draftmill.catalog import QUERIES
 from tests.support import assert_same_rows, plain_result
 
 
+@pytest.fixture(scope="module")
+def data_dir(odd_dir):
+    return odd_dir
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in plain_sql.names()])
-def test_query_returns_what_its_statement_says(spark, odd_dir, name):
-    expected = plain_result(odd_dir, name)
+def test_query_returns_what_its_statement_says(results, data_dir, name):
+    expected = plain_result(data_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)

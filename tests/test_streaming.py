@@ -21,10 +21,7 @@ JOBS = {
     "stream_football_benchmarks": (football.follow_benchmarks, ["football_rankings"]),
     "stream_projection_alerts": (football.follow_alerts, ["football_rankings"]),
     "stream_current_rosters": (football.follow_rosters, ["league_documents"]),
-    "stream_delivery_monitor": (
-        lambda rows, warehouse: monitors.follow_deliveries(rows, warehouse, disorder=None),
-        ["basketball_projections"],
-    ),
+    "stream_delivery_monitor": (monitors.follow_deliveries, ["basketball_projections"]),
 }
 
 
