@@ -9,7 +9,10 @@ from draftmill.functions.numbers import sum_or_zero
 from draftmill.operators.joins import lookup_join
 from draftmill.sources.scratch import materialize
 
-_STEPS_PER_PASS = 4
+# PageRank steps that are planned as one job, between two stored states.
+_STEPS_PER_PASS = 6
+
+# The id of the hub that leads to all nodes.
 _EVERYONE = -1
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from draftmill.functions.numbers import reported, sum_or_zero, total_of, weighted_sum
 from draftmill.operators.joins import attach_summary, lookup_join
 from draftmill.operators.ordering import OrderedGroups, dense_places, score_places, sum_before
+from draftmill.operators.scaling import with_standard_scores
 from draftmill.operators.selection import first_per_key
 from draftmill.plans.basketball import models
 from draftmill.plans.basketball.models import LEVEL, SCORE, SCORING_WEIGHTS
@@ -90,20 +91,9 @@ def _first_listing(projections: DataFrame, *columns: str) -> DataFrame:
 
 def category_values(projections: DataFrame) -> DataFrame:
     """Standard scores per run in the nine categories. A missing value or a constant category scores 0."""
-    lines = materialize(_first_listing(projections, *CATEGORIES))
-    # Equal values can leave a standard deviation of rounding noise, so they are told by their range.
-    spreads = lines.groupBy("run_at").agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in CATEGORIES),
-        *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"sd_{name}") for name in CATEGORIES),
-    )
-    scores = attach_summary(lines, spreads, ["run_at"]).selectExpr(
-        "run_at",
-        "player",
-        *(
-            f"coalesce({sign} * try_divide({name} - mean_{name}, sd_{name}), 0) AS z_{name}"
-            for name, sign in CATEGORIES.items()
-        ),
-    )
+    signed = {name: F.col(name) * sign for name, sign in CATEGORIES.items()}
+    lines = materialize(_first_listing(projections, *CATEGORIES).withColumns(signed))
+    scores = with_standard_scores(lines, ["run_at"], list(CATEGORIES)).drop(*CATEGORIES)
     return scores.withColumn("total_z", total_of(F.col(f"z_{name}") for name in CATEGORIES))
 
 

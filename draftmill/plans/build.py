@@ -117,7 +117,7 @@ class ModelBuild(ABC):
         if model == "players":
             inputs = self._inputs or map(self.staged, self.staged_inputs)
             return self.players(*(frame.where(is_run(self.run_at)) for frame in inputs))
-        players = self.read("players")
+        players = self.read("players").where(is_run(self.run_at))
         if model == "history":
             return dated(self.without_repeats(players))
         if model == "benchmarks":

@@ -9,6 +9,7 @@ from draftmill.operators.estimators import least_squares, with_class_probabiliti
 from draftmill.operators.joins import attach_summary, lookup_join
 from draftmill.operators.neighbours import nearest_neighbours
 from draftmill.operators.runs import latest_run
+from draftmill.operators.scaling import with_standard_scores
 from draftmill.operators.selection import first_per_key, only_row_per_key
 from draftmill.sources.scratch import materialize
 
@@ -23,14 +24,9 @@ _PEAK_AGE = 27
 def _style_vectors(stats: DataFrame, group: Column) -> DataFrame:
     """The complete statistics lines, each with a `vector` of standard scores within its `group`."""
     lines = stats.select("row_id", "player", group.alias("group"), *STYLE_STATISTICS)
-    lines = lines.dropna(subset=STYLE_STATISTICS).distinct()
-    moments = lines.groupBy("group").agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in STYLE_STATISTICS),
-        *(F.when(F.min(n) < F.max(n), F.stddev_pop(n)).alias(f"sd_{n}") for n in STYLE_STATISTICS),
-    )
-    scores = ", ".join(f"coalesce(try_divide({n} - mean_{n}, sd_{n}), 0)" for n in STYLE_STATISTICS)
-    scaled = attach_summary(lines, moments, ["group"])
-    return materialize(scaled.selectExpr("row_id", "player", "group", f"array({scores}) AS vector"))
+    lines = materialize(lines.dropna(subset=STYLE_STATISTICS).distinct())
+    vector = F.array(*(f"z_{name}" for name in STYLE_STATISTICS)).alias("vector")
+    return with_standard_scores(lines, ["group"], STYLE_STATISTICS).select("row_id", "player", "group", vector)
 
 
 def similar_players(stats: DataFrame, count: int = 5) -> DataFrame:

@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             # This zone's clocks change within the sample days, and no result may depend on that.
             "spark.sql.session.timeZone": "America/New_York",
+            # A join that the optimizer reduces to a cross product fails instead of running.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )

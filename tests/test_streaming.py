@@ -10,7 +10,7 @@ import pytest
 from draftmill.sources.lake import Lake
 from draftmill.sources.warehouse import REPORTS
 from draftmill.streaming import basketball, football, monitors
-from draftmill.streaming.batches import BatchLog
+from draftmill.streaming.batches import BatchLog, drain
 from draftmill.streaming.replay import stream_table
 from tests.support import assert_same_rows, input_rows, plain_result, sample_dir, values
 
@@ -55,6 +55,16 @@ def deliver(spark, warehouse, folder, table, job, rows):
     return job(stream_table(spark, str(folder / "inbox"), table), warehouse)
 
 
+def test_batches_keep_the_adaptive_execution_that_splits_hot_keys(spark, warehouse, tmp_path):
+    settings = []
+
+    def note(batch, _):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    deliver(spark, warehouse, tmp_path, "league_rosters", lambda rows, _: drain(rows, warehouse, "probe", note), [{}])
+    assert settings == ["true"]
+
+
 def test_a_late_row_withdraws_and_raises_alerts(spark, warehouse, tmp_path):
     def alerts(*observations):
         rows = [
