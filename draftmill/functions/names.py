@@ -22,14 +22,19 @@ PLAIN_SPELLINGS = {
 GENERATION_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
 
 
+def _first_tokens(name: Column | str, count: int) -> Column:
+    # Unlike `split_part`, this compiles no regular expression per row.
+    return F.substring_index(F.concat(name, F.lit(" " * count)), " ", count)
+
+
 def name_token(name: Column | str, place: int) -> Column:
     """The name's token at `place` (from 1), split at every single space; empty if there is none."""
-    return F.split_part(name, F.lit(" "), F.lit(place))
+    return F.substring_index(_first_tokens(name, place), " ", -1)
 
 
 def match_key(name: Column | str) -> Column:
     """The first two tokens, on which sources are matched so that a suffix such as `Jr.` is ignored."""
-    return F.concat(name_token(name, 1), F.lit(" "), name_token(name, 2))
+    return _first_tokens(name, 2)
 
 
 @cache

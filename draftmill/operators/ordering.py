@@ -84,11 +84,16 @@ class OrderedGroups:
     def add(self, **columns: Running) -> OrderedGroups:
         """Add running values under the given names. All of them, over any number of calls, share one sort."""
         keys = [_SLICE, *self.group]
-        valued = self.sliced.withColumns({name: running.value for name, running in columns.items()})
+        values = {name: running.value for name, running in columns.items()}
         window = Window.partitionBy(*reversed(keys)).orderBy(*self.order)
-        local = valued.withColumns({name: running.within_slice(name, window) for name, running in columns.items()})
+        local = (
+            self.sliced.repartition(*keys)
+            .withColumns(values)
+            .withColumns({name: running.within_slice(name, window) for name, running in columns.items()})
+        )
         # Only a cut group has carries, so there are at most two per shuffle partition.
-        carried = lookup_join(local, F.broadcast(self._carries(valued, columns)), keys, nulls_match=True)
+        carries = F.broadcast(self._carries(self.sliced.withColumns(values), columns))
+        carried = lookup_join(local, carries, keys, nulls_match=True)
         results = (
             running.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, running in columns.items()
         )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from draftmill.operators.ordering import with_row_number
 from draftmill.sources.csv_files import csv_writer, read_written_csv
@@ -15,9 +14,8 @@ def export_runs(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame
     `row_idx` numbers each run's rows from 0 in the given order. A run's earlier export is replaced. As in
     most CSV tools, empty text reads back as null.
     """
-    values = [column for column in rows.columns if column != "run_at"]
-    indexed = with_row_number(rows, ["run_at"], order, "row_idx", start=0).select("run_at", "row_idx", *values)
-    targets = indexed.withColumn("run", F.translate(F.col("run_at").cast("string"), " :", "T-"))
-    writer = csv_writer(targets.sortWithinPartitions("run", "row_idx")).partitionBy("run")
+    indexed = with_row_number(rows, ["run_at"], order, "row_idx", start=0)
+    indexed = indexed.select("run_at", "row_idx", *rows.drop("run_at").columns)
+    writer = csv_writer(indexed.sortWithinPartitions("run_at", "row_idx")).partitionBy("run_at")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
-    return read_written_csv(rows.sparkSession, [folder], targets.schema, empty_as_null=True).drop("run")
+    return read_written_csv(rows.sparkSession, [folder], indexed.schema, empty_as_null=True).select(indexed.columns)

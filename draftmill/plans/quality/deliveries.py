@@ -21,7 +21,8 @@ DEFAULT_WIDTH = 64
 def _cells(files: DataFrame) -> DataFrame:
     """One row per data cell, under its `field_name`. Of two columns with one name the first counts."""
     headed = with_positions(with_header(files), F.array_distinct("column_names"))
-    places = data_records(headed).withColumn("at", F.explode("positions"))
+    # A header is never empty. A plain `explode` would still add a filter for that, which parses it anew.
+    places = data_records(headed).withColumn("at", F.explode_outer("positions"))
     return places.selectExpr(*DELIVERY, "column_names[at] AS field_name", "cells[at] AS cell")
 
 

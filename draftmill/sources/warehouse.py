@@ -57,7 +57,8 @@ class PartitionedTable:
         schema = StructType.fromJson(json.loads(stored_schema))
         root = self.location.uri
         paths = [root] if partitions is None else [f"{root}/{self._folder(value)}" for value in self.stored(partitions)]
-        return self.location.spark.read.schema(schema).option("basePath", root).parquet(*paths).to(schema)
+        rows = self.location.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, creating the table on first use."""
