@@ -1,5 +1,7 @@
 """Football tables that follow the ranking rows and the league documents."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 
 from draftmill.concurrency import run_together
 from draftmill.functions.dates import run_day
+from draftmill.functions.literals import constant
 from draftmill.functions.numbers import reported
-from draftmill.operators.joins import lookup_join
 from draftmill.operators.levels import leading_scores, levels_of_leaders, long_scores
 from draftmill.operators.runs import distinct_values
 from draftmill.operators.selection import first_per_key, newest_per_key
@@ -57,42 +59,52 @@ def follow_benchmarks(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
     return levels.read().drop(DAY)
 
 
-def projection_alerts(observations: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
-    """Of one observation per player and run, those that moved by the threshold since the one before."""
-    timeline = Window.partitionBy("player_id").orderBy("run_at")
-    ppr, previous = F.col("ppr_projs"), F.col("previous_ppr")
-    compared = observations.select(
-        "player_id",
-        "run_at",
-        F.lag("run_at").over(timeline).alias("previous_run_at"),
-        F.lag(ppr).over(timeline).alias("previous_ppr"),
-        ppr,
-    )
-    change = F.when(previous > 0, reported(100 * (ppr - previous) / previous))
-    return compared.withColumn("change_pct", change).where(F.abs("change_pct") >= threshold_pct)
-
+def follow_alerts(rankings: DataFrame, warehouse: Warehouse, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
+    """Keep an alert for every projection that moved by the threshold since the player's previous one.
 
-def follow_alerts(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the alerts current. A late row can add, change or withdraw alerts from its own day on."""
+    A late row can add, change or withdraw alerts from its own day on. Each day's state also holds every
+    player's last observation from before that day, so a batch never reads further back than one day.
+    """
     observations = warehouse.partitioned_table(STATE, "football_observations", DAY)
     alerts = warehouse.partitioned_table(NAMESPACE, "projection_alerts", DAY)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days = distinct_values(batch, DAY)
-        observations.merge(batch, days, partial(first_per_key, keys=["run_at", "player_id"], order=["row_id"]))
-        affected_days = [day for day in observations.days() if days and day >= days[0]]
-        players = batch.select("player_id").distinct()
-        timelines = lookup_join(observations.read(), players, ["player_id"], "left_semi")
-        current = projection_alerts(timelines).withColumn(DAY, run_day()).where(F.col(DAY).isin(affected_days))
-        if alerts.stored(affected_days):
-            current = current.unionByName(lookup_join(alerts.read(affected_days), players, ["player_id"], "left_anti"))
-        alerts.replace(current, affected_days)
+        new_days, stored_days = distinct_values(batch, DAY), observations.days()
+        first_day = min(new_days, default=date.max)
+        affected = sorted(day for day in {*new_days, *stored_days} if day >= first_day)
+        day_before = [day for day in stored_days if day < first_day][-1:]
+        observations.merge(batch, [*day_before, *affected], partial(_observations_by_day, days=affected))
+        alerts.replace(_large_moves(observations.read(affected), threshold_pct), affected)
 
     rows = rankings.select("player_id", "run_at", "row_id", "ppr_projs", run_day().alias(DAY)).dropna()
     drain(rows, warehouse, "football_projection_alerts", apply_batch)
     return alerts.read().drop(DAY)
 
 
+def _observations_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each player's first row of a run, under each of `days` from its own through that of their next run."""
+    next_day = F.lead(run_day()).over(Window.partitionBy("player_id").orderBy("run_at"))
+    observed = first_per_key(rows, ["run_at", "player_id"], ["row_id"]).withColumn("next_day", next_day)
+    calendar = constant([day.isoformat() for day in days], "array<date>")
+    needed_on = F.filter(calendar, lambda day: day.between(run_day(), F.coalesce("next_day", day)))
+    return observed.withColumn(DAY, F.explode(needed_on)).drop("next_day")
+
+
+def _large_moves(observations: DataFrame, threshold_pct: float) -> DataFrame:
+    within_day = Window.partitionBy("player_id", DAY).orderBy("run_at")
+    ppr, previous = F.col("ppr_projs"), F.col("previous_ppr")
+    compared = observations.select(
+        DAY,
+        "player_id",
+        "run_at",
+        F.lag("run_at").over(within_day).alias("previous_run_at"),
+        F.lag(ppr).over(within_day).alias("previous_ppr"),
+        ppr,
+    )
+    change = F.when(previous > 0, reported(100 * (ppr - previous) / previous))
+    return compared.withColumn("change_pct", change).where(F.abs("change_pct") >= threshold_pct)
+
+
 def follow_rosters(documents: DataFrame, warehouse: Warehouse, buckets: int = LEAGUE_BUCKETS) -> DataFrame:
     """Keep the roster rows of each league's newest usable document; the others go to a report."""
     rosters = warehouse.partitioned_table(NAMESPACE, "current_rosters", "league_bucket")

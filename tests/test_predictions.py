@@ -167,3 +167,39 @@ def test_recommendations_follow_the_taste_of_similar_teams(spark):
     rosters, rankings = input_rows(spark, "league_rosters", rows), input_rows(spark, "football_rankings", [])
     picks = values(managers.pickups(rosters, rankings, count=2, segments=2), "fantasy_team_name", "player_name")
     assert len(picks) == 360 and all(name.startswith(taste) for taste, name in picks)
+
+
+def test_a_daily_decline_is_learned_across_gaps_zeros_and_nulls(spark):
+    points = {player: {day: 10.0 * player * 0.98**day for day in (1, 5, 6)} for player in range(1, 30)}
+    points |= {30: {1: 0.0, 5: 0.0, 6: 0.0}, 31: {5: -4.0}, 32: {1: 9.0, 5: None, 6: 9.0}, None: {5: 1.0}}
+    rows = [
+        {"run_at": datetime(2024, 2, day), "player_id": player, "ppr_projs": value}
+        for player, days in points.items()
+        for day, value in days.items()
+    ]
+    forecast = values(football.next_day_projection(input_rows(spark, "football_rankings", rows)))
+    assert [row[:3] for row in forecast] == [(p, points[p][5], points[p].get(6)) for p in range(1, 32)]
+    assert [row[3] for row in forecast] == pytest.approx([0.98 * row[1] for row in forecast], rel=1e-3)
+
+
+def test_without_earlier_seasons_the_forecast_is_the_last_one(spark):
+    rows = [(0, 2023, "Ada", "0.0", 12.0), (1, 2023, "Ada", "25", 3.0), (2, 2023, "Bo", None, -1.0)]
+    rows += [(3, 2023, "Cy", "30", None), (4, 2024, "Ada", "26", 14.0), (5, 2021, "Dee", "22", 8.0)]
+    seasons = constant_rows(spark, rows, "row_id bigint, season int, player string, age string, pts double")
+    assert values(basketball.next_season_points(seasons, 2024)) == [("Ada", 12, 14, 12), ("Bo", -1, None, 0)]
+
+
+def test_attempts_are_imputed_for_namesakes_and_nameless_rows_but_not_without_games(spark):
+    earlier, latest = datetime(2024, 2, 9), datetime(2024, 2, 10)
+    projected = [(earlier, f"p{index}", 100.0 * index, 50.0) for index in range(1, 9)]
+    projected += [(latest, "twin", 500.0, 50.0), (latest, None, 300.0, 50.0), (latest, "idle", 1.0, 0.0)]
+    measured = [(earlier, f"p{index}", 1.0 * index) for index in range(1, 9)] + [(latest, "twin", 99.0)] * 2
+    projections = [dict(zip(("run_at", "player", "pts", "gp"), row), endpoint="overall") for row in projected]
+    stats = [dict(zip(("run_at", "player", "fga"), row), fta=2.0) for row in measured]
+    imputed = basketball.shot_attempts(
+        input_rows(spark, "basketball_projections", projections), input_rows(spark, "basketball_stats", stats)
+    )
+    assert values(imputed.drop("row_id")) == [
+        (None, None, None, pytest.approx(3), pytest.approx(2)),
+        ("twin", None, None, pytest.approx(5), pytest.approx(2)),
+    ]

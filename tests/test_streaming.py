@@ -77,6 +77,17 @@ def test_a_late_row_withdraws_and_raises_alerts(spark, warehouse, tmp_path):
     assert alerts((5, 1, 100.0), (6, 9, 112.0)) == [(100.0, 112.0)]
     assert alerts((8, 4, 106.0)) == []
     assert alerts((7, 4, 110.0)) == [(100.0, 110.0)]
+    assert alerts() == [(100.0, 110.0)]
+
+
+def test_a_player_who_returns_is_compared_with_their_last_observation(spark, warehouse, tmp_path):
+    for observations in ([(1, 1, 100.0), (2, 2, 50.0), (3, 2, 50.0)], [(4, 1, 80.0)]):
+        rows = [
+            {"run_at": datetime(2024, 2, day), "player_id": player, "ppr_projs": points}
+            for day, player, points in observations
+        ]
+        alerts = deliver(spark, warehouse, tmp_path, "football_rankings", football.follow_alerts, rows)
+    assert values(alerts) == [(1, datetime(2024, 2, 4), datetime(2024, 2, 1), 100.0, 80.0, -20.0)]
 
 
 def test_a_page_copied_in_a_later_batch_counts_once(spark, warehouse, tmp_path):
