@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftmill.schemas import TABLE_SCHEMAS
 
-# Tables whose every row is a whole file to parse, with the id that spreads them evenly.
+# Tables whose every row is a whole file to parse, with their id.
 _PACKED_TABLES = {"lake_files": "file_id", "league_documents": "doc_id"}
 
 
@@ -17,7 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large table is left as it is.
 
-    Text compresses so well that one small split can hold minutes of parsing.
+    Text compresses so well that one small split can hold minutes of parsing. Ranges of ids keep the files
+    of a delivery together, so that later writes by feed or day do not splinter.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    return scan.repartitionByRange(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan
