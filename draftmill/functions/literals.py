@@ -1,7 +1,7 @@
 """Settings as constant columns and frames."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def named_values(values: Mapping[object, Column]) -> Column:
+    """A map column with constant keys, to look a value up in or to explode into one row per key."""
+    return F.create_map(*(part for key, value in values.items() for part in (F.lit(key), value)))
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few bookkeeping rows as a local relation, whose size Spark knows and which needs no Python task."""
     struct = StructType.fromDDL(schema)

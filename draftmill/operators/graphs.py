@@ -58,8 +58,8 @@ def hub_pagerank(
 
     `ends` has one row per hub and `node`, with `is_target`. Scores flow from nodes to hubs and on to nodes,
     so the edges themselves, which are quadratic in a hub's size, are never formed. Returns each node on an
-    edge with its `in_weight`, `out_weight` and `score`, once the scores are estimated to be
-    within `tolerance` of their limit in total.
+    edge with its `in_weight`, `out_weight` and `score`, once the scores are estimated to be within
+    `tolerance` of their limit in total.
     """
     target = F.col("is_target")
     hubs = ends.groupBy(*hub).agg(F.count_if(target).alias("targets"), F.count_if(~target).alias("sources"))

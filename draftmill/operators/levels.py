@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftmill.functions.literals import constant
+from draftmill.functions.literals import constant, named_values
 from draftmill.operators.selection import top_per_key
 
 # The place of the replacement level, by score column and then by pool.
@@ -20,7 +20,7 @@ def in_pools(rows: DataFrame, pools: Mapping[str, Column], name: str = "pool") -
 
 def long_scores(pooled: DataFrame, group: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """The score columns of pooled rows as `pool`, `metric` and `score`, to be ranked in one pass."""
-    scores = F.create_map(*(part for metric in metrics for part in (F.lit(metric), F.col(metric))))
+    scores = named_values({metric: F.col(metric) for metric in metrics})
     return pooled.select(*group, "pool", F.explode(scores).alias("metric", "score"))
 
 

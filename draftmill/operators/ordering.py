@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from draftmill.functions.literals import named_values
 from draftmill.operators.joins import broadcast_if_small, lookup_join
 from draftmill.sources.scratch import materialize
 
@@ -168,8 +169,7 @@ def with_ranks(rows: DataFrame, group: Sequence[str], scores: Mapping[str, Colum
     `ties` is `dense` (1, 2, 2, 3), `competition` (1, 2, 2, 4) or `mean` (1, 2.5, 2.5, 4). The rows are read
     twice, so pass stored ones if they are costly.
     """
-    by_name = F.create_map(*(part for name, score in scores.items() for part in (F.lit(name), score)))
-    long_form = rows.select(*group, F.explode(by_name).alias("_rank", "_score"))
+    long_form = rows.select(*group, F.explode(named_values(scores)).alias("_rank", "_score"))
     places = (dense_places if ties == "dense" else score_places)(long_form, [*group, "_rank"], "_score")
     for name, score in scores.items():
         ranks = places.where(F.col("_rank") == name).selectExpr(*group, "_score", f"{_TIE_RULES[ties]} AS {name}")

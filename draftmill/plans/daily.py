@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from draftmill.concurrency import run_together
 from draftmill.functions.dates import EPOCH, in_runs, run_literal
-from draftmill.functions.literals import constant_rows
+from draftmill.functions.literals import constant_rows, named_values
 from draftmill.operators.runs import list_runs
 from draftmill.operators.selection import stack
 from draftmill.operators.snapshots import dated
@@ -156,7 +156,7 @@ class DailyJob(ABC):
 
     def _landed(self, endpoints: Sequence[str], fields: Sequence[Field], runs: list[datetime]) -> DataFrame:
         objects = [LakeObject(endpoint, run.date()) for endpoint in endpoints for run in runs]
-        run_of_day = F.create_map(*(part for run in runs for part in (F.lit(run.date()), run_literal(run))))
+        run_of_day = named_values({run.date(): run_literal(run) for run in runs})
         run_at = run_of_day.cast("map<date, timestamp_ntz>")[F.col("load_date")]
         return self.lake.read(objects, fields).withColumn("run_at", run_at).drop("load_date")
 

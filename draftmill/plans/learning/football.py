@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftmill.functions.literals import constant_rows
+from draftmill.functions.literals import constant_rows, named_values
+from draftmill.functions.numbers import total_of
 from draftmill.operators.estimators import least_squares
 from draftmill.operators.runs import latest_run
 from draftmill.operators.selection import only_row_per_key
@@ -15,10 +16,11 @@ from draftmill.sources.scratch import materialize
 
 SCORING_TARGETS = {"ppr": "ppr_projs", "half_ppr": "half_ppr_projs"}
 
-# Daily changes outside these percentiles are news, such as injuries, and say nothing about the next day.
+# The low end, middle and high end of ordinary daily changes, as quantiles. Changes beyond the ends are news,
+# such as injuries, and say nothing about the next day.
 _ORDINARY_CHANGES = (0.02, 0.5, 0.98)
 _REMEMBERED_CHANGES = 3
-_GRID = 10_000
+_CHANGE_STEP = 0.0001
 
 
 def scoring_weights(rankings: DataFrame, projections: DataFrame) -> DataFrame:
@@ -37,9 +39,7 @@ def scoring_weights(rankings: DataFrame, projections: DataFrame) -> DataFrame:
         ],
         "scoring string, statistic string, weight double, examples bigint",
     )
-    errors = F.create_map(
-        *(part for s, target in fitted.items() for part in (F.lit(s), F.col(target) - fits[target].prediction()))
-    )
+    errors = named_values({scoring: F.col(target) - fits[target].prediction() for scoring, target in fitted.items()})
     residuals = examples.select(F.explode(errors.cast("map<string, double>")).alias("scoring", "error"))
     return weights.join(residuals.groupBy("scoring").agg(F.expr("sqrt(avg(error * error)) AS rmse")), "scoring")
 
@@ -73,18 +73,18 @@ def next_day_projection(rankings: DataFrame) -> DataFrame:
 
 def _expected_change(training: DataFrame, changes: list[str]) -> Column:
     # On a fixed grid the exact percentiles need little memory and, unlike a sketch, never vary between runs.
-    on_grid = F.rint(F.greatest(F.least("next_change", F.lit(1.0)), F.lit(-1.0)) * _GRID) / _GRID
+    on_grid = F.rint(F.greatest(F.least("next_change", F.lit(1.0)), F.lit(-1.0)) / _CHANGE_STEP) * _CHANGE_STEP
     percentiles = training.agg(F.percentile(on_grid, _ORDINARY_CHANGES)).first()[0]
     if percentiles is None:
         return F.lit(0.0)
-    low, usual, high = percentiles[0] - 1 / _GRID, percentiles[1], percentiles[2] + 1 / _GRID
+    low, usual, high = percentiles[0] - _CHANGE_STEP, percentiles[1], percentiles[2] + _CHANGE_STEP
     features = {
         "constant": F.lit(1.0),
         **{name: F.when(F.col(name).between(low, high), F.col(name) - usual).otherwise(0.0) for name in changes},
     }
     ordinary = training.where(F.col("next_change").between(low, high)).withColumns(features)
-    fit = least_squares(ordinary, list(features), ["next_change"])["next_change"]
-    return sum(features[name] * weight for name, weight in fit.weights.items())
+    fit = least_squares(ordinary, list(features), ["next_change"]).get("next_change")
+    return total_of(features[name] * weight for name, weight in fit.weights.items()) if fit else F.lit(usual)
 
 
 def tiers(rankings: DataFrame, count: int = 6) -> DataFrame:

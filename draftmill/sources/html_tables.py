@@ -32,6 +32,9 @@ _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SECTION_TAGS = frozenset({"thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot"})
 _STRUCTURE_TAGS = _SECTION_TAGS | {"tr", "td", "th", "/tr", "/td", "/th"}
 
+# Python strings take many times the room of the markup, so only a few pages are held at once.
+_PAGES_AT_ONCE = 64
+
 # The HTML standard clamps spans to these values.
 _SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
 
@@ -59,11 +62,9 @@ def page_tables(pages: DataFrame) -> DataFrame:
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells = pa.list_(pa.string())
-    step = 64
     for batch in batches:
-        # Python strings take many times the room of the markup, so only a few pages are held at once.
-        for start in range(0, batch.num_rows, step):
-            pages = batch.slice(start, step)
+        for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+            pages = batch.slice(start, _PAGES_AT_ONCE)
             names, rows = zip(*(read_first_table(html or "") for html in pages["html"].to_pylist()))
             tables = pages.drop_columns("html").append_column("column_names", pa.array(names, cells))
             yield tables.append_column("rows", pa.array(rows, pa.list_(cells)))

@@ -32,7 +32,7 @@ def follow_history(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
     history = warehouse.partitioned_table(NAMESPACE, "live_history", DAY)
 
     def latest_runs(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, [DAY, "player_id"], "run_at").distinct()
+        return newest_per_key(rows.distinct(), [DAY, "player_id"], "run_at")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         history.merge(batch, distinct_values(batch, DAY), latest_runs)

@@ -66,6 +66,11 @@ def test_very_long_records_are_read_whole(spark):
     assert scan(spark, f'a\n"{quoted}"\n{wide}') == [(0, 0, [text], 1), (0, 1, ["x"], 100_000)]
 
 
+def test_a_very_long_file_is_read_whole(spark):
+    records = data_records(with_header(files(spark, ["a,b\n" + '"é,1",2\r\n' * 200_000])))
+    assert values(records.selectExpr("max(row_idx)", "min(cells)")) == [(199_999, ["é,1", "2"])]
+
+
 def test_a_folder_is_read_file_by_file(spark, tmp_path):
     (tmp_path / "inner").mkdir()
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")

@@ -39,3 +39,11 @@ def test_a_mistyped_member_does_not_cost_the_other_teams(spark):
     teams = [{"team_name": "Herons", "roster": "none"}, {"team_name": "Otters", "roster": ["Player(Bo)"]}]
     rows = roster_rows(parse(spark, json.dumps({"teams": teams})))
     assert values(rows, *ROSTER_COLUMNS) == [(1, 0, "Otters", None, "Bo")]
+
+
+def test_a_very_long_document_is_read_whole(spark):
+    teams = [{"team_name": f"team {index}", "roster": ["Player(Bo)"]} for index in range(50_000)]
+    teams.append({"team_name": "hoarders", "roster": ["Player(Ada)"] * 200_000})
+    rows = roster_rows(parse(spark, json.dumps({"teams": teams})))
+    totals = rows.selectExpr("count(player_name)", "max(team_idx)", "max(slot_idx)", "min(fantasy_team_name)")
+    assert values(totals) == [(250_000, 50_000, 199_999, "hoarders")]

@@ -91,3 +91,9 @@ def test_scraper_tests_catch_empty_drifted_and_overlong_feeds(spark, registry):
         ("sf", 1, 1, 0, False),
         ("sg", 1, 0, 1, False),
     ]
+
+
+def test_a_very_long_page_is_read_whole(spark, registry):
+    lines = [[str(index), f"Player {index // 2}", "QKF", "1", "2.0"] for index in range(60_000)]
+    feed = pages.basketball_stats(tables_of(spark, page("stats", [STAT_HEADER], lines)), registry)
+    assert values(feed.selectExpr("count(*)", "max(row_idx)", "sum(fta)")) == [(30_000, 59_998, 60_000)]
