@@ -27,7 +27,9 @@ def within_edit_distance(texts: DataFrame, others: DataFrame, limit: int) -> Dat
 
 
 def _deletion_keys(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    variants = rows.select(column, F.col(column).alias("variant"), F.lit(1).alias("at"))
+    # Partitions are sized before the explosion, so even a list that is small in bytes gets every core.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    variants = spread.select(column, F.col(column).alias("variant"), F.lit(1).alias("at"))
     for _ in range(limit):
         # Deletions go from left to right. The place after the end stands for deleting nothing more.
         places = F.sequence(F.col("at"), F.length("variant") + 1)

@@ -3,7 +3,7 @@
 Jobs that store tables take a warehouse `root`; without one they work in a scratch warehouse.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +108,14 @@ def position_scarcity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scarcity_trend(_scored_players(spark, data_dir))
 
 
-def basketball_scoring_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All players revalued under the standard scoring and seven variants of it."""
-    return reports.scoring_variants(_scored_players(spark, data_dir))
+def basketball_scoring_variants(
+    spark: SparkSession,
+    data_dir: str,
+    scorings: Mapping[str, Mapping[str, float]] = reports.SCORING_VARIANTS,
+    cutoff: int = models.CUTOFFS["ALL"],
+) -> DataFrame:
+    """All players revalued under several sets of weights, by default the standard one and seven variants."""
+    return reports.scoring_variants(_scored_players(spark, data_dir), scorings, cutoff)
 
 
 def basketball_category_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ class DailyJob(ABC):
     """Brings the lake and the warehouse under one root up to date with the runs in `source`.
 
     The outcome is that of processing the runs one by one, but a backlog does not cost a job per run: all
-    days advance together, and only the reruns within a day follow one another. Runs enter the run log
-    last and every step can be repeated, so a job that was stopped is simply started again.
+    days advance together, and only the reruns within a day follow one another. A run is logged as
+    done last and every step can be repeated, so a job that was stopped is simply started again.
     """
 
     build_class: ClassVar[type[ModelBuild]]
@@ -91,22 +91,27 @@ class DailyJob(ABC):
         log = self._read_log()
         runs = [run for run in list_runs(self.source) if run_date is None or run.date() <= run_date]
         pending = _pending_runs(runs, log, redo)
-        if not pending and self.run_log.exists():
-            return self.build_class(self.warehouse, _current_run(log))
+        build = self.build_class(self.warehouse, _current_run(log))
+        has_models = build.table("valuations").exists()
+        if has_models and not pending:
+            return build
 
         extraction = self.extract(pending)
         outcomes = self._check(extraction, pending)
-        succeeded = [run for run, empty_feeds in outcomes.items() if not empty_feeds]
         # A run that once succeeded stays so in the log, since a failed repeat changes nothing.
-        log = outcomes | {run: outcomes.get(run, empty) if empty else [] for run, empty in log.items()}
+        if failed := {run: empty for run, empty in outcomes.items() if empty and log.get(run) != []}:
+            self._write_log(log := log | failed)
+        succeeded = [run for run, empty in outcomes.items() if not empty]
+        if has_models and not succeeded:
+            return build
+
+        log |= {run: [] for run in succeeded}
         build = self.build_class(self.warehouse, _current_run(log))
-        if succeeded or not self.run_log.exists():
-            for wave in _waves(succeeded):
-                self._advance(extraction.feeds, wave, build)
-            self._stage(extraction.feeds, build.run_at)
-            build.run()
-        entries = [(run, not empty_feeds, empty_feeds) for run, empty_feeds in sorted(log.items())]
-        self.run_log.replace(constant_rows(self.spark, entries, _RUN_LOG_SCHEMA).coalesce(1))
+        for wave in _waves(succeeded):
+            self._advance(extraction.feeds, wave, build)
+        self._stage(extraction.feeds, build.run_at)
+        build.run()
+        self._write_log(log)
         return build
 
     def report(self, name: str) -> Table:
@@ -122,6 +127,10 @@ class DailyJob(ABC):
         entries = self.run_log.read().collect() if self.run_log.exists() else []
         return {entry.run_at: entry.empty_feeds for entry in entries}
 
+    def _write_log(self, log: dict[datetime, list[str]]) -> None:
+        entries = [(run, not empty_feeds, empty_feeds) for run, empty_feeds in sorted(log.items())]
+        self.run_log.replace(constant_rows(self.spark, entries, _RUN_LOG_SCHEMA).coalesce(1))
+
     def _check(self, extraction: Extraction, runs: Sequence[datetime]) -> dict[datetime, list[str]]:
         """Store the reports, and find the empty feeds of each run."""
         run_together(self.spark, [partial(self._store_report, *item, runs) for item in extraction.reports.items()])

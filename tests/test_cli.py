@@ -2,6 +2,7 @@ import pytest
 
 from draftmill.catalog import QUERIES
 from draftmill.cli import main
+from draftmill.plans.basketball.jobs import BasketballBuild
 from tests.support import assert_same_rows, plain_result, sample_dir
 
 
@@ -31,3 +32,20 @@ def test_a_daily_run_is_published_and_one_model_can_be_rebuilt(spark, warehouse)
     valuations = warehouse.table("football", "valuations").replace(spark.range(1))
     main(["build", "football", "valuations", "--root", warehouse.root.uri])
     assert_same_rows(valuations.read(), expected)
+
+
+def test_landing_staging_and_the_models_can_run_as_separate_tasks(spark, warehouse, tmp_path):
+    data_dir, root = sample_dir("sf0.001"), ["--root", warehouse.root.uri]
+    for task in ("scrape_to_lake", "lake_to_staging"):
+        main(["query", task, "--data", data_dir, "--lake-root", f"{tmp_path}/lake", *root])
+    for model in ("players", "history", "benchmarks", "valuations"):
+        main(["build", "basketball", model, *root])
+
+    build = BasketballBuild.of_staged_run(warehouse)
+    lists, stats = (
+        build.staged(endpoints).selectExpr("*", "row_idx AS row_id", "run_at AS arrived_at").toArrow()
+        for endpoints in build.staged_inputs
+    )
+    expected = plain_result(data_dir, "basketball_valuations", basketball_projections=lists, basketball_stats=stats)
+    assert expected.num_rows > 0
+    assert_same_rows(build.read("valuations"), expected)
