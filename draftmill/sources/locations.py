@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +35,6 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def create_temporary(self) -> None:
-        """Create this folder and have it removed when the application ends. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str | None:
         """The content of a small bookkeeping file, or None if it does not exist."""
         if not self.exists():
@@ -57,3 +52,21 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Location):
+    """A new folder with a name of its own inside `parent`. It is removed when the application ends at the latest.
+
+    These are the only locations that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/draftmill-{label}-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,14 +1,21 @@
 """Working folders inside the cluster's shared checkpoint folder."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftmill.sources.locations import Location
+from draftmill.sources.locations import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """True for `local` masters, where tasks share the application's disk and memory."""
@@ -30,9 +37,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    folder = Location(spark, f"{shared_root(spark)}/draftmill-{label}-{uuid4().hex}")
-    folder.create_temporary()
-    return folder.uri
+    return TemporaryFolder(spark, shared_root(spark), label).uri
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -42,6 +47,50 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     columns, and tell the planner the true size of the rows.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_root(spark), "rows")
+    rows.write.mode("append").parquet(folder.uri, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(folder.uri)
+    _folders[stored] = folder
+    _intermediates.get([]).append(stored)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
+
+
+def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
+    """Store the next state of an iteration and release the one that it was computed from."""
+    successor = materialize(successor)
+    release(stored)
+    return successor
+
+
+@contextmanager
+def intermediates() -> Iterator[list[DataFrame]]:
+    """Release at the end of the block whatever this thread materialized inside it."""
+    made: list[DataFrame] = []
+    token = _intermediates.set(made)
+    try:
+        yield made
+    finally:
+        _intermediates.reset(token)
+        release(*made)
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps leave only its result in the shared folder."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        with intermediates() as made:
+            result = operator(*arguments, **options)
+            result = result if result in made else materialize(result)
+            made.remove(result)
+        _intermediates.get([]).append(result)
+        return result
+
+    return run
