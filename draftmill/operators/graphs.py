@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.numbers import sum_or_zero
 from draftmill.operators.joins import lookup_join
-from draftmill.sources.scratch import materialize
+from draftmill.sources.scratch import materialize, supersede
 
 # PageRank steps that are planned as one job, between two stored states.
 _STEPS_PER_PASS = 6
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(edges.where("high <> low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = supersede(edges, _small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "component")
 
 

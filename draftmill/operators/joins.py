@@ -41,9 +41,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+) -> DataFrame:
     """Join a summary that is expected to be small: by broadcast if it is, else by a splittable shuffle."""
-    return lookup_join(rows, broadcast_if_small(summary), keys, how)
+    return lookup_join(rows, broadcast_if_small(summary), keys, how, nulls_match)
 
 
 def membership_flags(rows: DataFrame, keys: Sequence[str], label: str, flags: dict[str, str]) -> DataFrame:

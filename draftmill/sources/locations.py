@@ -61,7 +61,7 @@ class TemporaryFolder(Location):
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/draftmill-{label}-{uuid4().hex}")
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)

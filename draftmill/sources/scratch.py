@@ -37,7 +37,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return TemporaryFolder(spark, shared_root(spark), label).uri
+    return TemporaryFolder(spark, shared_root(spark), f"draftmill-{label}").uri
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     columns, and tell the planner the true size of the rows.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_root(spark), "rows")
+    folder = TemporaryFolder(spark, shared_root(spark), "draftmill-rows")
     rows.write.mode("append").parquet(folder.uri, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(folder.uri)
     _folders[stored] = folder
