@@ -1,8 +1,9 @@
 """A generative model of noisy votes on a hidden binary label (Ratner et al., 2016; Bach et al., 2017).
 
-Given the label, each voter depends on at most one other. Those dependencies are the tree of greatest conditional
-mutual information (Chow and Liu, 1968), so voters that merely echo each other are not counted twice. Structure
-and rates are fitted together by expectation maximisation.
+Given the label, each voter depends on at most one other. Those dependencies come from the tree of greatest
+conditional mutual information (Chow and Liu, 1968), as far as they pass the Bayesian information criterion. Voters
+that merely echo each other are thus not counted twice. Structure and rates are fitted together by expectation
+maximisation.
 
 The input is the distinct patterns of votes with their numbers of texts, which Spark counts over the corpus.
 """
@@ -23,7 +24,7 @@ _TOLERANCE = 1e-8
 class LabelModel:
     """`joint[y, a, b, i, j]` is the probability of label `y` with vote `a` of voter `i` and vote `b` of voter `j`.
 
-    Voter `i` depends on voter `parents[i]`. The root of the tree is its own parent.
+    Voter `i` depends on voter `parents[i]`. An independent voter is its own parent.
     """
 
     joint: np.ndarray
@@ -36,17 +37,12 @@ class LabelModel:
         `says_one` tells which label each voter votes for. The majority by it is the first guess, which ties the
         hidden classes to their meanings.
         """
-        hidden = np.isnan(labels)
-        beliefs = np.where(hidden, sigmoid(votes @ np.where(says_one, 2.0, -2.0) - 3), labels)
-        best = -np.inf
-        while True:
-            model = cls._from_beliefs(votes, counts, beliefs)
-            zero, one = model._log_joint(votes)
-            beliefs = np.where(hidden, sigmoid(one - zero), labels)
-            likelihood = counts @ np.where(hidden, np.logaddexp(zero, one), zero + beliefs * (one - zero))
-            if likelihood <= best + _TOLERANCE * counts.sum():
-                return model
-            best = likelihood
+        majority = np.where(np.isnan(labels), sigmoid(votes @ np.where(says_one, 2.0, -2.0) - 3), labels)
+        # Dependencies can mimic the label itself, and an independent model can take an echo for the label.
+        # So the search starts once from either, and the better end wins.
+        *_, independent = cls._climb(votes, counts, labels, majority, np.inf)
+        ends = [cls._climb(votes, counts, labels, start, np.log1p(counts.sum())) for start in (majority, independent)]
+        return max(ends, key=lambda end: end[0])[1]
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
@@ -67,14 +63,31 @@ class LabelModel:
         return covariance / np.outer(spread, spread)
 
     @classmethod
-    def _from_beliefs(cls, votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> LabelModel:
+    def _climb(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, beliefs: np.ndarray, cost: float
+    ) -> tuple[float, LabelModel, np.ndarray]:
+        """Alternate model and beliefs while the likelihood, less a `cost` for each dependency, still rises."""
+        hidden, best = np.isnan(labels), -np.inf
+        while True:
+            model = cls._from_beliefs(votes, counts, beliefs, cost)
+            zero, one = model._log_joint(votes)
+            beliefs = np.where(hidden, sigmoid(one - zero), labels)
+            score = counts @ np.where(hidden, np.logaddexp(zero, one), zero + beliefs * (one - zero))
+            score -= sum(cost for voter, parent in enumerate(model.parents) if parent != voter)
+            if score <= best + _TOLERANCE * counts.sum():
+                return score, model, beliefs
+            best = score
+
+    @classmethod
+    def _from_beliefs(cls, votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray, cost: float) -> LabelModel:
         states = (~votes, votes)
         masses = (counts * (1 - beliefs), counts * beliefs)
         joint = np.array([[[(one.T * mass) @ other for other in states] for one in states] for mass in masses])
         joint = (joint + _PSEUDO_COUNT) / (counts.sum() + 8 * _PSEUDO_COUNT)
         first, second, shares = (joint.sum(axis=axes, keepdims=True) for axes in (2, 1, (1, 2)))
         information = (joint * np.log(joint * shares / (first * second))).sum(axis=(0, 1, 2))
-        return cls(joint, _heaviest_tree(information))
+        voters, parents = np.arange(len(information)), _heaviest_tree(information)
+        return cls(joint, np.where(information[voters, parents] * counts.sum() > cost, parents, voters))
 
     def _log_joint(self, votes: np.ndarray) -> np.ndarray:
         """For both labels, the logarithm of the probability of that label with each row of votes."""
