@@ -21,7 +21,11 @@ from draftmill.llm.word_vectors import WordVectors
 _CALIBRATION_SHARE = 0.2
 _STEPS = 3000
 _BATCH = 128
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 1e-4
+
+# Most pooled dimensions only tell topic and language. A penalty on each input's weights as a group, which fades
+# with the root of the number of examples, switches those off.
+_INPUT_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -47,9 +51,10 @@ class Network:
             standard, hidden, logits = network._layers(inputs[batch])
             errors = (sigmoid(logits) - labels[batch]) / _BATCH
             blame = np.outer(errors, second) * (hidden > 0)
+            in_use = first / (np.linalg.norm(first, axis=1, keepdims=True) + 1e-3)
             optimizer.rate = 0.01 * (1 - step / _STEPS)
             optimizer.step(
-                standard.T @ blame + _WEIGHT_DECAY * first,
+                standard.T @ blame + _WEIGHT_DECAY * first + _INPUT_PENALTY / len(inputs) ** 0.5 * in_use,
                 blame.sum(axis=0),
                 hidden.T @ errors + _WEIGHT_DECAY * second,
                 errors.sum(keepdims=True),
