@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from draftmill.llm.arrays import Adam, sigmoid
 from draftmill.llm.frames import sample_texts
 from draftmill.llm.label_model import LabelModel
+from draftmill.llm.minhash import Resemblance
 from draftmill.llm.terms import TermCounts, telling_terms
 from draftmill.llm.text import per_text
 from draftmill.llm.voters import STANDARD_VOTERS, Lexicon, Voter, cast_votes
@@ -84,12 +85,12 @@ def train_toxicity_model(
     corpus = docs.select(F.col(text).alias("text"), F.lit(None).cast("double").alias("label"))
     examples = corpus.limit(0) if examples is None else examples.where(F.isnotnull("label"))
     with intermediates():
-        examples = materialize(sample_texts(examples, sample_size, seed))
+        examples = materialize(_varied_sample(examples, sample_size, seed))
         voters = [*voters, *_mined_lexicons(examples, min(MINED_LEXICONS, MAX_VOTERS - len(voters)))]
         label_model = _fit_label_model(corpus.union(examples), voters)
 
         posterior = per_text("text", lambda texts: pa.array(label_model.posterior(cast_votes(voters, texts))), "double")
-        others = sample_texts(corpus, sample_size, seed + 1).join(examples, "text", "left_anti")
+        others = _varied_sample(corpus, sample_size, seed + 1).join(examples, "text", "left_anti")
         taught = materialize(others.withColumn("label", posterior)).union(examples)
         terms = telling_terms(taught, max_terms, min_precision=0.5)
         return ToxicityModel(voters, label_model, terms, *_fit_classifier(taught, terms, 2 * sample_size))
@@ -108,6 +109,18 @@ def _sides(voters: Sequence[Voter]) -> np.ndarray:
     return np.array([voter.says_toxic for voter in voters])
 
 
+def _varied_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """A sample with about one text of each group of near copies, or every word of a toxic one would look telling.
+
+    A text stays only if it comes first among the texts that share any of its three MinHash values.
+    """
+    sample = materialize(sample_texts(rows, size, seed).withColumn("draw", F.xxhash64("text")))
+    shingled = sample.select("draw", Resemblance().shingles("text").alias("shingles"))
+    minima = F.expr("transform(array(1, 2, 3), n -> array_min(transform(shingles, shingle -> xxhash64(shingle, n))))")
+    firsts = shingled.select("draw", F.posexplode(minima)).groupBy("pos", "col").agg(F.min("draw").alias("draw"))
+    return sample.join(firsts.groupBy("draw").count().where("count = 3"), "draw", "left_semi").drop("draw")
+
+
 def _mined_lexicons(examples: DataFrame, count: int) -> list[Lexicon]:
     """The terms that mark toxic examples, dealt out in turn so that every lexicon gets some of the best."""
     terms = telling_terms(examples, _MINED_TERMS, min_precision=0.8)
