@@ -20,8 +20,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Every task first shortens the paths among its own links, which saves most passes of the distributed search.
     """
-    ordered = links.selectExpr("greatest(a, b) a", "least(a, b) b")
-    return connected_components(ordered.hint("rebalance", "b").mapInArrow(_contract, LINKS))
+    dealt = links.selectExpr("greatest(a, b) a", "least(a, b) b").hint("rebalance", "b")
+    # In a fixed order, a task that is run again after a loss returns the very same links.
+    return connected_components(dealt.sortWithinPartitions("b", "a").mapInArrow(_contract, LINKS))
 
 
 def stars(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:

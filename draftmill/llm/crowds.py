@@ -59,7 +59,8 @@ def _families(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     rare = profiles.select("node", "size", "rest", F.posexplode("rarest").alias("place", "shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.min("size").alias("least_size"))
     hopeful = resemblance.reached(F.expr("bigint(rest - place)"), F.col("size") + F.col("least_size"))
-    meetings = materialize(lookup_join(rare, hubs, ["shingle"], "inner").where(hopeful).select("node", "hub").distinct())
+    meetings = lookup_join(rare, hubs, ["shingle"], "inner").where(hopeful)
+    meetings = materialize(meetings.select("node", "hub").distinct())
     placed = profiles.join(meetings, "node", "left_semi").join(components(meetings.toDF("a", "b")), "node", "left")
     return placed.select("node", F.coalesce("component", "node").alias("family"), "centrality")
 

@@ -200,7 +200,7 @@ def _merged(first: Column, second: Column) -> Column:
         hit = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.stop - 1)))
         return F.array_sort(F.array_except(hit, F.transform(hit, lambda word: word + step)))
 
-    spans = F.zip_with(edges(1), edges(-1), lambda start, last: F.struct(start.alias("start"), (last + 1).alias("stop")))
+    spans = F.arrays_zip(edges(1).alias("start"), F.transform(edges(-1), lambda last: last + 1).alias("stop"))
     item_ids = F.concat(first.item_ids, second.item_ids)
     return F.struct(first.n_words.alias("n_words"), spans.alias("spans"), item_ids.alias("item_ids"))
 

@@ -72,10 +72,11 @@ class Resemblance:
 
         def sketches(texts: pa.Array) -> pa.Array:
             sets = list(self._sets(texts))
+            minima = np.array([_minima(shingles, permutations) for shingles in sets])
             fields = {
                 "size": pa.array([len(shingles) for shingles in sets], pa.int64()),
                 "digest": pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets], pa.binary()),
-                "signature": as_lists(np.array([_minima(shingles, permutations) for shingles in sets]).astype(np.int16)),
+                "signature": as_lists(minima.astype(np.int16)),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -15,6 +15,7 @@ import heapq
 import math
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -64,18 +65,18 @@ class HashTables:
         Sets of borders come off a heap by their expected sum of squared distances, which is the same for every
         query. The two borders of one slot are never crossed together.
         """
-        count, rank = self.projections, np.arange(1, self.projections + 1)
-        near = rank * (rank + 1) / (4 * (count + 1) * (count + 2))
-        expected = np.concatenate([near, (1 - rank / (count + 1) + near)[::-1]])
+        slots, rank = self.projections, np.arange(1, self.projections + 1)
+        near = rank * (rank + 1) / (4 * (slots + 1) * (slots + 2))
+        expected = np.concatenate([near, (1 - rank / (slots + 1) + near)[::-1]])
         chosen, heap = [[]], [(expected[0], [0])]
         while heap and len(chosen) < self.probes:
             _, borders = heapq.heappop(heap)
-            if not any(2 * count - 1 - border in borders for border in borders):
+            if not any(2 * slots - 1 - border in borders for border in borders):
                 chosen.append(borders)
-            if (following := borders[-1] + 1) < 2 * count:
+            if (following := borders[-1] + 1) < 2 * slots:
                 for successor in ([*borders[:-1], following], [*borders, following]):
                     heapq.heappush(heap, (expected[successor].sum(), successor))
-        return np.array([[border in borders for border in range(2 * count)] for borders in chosen], np.int64)
+        return np.array([[border in borders for border in range(2 * slots)] for borders in chosen], np.int64)
 
     @cached_property
     def _draws(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,12 +129,12 @@ class VectorIndex:
         if not len(distances):
             return HashTables(self.dimensions, 1.0, seed=seed)
         tables = HashTables(self.dimensions, _FIRST_WIDTH * float(np.median(distances)), seed=seed)
-        while True:
+        for attempt in count(1):
             met = [tables.visits(query) == home[:, None] for query, home in zip(queries, tables.buckets(neighbours))]
             found = np.logical_or.accumulate(np.any(met, axis=1), axis=1).mean(axis=0)
             if found[-1] >= recall:
                 return replace(tables, probes=int(np.argmax(found >= recall)) + 1)
-            tables = replace(tables, width=tables.width * 1.1)
+            tables = replace(tables, width=tables.width * 1.1**attempt)
 
     @stores_result
     def search(

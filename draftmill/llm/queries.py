@@ -102,7 +102,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses for being in three documents or more, and a digest of what is left."""
     docs = drop_common_lines(read_corpus_table(spark, data_dir, "documents"), min_documents=3, min_length=20)
-    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return docs.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
 def _held_out() -> Column:

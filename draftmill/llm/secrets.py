@@ -52,7 +52,9 @@ class SecretModel:
         return self.forest.vote_share(_feature_array(value, before, after, path, self.dictionary))
 
 
-def features(value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> dict[str, Column]:
+def features(
+    value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]
+) -> dict[str, Column]:
     """What the forest knows about a candidate, by name. Nulls count as empty."""
     value, before, after, path = (F.coalesce(part, F.lit("")) for part in (value, before, after, path))
     lower, before, after, path = map(F.lower, (value, before, after, path))
@@ -148,7 +150,7 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with `mask` for whatever `scan_secrets` takes for a secret. Nothing is shuffled.
 
-    A null text stays null, and a text without secrets stays as it is.
+    A null text stays null, and a text without secrets stays as it is. In any other, NUL becomes a space.
     """
 
     def redacted(pieces: Column) -> Column:
@@ -170,7 +172,8 @@ def _pieces(text: str) -> Column:
 def _candidates(pieces: Column) -> Column:
     def described(place: Column) -> Column:
         before, after = _context(pieces, place)
-        fields = {"place": place, "gap": F.length(pieces[place - 1]), "value": pieces[place], "before": before, "after": after}
+        gap = F.length(pieces[place - 1])
+        fields = {"place": place, "gap": gap, "value": pieces[place], "before": before, "after": after}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     places = F.filter(F.transform(pieces, lambda _, place: place), lambda place: place % 2 == 1)

@@ -55,7 +55,7 @@ class TermCounts:
 
     @property
     def strength(self) -> np.ndarray:
-        """Each count over the root of its text's length: between presence, which long texts have by chance, and rate."""
+        """Each count over the root of its text's length, since a long text holds any term by chance."""
         return self.count / np.sqrt(self.words_per_text[self.text] + _SILENT_WORDS)
 
 

@@ -130,7 +130,7 @@ def _mined_lexicons(examples: DataFrame, count: int) -> list[Lexicon]:
 def _fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     bits = 1 << np.arange(len(voters))
     pattern = per_text("text", lambda texts: pa.array(cast_votes(voters, texts) @ bits), "long")
-    patterns = rows.select(pattern.alias("pattern"), F.round("label").alias("label")).groupBy("pattern", "label").count()
+    patterns = rows.select(pattern, F.round("label")).toDF("pattern", "label").groupBy("pattern", "label").count()
     patterns = patterns.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
     votes = patterns["pattern"].to_numpy()[:, None] & bits > 0
     return LabelModel.fit(votes, patterns["count"].to_numpy(), patterns["label"].to_numpy(), _sides(voters))

@@ -36,8 +36,12 @@ def runs(hit: set[int]) -> list[tuple[int, int]]:
     return list(zip(starts, sorted(place + 1 for place in hit if place + 1 not in hit)))
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("aAbé -", max_size=600), min_size=1), st.lists(st.text("abé .", max_size=25)), st.integers(1, 5))
+@settings(database=None, max_examples=300, deadline=None)
+@given(
+    texts=st.lists(st.text("aAbé -", max_size=600), min_size=1),
+    item_texts=st.lists(st.text("abé .", max_size=25)),
+    window=st.integers(1, 5),
+)
 def test_the_search_misses_and_invents_nothing(texts, item_texts, window):
     items = [(str(number), text) for number, text in enumerate(item_texts)]
     table = pa.table([pa.array([item[part] for item in items], pa.string()) for part in (0, 1)], ["item_id", "text"])

@@ -19,7 +19,8 @@ def labelled(seed: int, languages: list[str], words: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = labelled(1, ["west"] * 300 + list(SYLLABLES) * 8, 60) + [(0, None, "none"), (0, "12", "digits"), (0, "a", None)]
+    rows = labelled(1, ["west"] * 300 + list(SYLLABLES) * 8, 60)
+    rows += [(0, None, "none"), (0, "12", "digits"), (0, "a", None)]
     return train_language_model(with_clashes(documents(spark, rows, SCHEMA), "language"), sample_size=50)
 
 
@@ -70,7 +71,8 @@ def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, rows), "score")
     marked = with_language(docs, model)
     assert_clashes_survive(marked)
-    assert values(marked, "doc_id", "lang_pred") == [*[(None, "east")] * 2, (1, "und"), (2, "und"), (3, "und"), (4, "south")]
+    expected = [(None, "east"), (None, "east"), (1, "und"), (2, "und"), (3, "und"), (4, "south")]
+    assert values(marked, "doc_id", "lang_pred") == expected
     assert set(values(marked.where("lang_pred = 'und'"), "score", "ambiguous")) == {(0.0, False)}
     assert values(keep_identified(docs, model), "doc_id", "score") == [(None, "mine"), (None, "mine"), (4, "mine")]
     southern = keep_identified(docs, model, ["south"])

@@ -41,7 +41,8 @@ def test_it_agrees_with_brute_force(spark, many_partitions, keep_last):
 
 def test_length_counts_code_points_and_a_document_counts_once(spark):
     short, long = "é" * 18 + "😀", "é" * 19 + "😀"
-    rows = [(1, f"{short}\n{long}\n{FOOTER}\n{FOOTER}"), (2, f"{long}\n{short}\n{FOOTER}"), (3, f"{long}\n{short}\n{long}")]
+    texts = [[short, long, FOOTER, FOOTER], [long, short, FOOTER], [long, short, long]]
+    rows = [(key, "\n".join(lines)) for key, lines in enumerate(texts, 1)]
     assert values(drop_common_lines(documents(spark, rows)), "doc_id", "text") == [
         (1, f"{short}\n{FOOTER}\n{FOOTER}"),
         (2, f"{short}\n{FOOTER}"),

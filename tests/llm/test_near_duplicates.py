@@ -44,7 +44,7 @@ def rows():
     texts += [edited(chance, baseless, chance.randint(2, 3)) for _ in range(60)]
     texts += [passage + prose(chance, chance.randint(5, 40)) for _ in range(80)]
     chance.shuffle(texts)
-    return [(number, chance.choice([str, str.upper])(chance.choice(" \n").join(text))) for number, text in enumerate(texts)]
+    return list(enumerate(chance.choice([str, str.upper])(chance.choice(" \n").join(text)) for text in texts))
 
 
 @pytest.mark.parametrize("resemblance", [Resemblance(3, 0.85), Resemblance(5, 0.8)])
@@ -56,7 +56,8 @@ def test_a_crowd_cut_into_many_tiles_loses_no_link(spark, rows):
     resemblance = Resemblance(3, 0.85)
     sets = documents(spark, rows).select(F.col("doc_id").alias("node"), resemblance.shingles("text").alias("shingles"))
     links = crowd_links(materialize(sets), resemblance, block_shingles=15_000)
-    assert values(components(links)) == [(key, least) for key, _, least, kept in brute_force(rows, resemblance) if not kept]
+    expected = [(key, least) for key, _, least, kept in brute_force(rows, resemblance) if not kept]
+    assert values(components(links)) == expected
     assert links.count() < 5 * len(rows)
 
 
@@ -90,9 +91,9 @@ def test_the_join_returns_every_pair_within_the_radius_or_both_its_nodes(spark,
 
 def test_signatures_differ_as_the_radius_assumes(spark):
     texts = [[f"w{pair}.{number}" for number in range(100)] for pair in range(1000)]
-    pairs = documents(spark, [(" ".join(words), " ".join(words[:85])) for words in texts], "first string, second string")
+    pairs = documents(spark, [(" ".join(words), " ".join(words[:85])) for words in texts], "a string, b string")
     resemblance = Resemblance(1, 0.85)
-    signatures = np.array(pairs.select(*(resemblance.sketch(side, 128, 0).signature for side in pairs.columns)).collect())
+    signatures = np.array(pairs.select(*(resemblance.sketch(side, 128, 0).signature for side in "ab")).collect())
     distances = (signatures[:, 0] != signatures[:, 1]).sum(axis=1)
     assert distances.mean() == pytest.approx(128 * 0.15, rel=0.03)
     assert distances.var() == pytest.approx(128 * 0.15 * 0.85, rel=0.15)

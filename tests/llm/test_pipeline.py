@@ -26,7 +26,8 @@ def planted_dir(tmp_path_factory) -> str:
     rows += [(200, None, "west", "a"), (201, "", None, None), (202, "1 2 3", "west", "a")]
     rows += [rows[0], (300, rows[1][1], None, "b"), (None, " ".join(edited(chance, texts[2], 2)), None, "b")]
     rows += [(400, " ".join(prose(chance, 200) + question[2:12]), "west", "a")]
-    documents = [dict(zip(("doc_id", "text", "lang", "source"), row), **dict.fromkeys(CLASHING_NAMES, "mine")) for row in rows]
+    extras = dict.fromkeys(CLASHING_NAMES, "mine")
+    documents = [dict(zip(("doc_id", "text", "lang", "source"), row)) | extras for row in rows]
     pq.write_table(pa.Table.from_pylist(documents), folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [" ".join(question)]}), folder / "benchmark.parquet")
     return str(folder)
@@ -45,7 +46,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_clean_documents(spark, pla
     assert ids["mixing"].keys() <= CLEAN and set(ids["mixing"].values()) == {1, 2}
     assert ids["sharding"] == ids["mixing"] and docs.columns == [*columns, "shard", "slot"]
     assert_clashes_survive(docs)
-    assert values(corpus_pipeline.run(spark, planted_dir), "doc_id", "shard", "slot") == values(docs, "doc_id", "shard", "slot")
+    places = ("doc_id", "shard", "slot")
+    assert values(corpus_pipeline.run(spark, planted_dir), *places) == values(docs, *places)
 
 
 def test_no_documents_give_no_shards(spark, empty_corpus_dir):

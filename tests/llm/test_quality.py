@@ -33,7 +33,7 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
-    rows = [(1, f"the {pet} sleeps") for pet in ("cat", "dog")] + [(2, f"w{n} w{n + 1} tax w{n + 2}") for n in range(50)]
+    rows = [(1, "the cat sleeps"), (2, "the dog sleeps")] + [(3, f"w{n} w{n + 1} tax w{n + 2}") for n in range(50)]
     vectors = WordVectors.learn(documents(spark, rows))
     cat, dog, tax = vectors.pooled(pa.array(["cat", "dog", "tax"]))[:, :64]
     assert cat @ dog > cat @ tax + 0.5

@@ -71,7 +71,8 @@ def test_query_returns_what_its_statement_says(tables, corpus_dir, query):
 def test_shards_hold_every_record_once(tables, docs):
     rows = tables["rendezvous_shards"].to_pylist()
     sizes = Counter(row["shard"] for row in rows)
-    assert {(row["shard"], row["slot"]) for row in rows} == {(shard, slot) for shard in range(24) for slot in range(sizes[shard])}
+    gapless = {(shard, slot) for shard in range(24) for slot in range(sizes[shard])}
+    assert {(row["shard"], row["slot"]) for row in rows} == gapless
     for row in rows:
         content = (docs[row["doc_id"]]["text"] or "").encode()
         assert (row["size"], row["text_crc32"]) == (len(content) + 8, zlib.crc32(content))
@@ -98,7 +99,8 @@ def test_the_mix_meets_targets_that_are_reshared_by_hand(tables, docs):
 
 
 def test_neighbours_have_a_recall_of_nine_in_ten(tables, corpus_dir):
-    points = {row["vec_id"]: np.array(row["embedding"]) for row in records(corpus_dir, "embeddings") if row["embedding"]}
+    embeddings = records(corpus_dir, "embeddings")
+    points = {row["vec_id"]: np.array(row["embedding"]) for row in embeddings if row["embedding"]}
     expected = {
         (query, other)
         for query in points
@@ -113,7 +115,8 @@ def test_held_out_languages(tables, docs):
     rows = [{**docs[row["doc_id"]], **row} for row in tables["language_predictions"].to_pylist()]
     assert all(row["held_out"] == is_held_out(row["doc_id"]) for row in rows)
     assert all(row["lang_pred"] == "und" for row in rows if row["text"] is None)
-    assert np.mean([row["lang_pred"] == row["lang"] for row in rows if row["held_out"] and row["text"] and row["lang"]]) > 0.98
+    judged = [row for row in rows if row["held_out"] and row["text"] and row["lang"]]
+    assert np.mean([row["lang_pred"] == row["lang"] for row in judged]) > 0.98
 
 
 @pytest.mark.parametrize("query, label", [("toxicity_scores", "toxic"), ("quality_scores", "quality")])
@@ -121,9 +124,11 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, tables, corpus_d
     labels = records(corpus_dir, "labels")
     predicted = {row["doc_id"]: row["predicted"] for row in tables[query].to_pylist() if row["held_out"]}
     for value in (0, 1):
-        assert np.mean([predicted[row["doc_id"]] == value for row in labels if row["doc_id"] in predicted and row[label] == value]) >= 0.65
+        judged = [row["doc_id"] for row in labels if row["doc_id"] in predicted and row[label] == value]
+        assert np.mean([predicted[doc_id] == value for doc_id in judged]) >= 0.65
 
-    flipped = [{"doc_id": row["doc_id"], label: int(not row[label]) if row["doc_id"] in predicted else row[label]} for row in labels]
+    flipped = [row | {label: int(not row[label])} if row["doc_id"] in predicted else row for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{corpus_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts_only = pq.read_table(f"{corpus_dir}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts_only, tmp_path / "documents.parquet")
     assert_same_rows(getattr(queries, query)(spark, str(tmp_path)), tables[query])

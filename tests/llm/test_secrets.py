@@ -11,7 +11,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from draftmill.llm.forest import Forest
-from draftmill.llm.secrets import DICTIONARY, features, redact_secrets, scan_secrets, secret_candidates, train_secret_model
+from draftmill.llm.secrets import (
+    DICTIONARY,
+    features,
+    redact_secrets,
+    scan_secrets,
+    secret_candidates,
+    train_secret_model,
+)
 from draftmill.sources.scratch import materialize
 from tests.llm.corpus import assert_clashes_survive, documents, with_clashes
 from tests.support import executed_plan, values
@@ -26,7 +33,8 @@ def findings(seed: int, count: int) -> list[tuple]:
     chance = random.Random(seed)
     rows = []
     for _ in range(count):
-        key = "".join(chance.choices(chance.choice([ascii_letters + digits, "abcdef" + digits]), k=chance.randint(24, 40)))
+        alphabet = chance.choice([ascii_letters + digits, "abcdef" + digits])
+        key = "".join(chance.choices(alphabet, k=chance.randint(24, 40)))
         rows += [
             (key, 'token = "', '"', "app/main.py", 1),
             (key, "password: '", "'", None, 1),
@@ -46,7 +54,7 @@ def model(spark):
 
 def test_false_positives_among_unseen_findings_are_removed(spark, model):
     unseen = findings(2, 30)
-    rows = [(number, f"so {before}{value}{after} on", path) for number, (value, before, after, path, _) in enumerate(unseen)]
+    rows = [(key, f"so {before}{value}{after} on", path) for key, (value, before, after, path, _) in enumerate(unseen)]
     report = scan_secrets(documents(spark, rows, SCHEMA), model)
     assert values(report, "doc_id", "is_secret") == [(number, bool(row[-1])) for number, row in enumerate(unseen)]
     assert not any(word in executed_plan(report) for word in ("Python", "Pandas", "Arrow", "UDF"))
@@ -82,7 +90,8 @@ def test_candidates_know_their_place_and_neighbours(spark):
 
 def test_odd_rows(spark, model):
     leak, filler = f'token = "{KEY}"', "word " * 400_000
-    rows = [(1, None, None), (2, "", ""), (3, filler + leak, "app"), *[(None, leak, None)] * 2, (4, "x" * 100_000, "app")]
+    rows = [(1, None, None), (2, "", ""), (3, filler + leak, "app"), (4, "x" * 100_000, "app")]
+    rows += [(None, leak, None)] * 2
     docs = with_clashes(documents(spark, rows, SCHEMA), "path", "value", "score")
     digest = hashlib.sha256(KEY.encode()).hexdigest()
     assert values(scan_secrets(docs, model).where("is_secret"), "doc_id", "start", "length", "sha256") == [
@@ -97,7 +106,8 @@ def test_redaction_masks_real_secrets_and_nothing_else(spark, model):
     rows = [(1, f'token = "{KEY}", commit = "{KEY}"', "app"), (2, harmless, None), (3, None, None), (4, "", None)]
     redacted = redact_secrets(with_clashes(documents(spark, rows, SCHEMA)), model)
     assert_clashes_survive(redacted)
-    assert values(redacted, "doc_id", "text") == [(1, f'token = "<SECRET>", commit = "{KEY}"'), (2, harmless), (3, None), (4, "")]
+    masked = f'token = "<SECRET>", commit = "{KEY}"'
+    assert values(redacted, "doc_id", "text") == [(1, masked), (2, harmless), (3, None), (4, "")]
 
 
 def test_without_findings_no_candidate_is_dismissed(spark):

@@ -43,7 +43,8 @@ def test_weights_must_make_sense(spark, weights):
 
 
 def test_slots_have_no_gaps_with_hot_null_and_repeated_keys(spark, many_partitions):
-    rows = [(number, "a") for number in range(300)] + [(7, "a")] * 150 + [(None, None), (None, "b" * 2_000_000), (8, "")]
+    rows = [(number, "a") for number in range(300)] + [(7, "a")] * 150
+    rows += [(None, None), (None, "b" * 2_000_000), (8, "")]
     sharded = assign_shards(documents(spark, rows), [1, 1, 2]).collect()
     assert Counter((row.doc_id, row.text) for row in sharded) == Counter(rows)
     assert len({(row.doc_id, row.shard) for row in sharded}) == 301

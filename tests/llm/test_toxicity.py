@@ -80,13 +80,14 @@ def test_voters_vote_on_their_own_signs_and_ignore_a_stray_word():
 
 def test_terms_are_words_and_their_stems():
     counts = TermCounts.of(pa.array(["Étage, étage! ab", "", "ab"]))
-    cells = {(text, counts.terms[term].as_py()): count for text, term, count in zip(counts.text, counts.term, counts.count)}
+    cells = dict(zip(zip(counts.text, counts.terms.take(counts.term).to_pylist()), counts.count))
     assert cells == {(0, "étage"): 2, (0, "étag*"): 2, (0, "étage*"): 2, (0, "ab"): 1, (2, "ab"): 1}
 
 
 def test_odd_rows(spark, model):
     filler = " ".join(prose(random.Random(6), 200_000))
-    rows = [(1, None), (2, ""), (3, filler), (4, filler + " pathetic loser scum" * 400), *[(None, "vile moron scum")] * 2]
+    rows = [(1, None), (2, ""), (3, filler), (4, filler + " pathetic loser scum" * 400)]
+    rows += [(None, "vile moron scum")] * 2
     scored = with_toxicity(with_clashes(documents(spark, rows), "toxicity"), model)
     assert_clashes_survive(scored)
     twice, again, null, empty, clean, late = (score for _, score in values(scored, "doc_id", "toxicity"))
