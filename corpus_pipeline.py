@@ -2,8 +2,12 @@
 
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. Its result is stored
 as Parquet and read again by the next stage, so a lost executor costs one stage's tasks at most.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftmill.llm.decontamination import drop_contaminated
@@ -11,8 +15,9 @@ from draftmill.llm.language import keep_identified, train_language_model
 from draftmill.llm.minhash import Resemblance
 from draftmill.llm.near_duplicates import drop_near_duplicates
 from draftmill.llm.queries import SHARD_WEIGHTS, production_mix
-from draftmill.llm.sharding import assign_shards
+from draftmill.llm.sharding import assign_shards, write_shards
 from draftmill.llm.tables import read_corpus_table
+from draftmill.session import build_session
 from draftmill.sources.scratch import release, stores_result
 
 
@@ -60,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, stores_result(stage)(spark, docs, sf_dir)
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("out", help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data), arguments.out)
