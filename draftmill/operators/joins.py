@@ -29,16 +29,21 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def as_broadcast(rows: DataFrame) -> DataFrame | None:
+    """Compute the rows now and mark them for broadcast, or return None as soon as they prove too many."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a summary now and mark it for broadcast if it proves small; otherwise return it as it is.
 
     Spark cannot tell beforehand that an aggregate per run is tiny, and would first shuffle the large side
     by those few keys.
     """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return as_broadcast(rows) or rows
 
 
 def attach_summary(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftmill.operators.joins import lookup_join
+from draftmill.operators.joins import as_broadcast, lookup_join
 from draftmill.operators.ordering import with_row_number
 
 # Up to this limit Spark prunes each group in every map task, before the shuffle.
@@ -31,7 +31,7 @@ def top_per_key(
     else:
         window = Window.partitionBy(*reversed(keys)).orderBy(*order)
         numbered = rows.withColumn(place, F.row_number().over(window))
-    return numbered.where(F.col(place) <= count)
+    return numbered.where(F.col(place) <= count).withColumn(place, F.col(place).cast("int"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -51,3 +51,16 @@ def only_row_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]
         (F.min(source_id) == F.max(source_id)).alias("_alone"), *(F.max(name).alias(name) for name in values)
     )
     return per_key.where("_alone").drop("_alone")
+
+
+def without_copies(rows: DataFrame, source_id: str) -> DataFrame:
+    """One of the rows that share a `source_id`, for rows that are too large to shuffle for the sake of a few copies.
+
+    The repeated ids are found from that column alone. Only their rows are shuffled, unless they are too many
+    to broadcast.
+    """
+    repeated = as_broadcast(rows.groupBy(source_id).count().where("count > 1").drop("count"))
+    if repeated is None:
+        return rows.dropDuplicates([source_id])
+    copies = rows.join(repeated, source_id, "left_semi").dropDuplicates([source_id])
+    return rows.join(repeated, source_id, "left_anti").union(copies)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions import labels
 from draftmill.operators.binding import typed_columns, with_positions, with_texts
+from draftmill.operators.selection import without_copies
 from draftmill.plans.feeds.stat_lines import clean_pages
 from draftmill.schemas import (
     BASKETBALL_LISTS,
@@ -30,7 +31,7 @@ def extract_tables(pages: DataFrame, endpoints: Collection[str] | None = None) -
     """One row per page, copies once, with the `column_names` and `rows` of its table."""
     if endpoints is not None:
         pages = pages.where(F.col("endpoint").isin(*endpoints))
-    return page_tables(pages.select(*_PAGE, "html").distinct())
+    return page_tables(without_copies(pages.select(*_PAGE, "html"), "page_id"))
 
 
 def table_rows(tables: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import takewhile, zip_longest
+from itertools import islice, takewhile, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +35,12 @@ _STRUCTURE_TAGS = _SECTION_TAGS | {"tr", "td", "th", "/tr", "/td", "/th"}
 # Python strings take many times the room of the markup, so only a few pages are held at once.
 _PAGES_AT_ONCE = 64
 
-# The HTML standard clamps spans to these values.
-_SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+# A page's table becomes one row, which has room for about this many cells.
+MAX_SPANNED_CELLS = 50_000_000
+
+
+class HeaderTooWide(ValueError):
+    """The spans in a table's header ask for more cells than one row can hold."""
 
 
 @dataclass
@@ -54,10 +58,12 @@ def page_tables(pages: DataFrame) -> DataFrame:
     The table is the first one that holds text and is not hidden. Spanning cells are repeated, empty cells
     are null, and every row has one cell per name. Both arrays are empty if there is no such table. The
     other columns pass through, so select the needed ones first.
+
+    A header whose spans cannot be laid out is never cut. Its page gives no rows and has `header_too_wide` set.
     """
     cells = ArrayType(StringType())
-    schema = StructType(list(pages.drop("html").schema))
-    return pages.mapInArrow(_read_batches, schema.add("column_names", cells).add("rows", ArrayType(cells)))
+    schema = StructType(list(pages.drop("html").schema)).add("column_names", cells).add("rows", ArrayType(cells))
+    return pages.mapInArrow(_read_batches, schema.add("header_too_wide", "boolean"))
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +71,17 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
             pages = batch.slice(start, _PAGES_AT_ONCE)
-            names, rows = zip(*(read_first_table(html or "") for html in pages["html"].to_pylist()))
+            names, rows, too_wide = zip(*map(_read_page, pages["html"].to_pylist()))
             tables = pages.drop_columns("html").append_column("column_names", pa.array(names, cells))
-            yield tables.append_column("rows", pa.array(rows, pa.list_(cells)))
+            tables = tables.append_column("rows", pa.array(rows, pa.list_(cells)))
+            yield tables.append_column("header_too_wide", pa.array(too_wide))
+
+
+def _read_page(html: str | None) -> tuple[list, list, bool]:
+    try:
+        return *read_first_table(html or ""), False
+    except HeaderTooWide:
+        return [], [], True
 
 
 def read_first_table(html: str) -> tuple[list[str | None], list[list[str | None]]]:
@@ -78,9 +92,10 @@ def read_first_table(html: str) -> tuple[list[str | None], list[list[str | None]
         if not head:
             head = list(takewhile(lambda row: row.texts and not row.has_data_cell, body))
             body = body[len(head) :]
-        names = _column_names(list(_lay_out(head)))
+        laid_out = _lay_out(head + body, len(head))
+        names = _column_names(list(islice(laid_out, len(head))))
         padding = [None] * len(names)
-        return names, [(row + padding)[: len(names)] for row in _lay_out(body)]
+        return names, [(row + padding)[: len(names)] for row in laid_out]
     return [], []
 
 
@@ -129,28 +144,37 @@ def _attribute(attributes: str, wanted: str) -> str:
     return next(values, "").strip("\"' ")
 
 
-def _span(attributes: str, name: str) -> int:
-    digits = re.match(r"[0-9]{1,9}", _attribute(attributes, name))
-    return min(max(int(digits[0]), 1), _SPAN_LIMITS[name]) if digits else 1
+def _span(attributes: str, name: str) -> float:
+    """A span as a float, which takes any number of digits."""
+    digits = re.match(r"[0-9]+", _attribute(attributes, name))
+    return max(float(digits[0]), 1) if digits else 1
+
 
+def _lay_out(rows: list[_Row], header_rows: int) -> Iterator[list[str | None]]:
+    """The clean text of each row by column, with a spanning cell repeated wherever it reaches.
 
-def _lay_out(rows: list[_Row]) -> Iterator[list[str | None]]:
-    """The clean text of each row by column, with a spanning cell repeated wherever it reaches."""
-    hanging: dict[int, tuple[str | None, int]] = {}
-    for row in rows:
+    Below the header, spans are followed only as far as the header's width, since nothing beyond it has a name.
+    """
+    hanging: dict[int, tuple[str | None, float]] = {}
+    header_width = 0
+    for number, row in enumerate(rows):
+        in_header = number < header_rows
         texts = [" ".join((unescape(raw) if "&" in raw else raw).split()) or None for raw in row.texts]
-        if not hanging and "span" not in "".join(row.attributes.values()).lower():
-            yield texts
-            continue
-        placed, column = dict(hanging), 0
-        for index, text in enumerate(texts):
-            attributes = row.attributes.get(index, "")
-            for _ in range(_span(attributes, "colspan")):
-                while column in placed:
-                    column += 1
-                placed[column] = (text, _span(attributes, "rowspan"))
-        hanging = {at: (text, height - 1) for at, (text, height) in placed.items() if height > 1}
-        yield [placed[at][0] if at in placed else None for at in range(max(placed) + 1)]
+        if hanging or "span" in "".join(row.attributes.values()).lower():
+            placed, column = dict(hanging), 0
+            for index, text in enumerate(texts):
+                width, height = (_span(row.attributes.get(index, ""), name) for name in ("colspan", "rowspan"))
+                if in_header and (len(placed) + width) * len(rows) > MAX_SPANNED_CELLS:
+                    raise HeaderTooWide(f"a header cell spans {width:.0f} columns")
+                for _ in range(int(width if in_header else min(width, header_width - column))):
+                    while column in placed:
+                        column += 1
+                    placed[column] = (text, height)
+            hanging = {at: (text, height - 1) for at, (text, height) in placed.items() if height > 1}
+            texts = [placed[at][0] if at in placed else None for at in range(max(placed, default=-1) + 1)]
+        if in_header:
+            header_width = max(header_width, len(texts))
+        yield texts
 
 
 def _column_names(levels: list[list[str | None]]) -> list[str | None]:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.labels import unwrap_roster_entry
 
-LEAGUE_SCHEMA = "struct<teams: array<struct<team_name: string, owner_name: string, roster: array<string>>>>"
+LEAGUE_FIELDS = "teams: array<struct<team_name: string, owner_name: string, roster: array<string>>>"
 
-# Spark's JSON parsers stop after the first value and ignore what follows. Inside this envelope, text that
-# is not exactly one JSON value either fails to parse or hides the closing `complete` member.
-_ENVELOPE_START, _ENVELOPE_END = '{"leagues": [', '], "complete": true}'
-_ENVELOPE_FIELDS = f"leagues: array<{LEAGUE_SCHEMA}>, complete: boolean"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
+# Spark's JSON parsers stop after the first value and ignore what follows. So the text is parsed as the middle
+# of a list of three, between two seals. A seal is a hash of the text, which the text itself cannot hold, and
+# anything but exactly one JSON value either fails to parse or parts the seals.
+_ENVELOPE_FIELDS = f"sealed: array<struct<seal: string, {LEAGUE_FIELDS}>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     The problems are `no_text`, `invalid_json` (cut-off text included) and `no_rosters`.
     """
-    enveloped = F.concat(F.lit(_ENVELOPE_START), "json_text", F.lit(_ENVELOPE_END))
+    seal = F.xxhash64("json_text").cast("string")
+    sealing = F.to_json(F.struct(seal.alias("seal")))
+    enveloped = F.concat(F.lit('{"sealed": ['), sealing, F.lit(","), "json_text", F.lit(","), sealing, F.lit("]}"))
     declared = F.from_json(enveloped, f"struct<{_ENVELOPE_FIELDS}, misfit: string>", _STRICT_JSON)
     # Only a document that does not fit is parsed again, to tell broken text from a mistyped member.
     lenient = F.try_variant_get(F.try_parse_json("declared.misfit"), "$", f"struct<{_ENVELOPE_FIELDS}>")
@@ -28,8 +30,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     # Exploding one element stops Catalyst from repeating the parse in every filter further down.
     parsed = documents.withColumn("declared", F.explode(F.array(declared)))
     parsed = parsed.withColumn("envelope", envelope.otherwise(lenient))
-    readable = F.coalesce(F.col("envelope.complete") & (F.size("envelope.leagues") == 1), F.lit(False))
-    teams = F.when(readable, F.get("envelope.leagues", 0)["teams"])
+    first, league, last = (F.get("envelope.sealed", place) for place in range(3))
+    readable = F.coalesce((F.size("envelope.sealed") == 3) & (first.seal == seal) & (last.seal == seal), F.lit(False))
+    teams = F.when(readable, league.teams)
     problem = (
         F.when(F.col("json_text").isNull(), "no_text")
         .when(~readable, "invalid_json")

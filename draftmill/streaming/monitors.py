@@ -23,10 +23,10 @@ def follow_page_health(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         layout = F.when(F.size("rows") > 0, F.col("column_names"))
-        summaries = page_tables(batch.distinct()).select(
+        summaries = page_tables(batch).select(
             "page_id", *feed, "arrived_at", F.size("rows").alias("table_rows"), layout.alias("layout")
         )
-        new = seen.append_unseen(summaries, ["page_id"], distinct_values(batch, run_day()), batch_id)
+        new = seen.append_unseen(summaries.distinct(), ["page_id"], distinct_values(batch, run_day()), batch_id)
         by_layout = new.groupBy(*feed, "layout").agg(
             F.count("*").alias("pages"),
             F.sum("table_rows").alias("table_rows"),

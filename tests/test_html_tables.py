@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from draftmill.sources.html_tables import read_first_table
+from draftmill.sources.html_tables import page_tables, read_first_table
 
 PLAIN = "<table><tr><th>A<th>B<tr><td>1<td>2</table>"
 PLAIN_TABLE = (["A", "B"], [["1", "2"]])
@@ -57,6 +57,23 @@ def test_spanning_cells_repeat_in_their_own_columns():
     assert read_first_table(f"<table><tr><th>A<th>B<th>C{rows}</table>")[1] == expected
 
 
+def test_a_header_cell_spans_into_the_body():
+    assert read_first_table("<table><tr><th rowspan=2>A<th>B<tr><td>1") == (["A", "B"], [["A", "1"]])
+
+
+def test_spans_of_any_size_are_followed():
+    _, rows = read_first_table("<table><tr><th>A<th>B<tr><td rowspan=70000>x" + "<td>y<tr>" * 70_000 + "<td>z")
+    assert rows == [["x", "y"]] * 70_000 + [["z", None]]
+    endless = "9" * 5000
+    names, rows = read_first_table(f"<table><tr><th colspan=1500>A<tr><td colspan={endless} rowspan={endless}>x<tr>")
+    assert names == ["A"] * 1500 and rows == [["x"] * 1500] * 2
+
+
+def test_a_header_that_cannot_be_laid_out_is_reported(spark):
+    pages = spark.range(1).selectExpr("'<table><tr><th colspan=9000000000>A<tr><td>1' AS html")
+    assert tuple(page_tables(pages).first()) == ([], [], True)
+
+
 def test_header_levels_are_joined():
     head = "<thead><tr><td></td><th colspan=2>RUSHING</tr><tr><th>Player<th>ATT<th></tr></thead>"
     names, _ = read_first_table(f"<table>{head}<tr><td>Bo</table>")

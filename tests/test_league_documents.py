@@ -28,6 +28,8 @@ def test_entries_keep_their_places(spark):
 def test_unreadable_documents_give_no_rows_and_are_reported(spark):
     invalid = ["", "<h1>Try later</h1>", GOOD[:-1], GOOD + " x", GOOD + "}", GOOD + "]}", GOOD + GOOD]
     invalid += [f"{GOOD},{GOOD}", GOOD.replace('"', "'"), GOOD.replace(')"]', ')",]')]
+    invalid += [GOOD.replace("2024", "NaN"), GOOD.replace("2024", "Infinity"), GOOD + '], "x": [1']
+    invalid += [GOOD + '], "complete": true} junk', GOOD + ', {"seal": "1"}]} junk', '1], "sealed": [{}, ' + GOOD]
     empty = ['{"error": "league is private"}', '{"teams": []}', '{"teams": [{"roster": []}]}', "null", f"[{GOOD}]"]
     problems = {None: "no_text"} | dict.fromkeys(invalid, "invalid_json") | dict.fromkeys(empty, "no_rosters")
     parsed = parse(spark, *problems)
