@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftmill.operators.selection import stack
+from draftmill.sources.scratch import materialize
+
 # Up to this length a text is indexed by its deletions, whose number grows as a power of the length.
 SHORT_TEXT = 48
 
+# Texts are paired on a piece only if at most this many of the others have it.
+COMMON_PIECE = 16
+
 
 def within_edit_distance(texts: DataFrame, others: DataFrame, limit: int) -> DataFrame:
     """Every pair of a `text` and an `other` at most `limit` edits apart, with its `distance`.
@@ -13,44 +19,63 @@ def within_edit_distance(texts: DataFrame, others: DataFrame, limit: int) -> Dat
     Two short texts this close become equal after at most `limit` deletions from each, and hardly any other
     texts do. A long text is cut into `limit` + 1 pieces, one of which the edits must leave whole.
     """
-    text_length, other_length = F.length("text"), F.length("other")
-    index = _deletion_keys(others.where(other_length <= SHORT_TEXT), "other", limit).unionByName(
-        _piece_keys(others.where(other_length > SHORT_TEXT), "other", limit + 1, slack=0)
-    )
-    probes = _deletion_keys(texts.where(text_length <= SHORT_TEXT + limit), "text", limit).unionByName(
-        _piece_keys(texts.where(text_length > SHORT_TEXT - limit), "text", limit + 1, slack=limit)
+    pairs = candidate_pairs(texts, others, limit).withColumn("distance", F.levenshtein("text", "other", limit))
+    return pairs.where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(texts: DataFrame, others: DataFrame, limit: int) -> DataFrame:
+    """The pairs of a `text` and an `other` that `within_edit_distance` measures, some more than once.
+
+    Where many texts share a piece, such as a common beginning, they are not paired on it. The edits then lie in
+    the `rest` of the texts, which is keyed in the same way until it is short or its pieces are rare.
+    """
+    probes, index = (
+        rows.select(name, F.col(name).alias("rest"), F.lit(0).alias("key"))
+        for rows, name in ((texts, "text"), (others, "other"))
     )
+    length, sides = F.length("rest"), []
+    while True:
+        short_probes, short_index = probes.where(length <= SHORT_TEXT + limit), index.where(length <= SHORT_TEXT)
+        sides.append((_deletion_keys(short_probes, limit), _deletion_keys(short_index, limit)))
+        probes = _piece_keys(probes.where(length > SHORT_TEXT - limit), limit + 1, slack=limit)
+        index = _piece_keys(index.where(length > SHORT_TEXT), limit + 1, slack=0)
+        common = materialize(index.groupBy("key").count().where(F.col("count") > COMMON_PIECE).select("key"))
+        if common.isEmpty():
+            sides.append((probes, index))
+            break
+        sides.append((probes, index.join(common, "key", "left_anti")))
+        probes, index = (materialize(side.join(common, "key", "left_semi").distinct()) for side in (probes, index))
+    probes, index = (stack(part.drop("rest") for part in side) for side in zip(*sides))
     # The planner sizes both sides as if they had not been exploded, and must not broadcast either.
-    candidates = probes.hint("merge").join(index, "key")
-    pairs = candidates.select("text", "other", F.levenshtein("text", "other", limit).alias("distance"))
-    return pairs.where(F.col("distance") >= 0).distinct()
+    return probes.hint("merge").join(index, "key").select("text", "other")
 
 
-def _deletion_keys(rows: DataFrame, column: str, limit: int) -> DataFrame:
+def _deletion_keys(rows: DataFrame, limit: int) -> DataFrame:
     # Partitions are sized before the explosion, so even a list that is small in bytes gets every core.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    variants = spread.select(column, F.col(column).alias("variant"), F.lit(1).alias("at"))
+    variants = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "rest").withColumn("at", F.lit(1))
     for _ in range(limit):
         # Deletions go from left to right. The place after the end stands for deleting nothing more.
-        places = F.sequence(F.col("at"), F.length("variant") + 1)
-        variants = variants.withColumn("at", F.explode(places))
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "at", 1))
-    return variants.select(column, F.xxhash64("variant").alias("key"))
+        variants = variants.withColumn("at", F.explode(F.sequence(F.col("at"), F.length("rest") + 1)))
+        variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+    return variants.withColumn("key", F.xxhash64("key", "rest")).drop("at")
 
 
-def _piece_keys(rows: DataFrame, column: str, pieces: int, slack: int) -> DataFrame:
-    """The pieces of a text, as they would lie if its length and their places were off by up to `slack`."""
+def _piece_keys(rows: DataFrame, pieces: int, slack: int) -> DataFrame:
+    """Move each piece of `rest` into the key, as it would lie if length and place were off by up to `slack`."""
     offsets = F.sequence(F.lit(-slack), F.lit(slack))
     cuts = (
         rows.withColumn("growth", F.explode(offsets))
         .withColumn("shift", F.explode(offsets))
         .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
     )
-    length = F.length(column) + F.col("growth")
+    length = F.length("rest") + F.col("growth")
     width = F.floor(length / pieces).cast("int")
     start = F.col("piece") * width + F.col("shift") + 1
-    key = F.xxhash64(length, "piece", F.substring(column, start, width))
-    return cuts.where(start >= 1).select(column, key.alias("key"))
+    # Some whole piece has at most as many edits as pieces before it, and likewise after it (Li et al., 2011).
+    before, after = F.abs("shift"), F.abs(F.col("shift") + F.col("growth"))
+    cuts = cuts.where((before <= F.col("piece")) & (after <= pieces - 1 - F.col("piece")))
+    key = F.xxhash64("key", length, "piece", F.substring("rest", start, width))
+    return cuts.withColumns({"key": key, "rest": F.overlay("rest", F.lit(""), start, width)}).select(rows.columns)
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.numbers import sum_or_zero
 from draftmill.operators.joins import lookup_join
-from draftmill.sources.scratch import materialize, supersede
+from draftmill.sources.scratch import materialize, stores_result, supersede
 
 # PageRank steps that are planned as one job, between two stored states.
 _STEPS_PER_PASS = 6
 
-# The id of the hub that leads to all nodes.
-_EVERYONE = -1
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the links `(a, b)`, each `node` with the least node of its `component`; that one has no row.
@@ -51,6 +48,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("is_high = 1 AND degree > 1").isEmpty()
 
 
+@stores_result
 def hub_pagerank(
     ends: DataFrame, hub: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -71,29 +69,32 @@ def hub_pagerank(
             sum_or_zero(F.when(~target, F.col("targets"))).alias("out_weight"),
         )
     )
-    even_share = 1 / max(nodes.count(), 1)
-
-    # One more hub leads to all nodes. It takes the random jumps and the scores of nodes without edges.
-    jump = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
-    into_hubs = lookup_join(ends.where(~target), nodes, ["node"]).select(
-        "node", "hub_id", (damping / F.col("out_weight")).alias("share")
-    )
-    into_hubs = materialize(into_hubs.union(nodes.select("node", F.lit(_EVERYONE), jump)))
-    out_of_hubs = ends.where(target).select("node", "hub_id", F.lit(1.0).alias("share"))
-    out_of_hubs = materialize(out_of_hubs.union(nodes.select("node", F.lit(_EVERYONE), F.lit(even_share))))
-
-    def flow(scores: DataFrame, routes: DataFrame, start: str, end: str) -> DataFrame:
-        return lookup_join(routes, scores, [start], "inner").groupBy(end).agg(F.expr("sum(score * share) score"))
-
-    scores, change, error = nodes.select("node", F.lit(even_share).alias("score")), None, 1.0
-    while error >= tolerance:
-        before = scores.withColumnRenamed("score", "before")
+    into_hubs = lookup_join(ends.where(~target), nodes, ["node"])
+    into_hubs = materialize(into_hubs.select("node", "hub_id", (damping / F.col("out_weight")).alias("share")))
+    out_of_hubs = ends.where(target).select("node", "hub_id")
+
+    def step(inflows: DataFrame) -> DataFrame:
+        sent = (F.coalesce("inflow", F.lit(0.0)) + 1) * F.col("share")
+        at_hubs = lookup_join(into_hubs, inflows, ["node"]).groupBy("hub_id").agg(F.sum(sent).alias("inflow"))
+        return lookup_join(out_of_hubs, at_hubs, ["hub_id"], "inner").groupBy("node").agg(F.expr("sum(inflow) inflow"))
+
+    # Random jumps and nodes without edges give every node the same. So each simply gets 1 besides its inflow,
+    # and the scores are divided by their total at the end.
+    state = nodes.select("node", F.lit(0.0).alias("inflow"), F.lit(0.0).alias("gain"))
+    total, gained, slowest = nodes.count(), 0.0, damping**_STEPS_PER_PASS
+    while True:
+        inflows = state.drop("gain", "last_gain")
         for _ in range(_STEPS_PER_PASS):
-            scores = flow(flow(scores, into_hubs, "node", "hub_id"), out_of_hubs, "hub_id", "node")
-        scores = materialize(scores)
-        moved = scores.join(before, "node").agg(sum_or_zero(F.expr("abs(score - before)"))).first()[0]
-        # The changes shrink geometrically, so their ratio tells how much is still to come.
-        slowest = damping**_STEPS_PER_PASS
-        ratio = min(moved / change, slowest) if change else slowest
-        change, error = moved, moved * ratio / (1 - ratio)
-    return nodes.join(scores, "node")
+            inflows = step(inflows)
+        inflows = inflows.join(state.selectExpr("node", "inflow AS before", "gain AS last_gain"), "node")
+        state = supersede(state, inflows.selectExpr("node", "inflow", "inflow - before AS gain", "last_gain"))
+        last_gained, gained = gained, state.agg(sum_or_zero("gain")).first()[0]
+        total += gained
+        # Soon the gains of all nodes shrink by one ratio per pass, and the rest is a geometric series.
+        ratio = min(gained / last_gained, slowest) if last_gained else 0.0
+        misfit = state.agg(sum_or_zero(F.abs(F.col("gain") - F.col("last_gain") * ratio))).first()[0]
+        if misfit * slowest / (1 - slowest) <= tolerance * total:
+            break
+    rest = ratio / (1 - ratio)
+    score = (1 + F.coalesce(F.col("inflow") + F.col("gain") * rest, F.lit(0.0))) / (total + gained * rest)
+    return nodes.join(state, "node", "left").select(*nodes.columns, score.alias("score"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftmill.operators.joins import attach_summary
-from draftmill.sources.scratch import materialize
+from draftmill.sources.scratch import materialize, stores_result
 
 FIRST_BINS = 4096
 FINER_BINS = 64
@@ -24,6 +24,7 @@ _HIDDEN_SHARE = 0.005
 _WIDE_BINS_PER_PASS = 32
 
 
+@stores_result
 def with_tiers(
     rows: DataFrame, group: Sequence[str], value: str, tiers: int, first_bins: int = FIRST_BINS
 ) -> DataFrame:

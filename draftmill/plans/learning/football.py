@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.literals import constant_rows, named_values
 from draftmill.functions.numbers import total_of
-from draftmill.operators.estimators import least_squares
+from draftmill.operators.estimators import least_squares, robust_least_squares
 from draftmill.operators.runs import latest_run
 from draftmill.operators.selection import only_row_per_key
 from draftmill.operators.snapshots import DAY
@@ -16,9 +16,9 @@ from draftmill.sources.scratch import materialize
 
 SCORING_TARGETS = {"ppr": "ppr_projs", "half_ppr": "half_ppr_projs"}
 
-# The low end, middle and high end of ordinary daily changes, as quantiles. Changes beyond the ends are news,
-# such as injuries, and say nothing about the next day.
-_ORDINARY_CHANGES = (0.02, 0.5, 0.98)
+# A change of more than this many interquartile ranges is mostly news, such as an injury, and says little about
+# the next day. Such changes stay in the fit, and their influence fades smoothly.
+_NEWS_SPREADS = 2
 _REMEMBERED_CHANGES = 3
 _CHANGE_STEP = 0.0001
 
@@ -74,17 +74,16 @@ def next_day_projection(rankings: DataFrame) -> DataFrame:
 def _expected_change(training: DataFrame, changes: list[str]) -> Column:
     # On a fixed grid the exact percentiles need little memory and, unlike a sketch, never vary between runs.
     on_grid = F.rint(F.greatest(F.least("next_change", F.lit(1.0)), F.lit(-1.0)) / _CHANGE_STEP) * _CHANGE_STEP
-    percentiles = training.agg(F.percentile(on_grid, _ORDINARY_CHANGES)).first()[0]
-    if percentiles is None:
+    quartiles = training.agg(F.percentile(on_grid, (0.25, 0.5, 0.75))).first()[0]
+    if quartiles is None:
         return F.lit(0.0)
-    low, usual, high = percentiles[0] - _CHANGE_STEP, percentiles[1], percentiles[2] + _CHANGE_STEP
-    features = {
-        "constant": F.lit(1.0),
-        **{name: F.when(F.col(name).between(low, high), F.col(name) - usual).otherwise(0.0) for name in changes},
-    }
-    ordinary = training.where(F.col("next_change").between(low, high)).withColumns(features)
-    fit = least_squares(ordinary, list(features), ["next_change"]).get("next_change")
-    return total_of(features[name] * weight for name, weight in fit.weights.items()) if fit else F.lit(usual)
+    low, usual, high = quartiles
+    scale = _NEWS_SPREADS * (high - low + _CHANGE_STEP)
+    deviations = {name: F.coalesce((F.col(name) - usual) / scale, F.lit(0.0)) for name in changes}
+    features = {"constant": F.lit(1.0), **{name: value / (1 + value**4) for name, value in deviations.items()}}
+    examples = training.withColumns({**features, "next_change": F.col("next_change") - usual})
+    fit = robust_least_squares(examples, list(features), "next_change", scale)
+    return usual + total_of(features[name] * weight for name, weight in fit.weights.items())
 
 
 def tiers(rankings: DataFrame, count: int = 6) -> DataFrame:

@@ -58,3 +58,14 @@ def test_identity_clusters(spark, odd_dir):
         for (spelling, name), first in zip(normal.items(), clusters)
     ]
     assert_same_rows(player_identity_clusters(spark, odd_dir), expected)
+
+
+def test_long_names_with_a_common_beginning_are_not_all_paired(spark):
+    chance = random.Random(5)
+    beginning = "".join(chance.choices("abcdefgh", k=50))
+    others = [beginning + "".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(150)]
+    texts = [mutated(chance, other) for other in others]
+    sides = constant_rows(spark, zip(texts), "text string"), constant_rows(spark, zip(others), "other string")
+    assert edit_distance.candidate_pairs(*sides, 2).distinct().count() <= len(texts)
+    expected = [(text, other) for text, other in zip(texts, others) if brute_force.edit_distance(text, other) <= 2]
+    assert values(edit_distance.within_edit_distance(*sides, 2), "text", "other") == sorted(expected)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.dates import run_day
 from draftmill.functions.literals import constant_rows
-from draftmill.operators.estimators import least_squares, with_class_probabilities
+from draftmill.operators.estimators import (
+    SETTLED_SHARE,
+    least_squares,
+    robust_least_squares,
+    with_class_probabilities,
+    with_clusters,
+)
 from draftmill.plans.feeds.stat_lines import clean_seasons
 from draftmill.plans.learning import basketball, football, managers, queries
 from draftmill.schemas import FOOTBALL_STATISTICS
@@ -133,6 +139,13 @@ def test_drop_probabilities_rank_and_add_up(spark):
     assert area_under_curve >= 0.62
     assert chance.between(0, 1).all() and chance.mean() == pytest.approx(let_go.mean(), abs=0.05)
 
+    renamed = F.when(run_day() == last.date(), "Somebody Else").otherwise(F.col("player_name"))
+    rosters = read_table(spark, sample_dir(), "league_rosters").withColumn("player_name", renamed)
+    blind = managers.drop_probabilities(rosters, read_table(spark, sample_dir(), "football_rankings")).toPandas()
+    both = predicted.merge(blind, on=[*TEAM, "player_name"])
+    assert len(both) == len(predicted) and both["let_go_y"].all()
+    assert np.allclose(both["drop_probability_x"], both["drop_probability_y"], rtol=1e-6)
+
 
 def test_recommendations_are_free_and_anticipate_the_next_days_adds(spark):
     rosters = table(sample_dir(), "league_rosters")
@@ -203,3 +216,19 @@ def test_attempts_are_imputed_for_namesakes_and_nameless_rows_but_not_without_ga
         (None, None, None, pytest.approx(3), pytest.approx(2)),
         ("twin", None, None, pytest.approx(5), pytest.approx(2)),
     ]
+
+
+def test_a_robust_fit_uses_every_row_and_shrugs_off_outliers(spark):
+    chance = np.random.default_rng(1)
+    x = chance.normal(size=500)
+    y = np.where(np.arange(500) < 50, -80.0, 0.5 * x + chance.normal(0, 0.1, 500))
+    fit = robust_least_squares(constant_rows(spark, zip(x, y), "x double, y double"), ["x"], "y", scale=0.3)
+    assert fit.examples == 500 and fit.weights["x"] == pytest.approx(0.5, abs=0.02)
+
+
+def test_clusters_get_more_iterations_until_they_settle(spark):
+    points = np.random.default_rng(2).random((600, 2))
+    rows = with_clusters(constant_rows(spark, zip(points.tolist()), "vector array<double>"), 8, 1).collect()
+    vectors, clusters = np.array([row.vector for row in rows]), np.array([row.cluster for row in rows])
+    means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(8)])
+    assert np.mean(np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1) == clusters) >= SETTLED_SHARE
