@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftmill.plans.leagues import rosters, teams, trades
+from draftmill.plans.leagues import ledger, lineage, rosters, teams, trades
 from draftmill.sources.tables import read_table
 from draftmill.sources.warehouse import open_warehouse
 
@@ -75,3 +75,13 @@ def approx_roster_reach(spark: SparkSession, data_dir: str, root: str | None = N
     sketches = open_warehouse(spark, root).partitioned_table("football", "roster_sketches", "load_date")
     rosters.store_reach_sketches(_rosters(spark, data_dir), sketches)
     return rosters.reach(sketches.read())
+
+
+def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that fantasy teams made, with each side's gain in value over replacement, then and now."""
+    return ledger.graded_trades(*_rosters_and_rankings(spark, data_dir))
+
+
+def fantasy_team_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fantasy team of each run, followed back through its changes of name."""
+    return lineage.team_lineage(_rosters(spark, data_dir))

@@ -30,15 +30,19 @@ def entries(rosters: DataFrame) -> DataFrame:
     return _named(rosters).distinct()
 
 
-def moves(rosters: DataFrame) -> DataFrame:
-    """The adds, drops and transfers between each two successive runs that hold a league."""
+def league_runs(rosters: DataFrame) -> DataFrame:
+    """Each run in which a league has any row, with the league's `run_before` and `run_after`."""
     timeline = Window.partitionBy("league_id").orderBy("run_at")
-    league_runs = rosters.select(*LEAGUE).distinct().withColumns(
+    return rosters.select(*LEAGUE).distinct().withColumns(
         {"run_before": F.lag("run_at").over(timeline), "run_after": F.lead("run_at").over(timeline)}
     )
+
+
+def moves(rosters: DataFrame) -> DataFrame:
+    """The adds, drops and transfers between each two successive runs that hold a league."""
     # An entry is the later side of its own run's comparison, and the earlier side of the next one.
     sides = F.expr("stack(2, run_at, run_before, true, run_after, run_at, false)")
-    compared = lookup_join(_named(rosters), league_runs, LEAGUE).select(
+    compared = lookup_join(_named(rosters), league_runs(rosters), LEAGUE).select(
         sides.alias("run_at", "previous_run_at", "is_later"), "league_id", "fantasy_team_name", "player_name"
     )
     comparison = ["run_at", "previous_run_at", "league_id"]
