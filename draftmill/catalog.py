@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from draftmill.plans import late_rows
 from draftmill.plans.basketball import queries as basketball
 from draftmill.plans.feeds import queries as feeds
 from draftmill.plans.football import queries as football
@@ -15,7 +16,7 @@ from draftmill.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (feeds, basketball, football, leagues, quality, learning, streaming)
+    for module in (feeds, basketball, football, late_rows, leagues, quality, learning, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and function.__annotations__["return"] is DataFrame

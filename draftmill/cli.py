@@ -9,14 +9,18 @@ from pyspark.sql import SparkSession
 
 from draftmill.catalog import QUERIES
 from draftmill.plans.basketball.jobs import BasketballDailyJob
+from draftmill.plans.feeds.day_loads import DayLoad
 from draftmill.plans.football.from_pages import PagesDailyJob
 from draftmill.plans.football.jobs import FootballDailyJob
+from draftmill.plans.football.tasks import FootballTasks
+from draftmill.plans.late_rows import HistoryRepair
 from draftmill.session import build_session
 from draftmill.sources.lake import Lake
 from draftmill.sources.warehouse import Warehouse
-from draftmill.streaming.basketball import follow_lake_history
+from draftmill.streaming.basketball import follow_lake
 
 JOBS = {"basketball": BasketballDailyJob, "football": FootballDailyJob, "football-pages": PagesDailyJob}
+TASKS = {"feeds": DayLoad, "football-pages": FootballTasks}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--root", help="warehouse in which a query keeps the tables it stores")
     query.add_argument("--lake-root", help="lake folder for a query that lands or reads CSV files")
+    query.add_argument("--date", dest="run_date", type=date.fromisoformat, help="day for a query that takes one")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
     query.set_defaults(action=_query)
 
@@ -50,6 +55,19 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--publish", action="store_true", help="register the models in the session's catalog")
     daily.set_defaults(action=_daily)
 
+    task = commands.add_parser("task", help="run one task of one day, from what earlier tasks have stored")
+    task.add_argument("job", choices=TASKS)
+    task.add_argument("task", help="land or stage; for football-pages also the name of a model")
+    task.add_argument("--data", required=True, help="folder of the input tables")
+    task.add_argument("--root", required=True, help="folder of the lake and the warehouse")
+    task.add_argument("--date", required=True, type=date.fromisoformat, help="the day to process")
+    task.set_defaults(action=_task)
+
+    catch_up = commands.add_parser("catch-up", help="take late rows into both sports' stored histories")
+    catch_up.add_argument("--data", required=True, help="folder of the input tables")
+    catch_up.add_argument("--root", required=True, help="folder of the warehouse")
+    catch_up.set_defaults(action=_catch_up)
+
     build = commands.add_parser("build", help="rebuild one model from the stored tables")
     build.add_argument("job", choices=JOBS)
     build.add_argument("model")
@@ -65,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
-    options = {name: value for name in ("root", "lake_root") if (value := getattr(arguments, name))}
+    options = {name: value for name in ("root", "lake_root", "run_date") if (value := getattr(arguments, name))}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{arguments.name} takes no {' or '.join(sorted(unknown))}")
     result = query(spark, arguments.data, **options)
@@ -82,9 +100,17 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
         build.publish()
 
 
+def _task(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    TASKS[arguments.job].from_tables(spark, arguments.data, arguments.root).run_task(arguments.task, arguments.date)
+
+
+def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    HistoryRepair.from_tables(spark, arguments.data).run(Warehouse(spark, arguments.root)).show()
+
+
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     JOBS[arguments.job].build_class.of_staged_run(Warehouse(spark, arguments.root)).build(arguments.model)
 
 
 def _follow_lake(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    follow_lake_history(Lake(spark, arguments.lake_root).watch(), Warehouse(spark, arguments.root))
+    follow_lake(Lake(spark, arguments.lake_root), Warehouse(spark, arguments.root))

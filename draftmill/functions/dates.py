@@ -1,7 +1,7 @@
 """Run times. They have no time zone, and nothing here depends on the session's."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def in_runs(runs: Iterable[datetime]) -> Column:
     return F.col("run_at").isin([run_literal(run_at) for run_at in runs])
 
 
+def on_day(day: date) -> Column:
+    """True for the rows of one day's runs."""
+    return F.col("run_at").between(*(run_literal(datetime.combine(day, moment)) for moment in (time.min, time.max)))
+
+
 def run_day() -> Column:
     """The calendar day of a row's run."""
     return F.col("run_at").cast("date")

@@ -1,11 +1,13 @@
 """The calendar of a table: its runs and days. These grow with time only, so jobs may plan with them."""
 
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftmill.functions.dates import EPOCH
+from draftmill.operators.selection import stack
 
 MAX_CALENDAR_ENTRIES = 100_000
 
@@ -32,3 +34,24 @@ def latest_run(rows: DataFrame) -> datetime:
 def closing_runs(runs: list[datetime]) -> dict[date, datetime]:
     """The latest run of each day."""
     return {run_at.date(): run_at for run_at in sorted(runs)}
+
+
+def arrival_marks(sources: Sequence[DataFrame]) -> dict[datetime, str]:
+    """For each run of the first source, oldest first, a text that changes when a row of any source arrives for it.
+
+    It holds each source's number of rows and latest `arrived_at`. No other column is read.
+    """
+    rows = stack(rows.select("run_at", "arrived_at", F.lit(at).alias("source")) for at, rows in enumerate(sources))
+    arrivals = [F.when(F.col("source") == at, F.col("arrived_at")) for at in range(len(sources))]
+    parts = (F.concat_ws(" ", F.count(arrived), F.max(arrived)) for arrived in arrivals)
+    marks = rows.groupBy("run_at").agg(F.min("source").alias("source"), F.concat_ws("; ", *parts).alias("mark"))
+    return dict(distinct_values(marks.where("source = 0"), F.struct("run_at", "mark").alias("runs")))
+
+
+def runs_to_apply(runs: Collection[datetime], changed: Collection[datetime]) -> list[datetime]:
+    """The changed runs, in order, with the later runs of their days, which must follow them again."""
+    pending = []
+    for run in sorted(runs):
+        if run in changed or (pending and pending[-1].date() == run.date()):
+            pending.append(run)
+    return pending

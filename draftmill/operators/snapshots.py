@@ -39,18 +39,35 @@ def daily_snapshots(rows: DataFrame, key: str, runs: Collection[datetime]) -> Da
     return snapshots.unionByName(newest_per_key(reruns, [DAY, key], "run_at").drop("run_at"))
 
 
-def upsert_snapshots(
-    history: PartitionedTable, snapshots: DataFrame, key: str, days: Collection[date]
-) -> None:
-    """Store the snapshots of the given days, replacing the stored rows that have the same key and day.
+def upserted(history: PartitionedTable, snapshots: DataFrame, key: str, days: Collection[date]) -> DataFrame:
+    """What the given days hold once the snapshots have replaced the stored rows that have the same key and day.
 
-    A key that is missing from a rerun keeps its earlier rows. Other days are neither read nor written.
+    A key that is missing from a rerun keeps its earlier rows.
     """
-    if stored_days := history.stored(days):
-        replaced = snapshots.where(F.col(DAY).isin(stored_days)).select(DAY, key).distinct()
-        kept = lookup_join(history.read(stored_days), replaced, [DAY, key], "left_anti", nulls_match=True)
-        snapshots = snapshots.unionByName(kept)
-    history.overwrite(snapshots)
+    if not (stored_days := history.stored(days)):
+        return snapshots
+    replaced = snapshots.where(F.col(DAY).isin(stored_days)).select(DAY, key).distinct()
+    return snapshots.unionByName(
+        lookup_join(history.read(stored_days), replaced, [DAY, key], "left_anti", nulls_match=True)
+    )
+
+
+def upsert_snapshots(history: PartitionedTable, snapshots: DataFrame, key: str, days: Collection[date]) -> None:
+    """Store the `upserted` days. Other days are neither read nor written."""
+    history.overwrite(upserted(history, snapshots, key, days))
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, key: str, score: str) -> DataFrame:
+    """The days and keys whose rows differ between two states of a history, with the rows and scores of both."""
+    states = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+    rows = states.groupBy(before.columns).agg(F.max(~F.col("_after")).alias("_before"), F.max("_after").alias("_after"))
+    held = {"before": F.col("_before"), "after": F.col("_after")}
+    keys = rows.groupBy(DAY, key).agg(
+        F.max(held["before"] != held["after"]).alias("_differs"),
+        *(F.count_if(is_held).alias(f"rows_{state}") for state, is_held in held.items()),
+        *(F.sum(F.when(is_held, F.col(score))).alias(f"pts_{state}") for state, is_held in held.items()),
+    )
+    return keys.where("_differs").drop("_differs")
 
 
 def look_back_days(days: Collection[date], deltas: Deltas) -> list[date]:

@@ -32,7 +32,7 @@ class BasketballBuild(ModelBuild):
     players = staticmethod(models.players)
     benchmarks = staticmethod(models.benchmarks)
     valuations = staticmethod(models.valuations)
-    without_repeats = staticmethod(DataFrame.distinct)
+    distinct_players = staticmethod(models.distinct_players)
 
 
 class BasketballDailyJob(DailyJob):
@@ -41,7 +41,7 @@ class BasketballDailyJob(DailyJob):
     build_class = BasketballBuild
 
     def __init__(self, feed_pages: DataFrame, registry: Registry, root: str | None):
-        super().__init__(feed_pages.where(F.col("endpoint").isin(*BASKETBALL_ENDPOINTS)), root)
+        super().__init__([feed_pages.where(F.col("endpoint").isin(*BASKETBALL_ENDPOINTS))], root)
         self.registry = registry
 
     @classmethod

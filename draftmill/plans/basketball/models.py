@@ -90,9 +90,20 @@ def match_and_score(overall: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def players(projections: DataFrame, stats: DataFrame) -> DataFrame:
     """The matched, flagged and scored players of every run. Copies on either side multiply rows."""
+    return _flagged_matches(projections, projections, stats)
+
+
+def distinct_players(projections: DataFrame, stats: DataFrame) -> DataFrame:
+    """The distinct rows of `players`. Both sides lose their repeats first, so that copies never multiply."""
+    listed = projections.select("run_at", "endpoint", *columns_of(PROJECTION_FIELDS)).distinct()
+    attempts = stats.withColumn("player", match_key("player")).select(*ATTEMPT_COLUMNS).distinct()
+    return _flagged_matches(listed, projections, attempts)
+
+
+def _flagged_matches(projections: DataFrame, position_lists: DataFrame, stats: DataFrame) -> DataFrame:
     overall = overall_list(projections).select("run_at", *columns_of(PROJECTION_FIELDS))
     lists = {pool.lower(): flag for pool, flag in POSITION_FLAGS.items()}
-    flags = membership_flags(projections, ["run_at", "player"], "endpoint", lists)
+    flags = membership_flags(position_lists, ["run_at", "player"], "endpoint", lists)
     flagged = lookup_join(overall, flags, ["run_at", "player"]).fillna(0, list(lists.values()))
     scored = match_and_score(flagged, stats.select(*ATTEMPT_COLUMNS))
     return scored.selectExpr("run_at", "player", "team", *_PROJECTED, *lists.values(), SCORE)

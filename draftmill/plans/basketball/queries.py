@@ -30,11 +30,9 @@ def _scored_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.players(projections, stats.select(*models.ATTEMPT_COLUMNS).distinct())
 
 
-def latest_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, whole_history: bool = True
-) -> jobs.BasketballBuild:
-    """The build of the latest staged run, with the earlier runs already in the history."""
-    return jobs.BasketballBuild.catch_up(open_warehouse(spark, root), _staged(spark, data_dir), whole_history)
+def latest_build(spark: SparkSession, data_dir: str, root: str | None = None) -> jobs.BasketballBuild:
+    """The build of the latest staged run, with the history already up to date."""
+    return jobs.BasketballBuild.catch_up(open_warehouse(spark, root), _staged(spark, data_dir))
 
 
 def basketball_daily_run(
@@ -52,7 +50,7 @@ def basketball_players(spark: SparkSession, data_dir: str, root: str | None = No
 
 def basketball_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return one snapshot of the players per day."""
-    return latest_build(spark, data_dir, root).run(stop_after="history").read("history")
+    return latest_build(spark, data_dir, root).read("history")
 
 
 def basketball_benchmarks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -63,7 +61,7 @@ def basketball_benchmarks(spark: SparkSession, data_dir: str, root: str | None =
 
 def basketball_valuations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each current player's value over eight levels, with recent score changes."""
-    return latest_build(spark, data_dir, root, whole_history=False).run().read("valuations")
+    return latest_build(spark, data_dir, root).run(resume=True).read("valuations")
 
 
 def basketball_valuations_backfill(
@@ -77,7 +75,7 @@ def basketball_run_restart(spark: SparkSession, data_dir: str, root: str | None
     """A recovery drill: stop the last run's build after the history, resume it, and sum up the tables."""
     projections, stats = _staged(spark, data_dir)
     warehouse, last = open_warehouse(spark, root), latest_run(projections)
-    jobs.BasketballBuild.catch_up(warehouse, [projections.where(~is_run(last)), stats]).run()
+    jobs.BasketballBuild.catch_up(warehouse, [projections.where(~is_run(last)), stats]).run(resume=True)
     jobs.BasketballBuild(warehouse, last, [projections, stats]).run(stop_after="history")
     restarted = jobs.BasketballBuild(warehouse, last, [projections, stats]).run(resume=True)
 

@@ -3,7 +3,7 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import ClassVar, Self
@@ -11,11 +11,19 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 
 from draftmill.concurrency import run_together
-from draftmill.functions.dates import EPOCH, in_runs, is_run
-from draftmill.operators.runs import closing_runs, latest_run, list_runs
+from draftmill.functions.dates import EPOCH, in_runs, is_run, on_day, run_literal
+from draftmill.operators.runs import arrival_marks, closing_runs, latest_run, list_runs, runs_to_apply
 from draftmill.operators.selection import stack
-from draftmill.operators.snapshots import DAY, Deltas, daily_snapshots, dated, look_back_days, upsert_snapshots
-from draftmill.sources.scratch import materialize
+from draftmill.operators.snapshots import (
+    DAY,
+    Deltas,
+    daily_snapshots,
+    dated,
+    look_back_days,
+    upsert_snapshots,
+    upserted,
+)
+from draftmill.sources.scratch import intermediates, materialize
 from draftmill.sources.warehouse import STAGING, PartitionedTable, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +36,7 @@ class ModelBuild(ABC):
     """
 
     namespace: ClassVar[str | None]
+    staging: ClassVar[str] = STAGING
     history_key: ClassVar[str]
     deltas: ClassVar[Deltas]
     # The staging tables behind each input.
@@ -46,10 +55,10 @@ class ModelBuild(ABC):
     def players(*inputs: DataFrame) -> DataFrame:
         """The players model of every run in the inputs."""
 
-    @staticmethod
-    def without_repeats(players: DataFrame) -> DataFrame:
+    @classmethod
+    def distinct_players(cls, *inputs: DataFrame) -> DataFrame:
         """The players as the history keeps them, equal rows once. Most models have no repeats to drop."""
-        return players
+        return cls.players(*inputs)
 
     @staticmethod
     @abstractmethod
@@ -64,21 +73,42 @@ class ModelBuild(ABC):
     @classmethod
     def of_staged_run(cls, warehouse: Warehouse) -> Self:
         """The build of the run that the staging tables hold."""
-        return cls(warehouse, latest_run(warehouse.table(STAGING, cls.staged_inputs[0][0]).read()))
+        return cls(warehouse, latest_run(warehouse.table(cls.staging, cls.staged_inputs[0][0]).read()))
 
     @classmethod
-    def catch_up(cls, warehouse: Warehouse, inputs: Sequence[DataFrame], whole_history: bool = True) -> Self:
-        """Put all runs but the latest into the history in one job, and return the build of the latest.
-
-        Without `whole_history`, only the days that the latest valuations look back at are computed.
+    def catch_up(
+        cls,
+        warehouse: Warehouse,
+        inputs: Sequence[DataFrame],
+        observe: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> Self:
+        """Bring the stored history up to date with the inputs in one job, and return the build of the latest run.
+
+        Only days with a new run, or with rows that arrived since a run was applied, are computed and written.
+        `observe` is shown their stored and their new rows before that. Resuming the returned build then builds
+        just the models that the changes concern.
         """
-        *earlier, latest = list_runs(inputs[0]) or [EPOCH]
-        if not whole_history:
-            earlier = [run for run in earlier if run.date() in look_back_days([latest.date()], cls.deltas)]
-        build = cls(warehouse, latest, inputs)
-        if earlier:
-            rows = cls.without_repeats(cls.players(*inputs))
-            build.add_history(daily_snapshots(rows, cls.history_key, earlier), closing_runs(earlier))
+        marks = arrival_marks(inputs)
+        build = cls(warehouse, max(marks, default=EPOCH), inputs)
+        history = build.table("history")
+        ledger = history.location / "_applied.json"
+        applied = json.loads(ledger.read_text() or "{}")
+        pending = runs_to_apply(marks, {run for run, mark in marks.items() if applied.get(run.isoformat()) != mark})
+        if history.exists() and not pending:
+            return build
+
+        unaffected = [] if build.run_at in pending else sorted(set(build._built_models()) - {"history", "valuations"})
+        build._record(unaffected)
+        days = closing_runs(pending)
+        with intermediates():
+            players = cls.distinct_players(*(frame.where(in_runs(pending)) for frame in inputs))
+            rows = upserted(history, daily_snapshots(players, cls.history_key, pending), cls.history_key, days)
+            if observe:
+                rows = materialize(rows)
+                observe(history.read(days) if history.exists() else rows.limit(0), rows)
+            history.overwrite(rows)
+        build._record([*unaffected, "history"])
+        ledger.write_text(json.dumps(applied | {run.isoformat(): marks[run] for run in pending}))
         return build
 
     @classmethod
@@ -91,9 +121,9 @@ class ModelBuild(ABC):
         days = sorted(closing if days is None else days)
         needed_days = set(look_back_days(days, cls.deltas))
         needed = [run for run in runs if run.date() in needed_days]
-        rows = materialize(cls.players(*(frame.where(in_runs(needed)) for frame in inputs)))
-        current = rows.where(in_runs(closing[day] for day in days if day in closing))
-        history = daily_snapshots(cls.without_repeats(rows), cls.history_key, needed)
+        is_closing = in_runs(closing[day] for day in days if day in closing)
+        current = materialize(cls.players(*(frame.where(is_closing) for frame in inputs)))
+        history = daily_snapshots(cls.distinct_players(*inputs), cls.history_key, needed)
         history = materialize(history.select(cls.history_key, DAY, *{score for score, _ in cls.deltas.values()}))
         table = warehouse.partitioned_table(cls.namespace, "daily_valuations", DAY)
         table.replace(cls.valuations(current, cls.benchmarks(current), history, days), days)
@@ -110,16 +140,16 @@ class ModelBuild(ABC):
 
     def staged(self, endpoints: Sequence[str]) -> DataFrame:
         """The staging tables of some endpoints, as one frame."""
-        return stack(self.warehouse.table(STAGING, endpoint).read() for endpoint in endpoints)
+        return stack(self.warehouse.table(self.staging, endpoint).read() for endpoint in endpoints)
 
     def compute(self, model: str) -> DataFrame:
         """This run's rows of a model, from the stored models that it depends on."""
         if model == "players":
-            inputs = self._inputs or map(self.staged, self.staged_inputs)
+            inputs = self._inputs or map(self._staged_today, self.staged_inputs)
             return self.players(*(frame.where(is_run(self.run_at)) for frame in inputs))
         players = self.read("players").where(is_run(self.run_at))
         if model == "history":
-            return dated(self.without_repeats(players))
+            return dated(players.distinct())
         if model == "benchmarks":
             return self.benchmarks(players)
         today = [self.run_at.date()]
@@ -130,6 +160,19 @@ class ModelBuild(ABC):
         """Upsert the snapshots of some days into the stored history."""
         upsert_snapshots(self.table("history"), snapshots, self.history_key, days)
 
+    def require_inputs(self, model: str) -> None:
+        """Raise unless the stored models that a model is computed from belong to this run."""
+        if model in self.stages[0]:
+            return
+        needed = ["players", "benchmarks"] if model == "valuations" else ["players"]
+        stored_runs = {name: latest_run(self.read(name)) for name in needed}
+        missing = [name for name, run_at in stored_runs.items() if run_at not in (self.run_at, EPOCH)]
+        has_snapshot = stored_runs["players"] == EPOCH or self.table("history").stored([self.run_at.date()])
+        if model == "valuations" and not has_snapshot:
+            missing.append("history")
+        if missing:
+            raise FileNotFoundError(f"{model} needs {' and '.join(missing)} of the run of {self.run_at}")
+
     def build(self, model: str) -> None:
         """Build and store one named model. A failure is retried once and then raised."""
         if not any(model in stage for stage in self.stages):
@@ -160,6 +203,10 @@ class ModelBuild(ABC):
             for model in stage:
                 self.warehouse.publish(self.namespace, model, self.table(model))
 
+    def _staged_today(self, endpoints: Sequence[str]) -> DataFrame:
+        """The feeds of one day may come from different runs of it. They all count as this one."""
+        return self.staged(endpoints).where(on_day(self.run_at.date())).withColumn("run_at", run_literal(self.run_at))
+
     def _store(self, model: str) -> None:
         if model == "history":
             self.add_history(self.compute(model), [self.run_at.date()])
@@ -167,7 +214,9 @@ class ModelBuild(ABC):
             self.table(model).replace(self.compute(model))
 
     def _record(self, built: list[str]) -> None:
-        self._progress.write_text(json.dumps({self.run_at.isoformat(): built}))
+        progress = json.dumps({self.run_at.isoformat(): built})
+        if self._progress.read_text() != progress:
+            self._progress.write_text(progress)
 
     def _built_models(self) -> list[str]:
         return json.loads(self._progress.read_text() or "{}").get(self.run_at.isoformat(), [])

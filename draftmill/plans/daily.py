@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 from itertools import zip_longest
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from draftmill.concurrency import run_together
 from draftmill.functions.dates import EPOCH, in_runs, run_literal
 from draftmill.functions.literals import constant_rows, named_values
-from draftmill.operators.runs import list_runs
+from draftmill.operators.runs import arrival_marks, runs_to_apply
 from draftmill.operators.selection import stack
 from draftmill.operators.snapshots import dated
 from draftmill.plans.build import ModelBuild
 from draftmill.schemas import Field
 from draftmill.sources.lake import Lake, LakeObject
-from draftmill.sources.warehouse import REPORTS, STAGING, Table, open_warehouse
+from draftmill.sources.scratch import intermediates
+from draftmill.sources.warehouse import REPORTS, Table, open_warehouse
 
 logger = logging.getLogger(__name__)
 
-_RUN_LOG_SCHEMA = "run_at timestamp_ntz, succeeded boolean, empty_feeds array<string>"
+_RUN_LOG_SCHEMA = "run_at timestamp_ntz, succeeded boolean, empty_feeds array<string>, arrivals string"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,13 @@ class Extraction:
     reports: dict[str, DataFrame]
 
 
+class Outcome(NamedTuple):
+    """A logged run: the feeds that had no row, none if it succeeded, and the mark of what had arrived for it."""
+
+    empty_feeds: list[str]
+    arrivals: str
+
+
 def row_counts(feeds: Sequence[Feed]) -> DataFrame:
     """The plainest `feeds` report: the rows of each run and endpoint."""
     rows = stack(feed.rows.select("run_at", "endpoint") for feed in feeds)
@@ -56,7 +64,7 @@ def row_counts(feeds: Sequence[Feed]) -> DataFrame:
 
 
 class DailyJob(ABC):
-    """Brings the lake and the warehouse under one root up to date with the runs in `source`.
+    """Brings the lake and the warehouse under one root up to date with the runs in the first of `sources`.
 
     The outcome is that of processing the runs one by one, but a backlog does not cost a job per run: all
     days advance together, and only the reruns within a day follow one another. A run is logged as
@@ -64,13 +72,15 @@ class DailyJob(ABC):
     """
 
     build_class: ClassVar[type[ModelBuild]]
+    lake_folder: ClassVar[str] = "lake"
 
-    def __init__(self, source: DataFrame, root: str | None):
-        self.spark = source.sparkSession
-        self.sport = self.build_class.namespace
-        self.source = source
+    def __init__(self, sources: Sequence[DataFrame], root: str | None):
+        self.sources = sources
+        self.source = sources[0]
+        self.spark = self.source.sparkSession
+        self.name = self.build_class.namespace
         self.warehouse = open_warehouse(self.spark, root)
-        self.lake = Lake(self.spark, f"{self.warehouse.root.uri}/lake")
+        self.lake = Lake(self.spark, f"{self.warehouse.root.uri}/{self.lake_folder}")
         self.run_log = self.report("runs")
 
     @classmethod
@@ -83,52 +93,62 @@ class DailyJob(ABC):
         """The feeds and reports of the given runs."""
 
     def run(self, run_date: date | None = None, redo: bool = False) -> ModelBuild:
-        """Process the runs not yet logged, up to and including `run_date`, and return the current build.
+        """Process the runs up to and including `run_date` that are new or got late rows, and return the build.
 
-        With `redo`, the last day's runs are processed again, as is needed after pages arrived late. A run
-        in which a feed has no row fails: it is logged and changes nothing, and later runs go on.
+        With `redo`, the last day's runs are processed in any case. A run in which a feed has no row fails: it is
+        logged and changes nothing, later runs go on, and it is tried again when more of its rows arrive.
         """
         log = self._read_log()
-        runs = [run for run in list_runs(self.source) if run_date is None or run.date() <= run_date]
-        pending = _pending_runs(runs, log, redo)
-        build = self.build_class(self.warehouse, _current_run(log))
-        has_models = build.table("valuations").exists()
-        if has_models and not pending:
-            return build
-
-        extraction = self.extract(pending)
-        outcomes = self._check(extraction, pending)
-        # A run that once succeeded stays so in the log, since a failed repeat changes nothing.
-        if failed := {run: empty for run, empty in outcomes.items() if empty and log.get(run) != []}:
-            self._write_log(log := log | failed)
-        succeeded = [run for run, empty in outcomes.items() if not empty]
-        if has_models and not succeeded:
-            return build
-
-        log |= {run: [] for run in succeeded}
-        build = self.build_class(self.warehouse, _current_run(log))
+        marks = {run: mark for run, mark in arrival_marks(self.sources).items() if run.date() <= (run_date or date.max)}
+        changed = {run for run, mark in marks.items() if run not in log or log[run].arrivals != mark}
+        if redo:
+            changed |= {run for run in marks if run.date() == max(marks).date()}
+        pending = {run: marks[run] for run in runs_to_apply(marks, changed)}
+        if pending or not self._current_build(log).table("valuations").exists():
+            with intermediates():
+                self._process(pending, log)
+        return self._current_build(log)
+
+    def _process(self, pending: dict[datetime, str], log: dict[datetime, Outcome]) -> None:
+        extraction = self.extract(list(pending))
+        empty_feeds = self._check(extraction, list(pending))
+        succeeded = [run for run in pending if not empty_feeds[run]]
+        if failed := [run for run in pending if empty_feeds[run]]:
+            for run in failed:
+                # A run that once succeeded stays so in the log, since a failed repeat changes nothing.
+                once_succeeded = run in log and not log[run].empty_feeds
+                log[run] = Outcome([] if once_succeeded else empty_feeds[run], pending[run])
+            self._write_log(log)
+
+        log |= {run: Outcome([], pending[run]) for run in succeeded}
+        build = self._current_build(log)
         for wave in _waves(succeeded):
             self._advance(extraction.feeds, wave, build)
-        self._stage(extraction.feeds, build.run_at)
-        build.run()
+        if build.run_at in succeeded or not build.table("valuations").exists():
+            self._stage(extraction.feeds, build.run_at)
+            build.run()
+        elif succeeded:
+            build.build("valuations")
         self._write_log(log)
-        return build
+
+    def _current_build(self, log: dict[datetime, Outcome]) -> ModelBuild:
+        latest = max((run for run, outcome in log.items() if not outcome.empty_feeds), default=EPOCH)
+        return self.build_class(self.warehouse, latest)
 
     def report(self, name: str) -> Table:
-        """One of the sport's stored reports."""
-        return self.warehouse.table(REPORTS, f"{self.sport}_{name}")
+        """One of the job's stored reports."""
+        return self.warehouse.table(REPORTS, f"{self.name}_{name}")
 
     def _store_report(self, name: str, rows: DataFrame, runs: Sequence[datetime]) -> None:
         table = self.report(name)
         table.replace(rows.union(table.read().where(~in_runs(runs))).distinct() if table.exists() else rows)
 
-    def _read_log(self) -> dict[datetime, list[str]]:
-        """The empty feeds of every logged run; none means that it succeeded."""
+    def _read_log(self) -> dict[datetime, Outcome]:
         entries = self.run_log.read().collect() if self.run_log.exists() else []
-        return {entry.run_at: entry.empty_feeds for entry in entries}
+        return {entry.run_at: Outcome(entry.empty_feeds, entry.asDict().get("arrivals")) for entry in entries}
 
-    def _write_log(self, log: dict[datetime, list[str]]) -> None:
-        entries = [(run, not empty_feeds, empty_feeds) for run, empty_feeds in sorted(log.items())]
+    def _write_log(self, log: dict[datetime, Outcome]) -> None:
+        entries = [(run, not outcome.empty_feeds, *outcome) for run, outcome in sorted(log.items())]
         self.run_log.replace(constant_rows(self.spark, entries, _RUN_LOG_SCHEMA).coalesce(1))
 
     def _check(self, extraction: Extraction, runs: Sequence[datetime]) -> dict[datetime, list[str]]:
@@ -140,7 +160,7 @@ class DailyJob(ABC):
         outcomes = {run: [name for name in endpoints if (run, name) not in delivered] for run in runs}
         for run, empty_feeds in outcomes.items():
             if empty_feeds:
-                logger.warning("%s run %s failed: no rows in %s", self.sport, run, ", ".join(empty_feeds))
+                logger.warning("%s run %s failed: no rows in %s", self.name, run, ", ".join(empty_feeds))
         return outcomes
 
     def _advance(self, feeds: Sequence[Feed], wave: list[datetime], build: ModelBuild) -> None:
@@ -150,15 +170,14 @@ class DailyJob(ABC):
         if past := [run for run in wave if run != build.run_at]:
             fields = {feed.endpoints: feed.fields for feed in feeds}
             inputs = [self._landed(endpoints, fields[endpoints], past) for endpoints in build.staged_inputs]
-            players = build.without_repeats(build.players(*inputs))
-            build.add_history(dated(players), [run.date() for run in past])
+            build.add_history(dated(build.distinct_players(*inputs)), [run.date() for run in past])
 
     def _stage(self, feeds: Sequence[Feed], run_at: datetime) -> None:
         """Replace every staging table with the run's landed object; before any run, create them empty."""
 
         def stage(endpoint: str, fields: Sequence[Field]) -> None:
             rows = self._landed([endpoint], fields, [] if run_at == EPOCH else [run_at])
-            self.warehouse.table(STAGING, endpoint).replace(rows)
+            self.warehouse.table(self.build_class.staging, endpoint).replace(rows)
 
         loads = [partial(stage, endpoint, feed.fields) for feed in feeds for endpoint in feed.endpoints]
         run_together(self.spark, loads)
@@ -170,20 +189,6 @@ class DailyJob(ABC):
         return self.lake.read(objects, fields).withColumn("run_at", run_at).drop("load_date")
 
 
-def _current_run(log: dict[datetime, list[str]]) -> datetime:
-    return max((run for run, empty_feeds in log.items() if not empty_feeds), default=EPOCH)
-
-
-def _pending_runs(runs: list[datetime], log: dict[datetime, list[str]], redo: bool) -> list[datetime]:
-    """The runs to process. Once a run of a day is among them, the day's later runs must follow again."""
-    pending = []
-    for run in runs:
-        day_reopened = pending and pending[-1].date() == run.date()
-        if run not in log or day_reopened or (redo and run.date() == runs[-1].date()):
-            pending.append(run)
-    return pending
-
-
 def _waves(runs: list[datetime]) -> list[list[datetime]]:
     """Group ordered runs so that a wave has at most one per day, and the last has each day's latest."""
     by_day = defaultdict(list)

@@ -4,18 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from draftmill.functions.dates import in_runs
 from draftmill.operators.ordering import with_row_number
+from draftmill.operators.runs import list_runs
 from draftmill.sources.csv_files import csv_writer, read_written_csv
 
 
 def export_runs(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
     """Write one CSV target per run under `folder`, and return the rows as they read back.
 
-    `row_idx` numbers each run's rows from 0 in the given order. A run's earlier export is replaced. As in
-    most CSV tools, empty text reads back as null.
+    `row_idx` numbers each run's rows from 0 in the given order. A run's earlier export is replaced, and those
+    of other runs are neither changed nor returned. As in most CSV tools, empty text reads back as null.
     """
     indexed = with_row_number(rows, ["run_at"], order, "row_idx", start=0)
     indexed = indexed.select("run_at", "row_idx", *rows.drop("run_at").columns)
     writer = csv_writer(indexed.sortWithinPartitions("run_at", "row_idx")).partitionBy("run_at")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
-    return read_written_csv(rows.sparkSession, [folder], indexed.schema, empty_as_null=True).select(indexed.columns)
+    written = read_written_csv(rows.sparkSession, [folder], indexed.schema, empty_as_null=True)
+    return written.where(in_runs(list_runs(rows))).select(indexed.columns)

@@ -1,7 +1,7 @@
 """The first task of a day: extract every feed and land it in the lake."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,35 +11,51 @@ from draftmill.concurrency import run_together
 from draftmill.functions.dates import run_day
 from draftmill.functions.literals import constant_rows
 from draftmill.operators.joins import broadcast_if_small, lookup_join
+from draftmill.operators.runs import distinct_values
 from draftmill.operators.selection import stack
 from draftmill.plans.feeds.pages import extract_tables, page_feeds
 from draftmill.schemas import Field, columns_of
 from draftmill.sources.lake import Lake, LakeObject
 from draftmill.sources.league_documents import league_feed, parse_documents, unusable_documents
 from draftmill.sources.registry import Registry
-from draftmill.sources.scratch import materialize
-from draftmill.sources.warehouse import REPORTS, Warehouse
+from draftmill.sources.scratch import materialize, release
+from draftmill.sources.warehouse import LOAD_DATE, REPORTS, Warehouse
 
 
 def land_feeds(
     pages: DataFrame, documents: DataFrame, registry: Registry, lake: Lake, warehouse: Warehouse
-) -> DataFrame:
-    """Land each registered feed's latest run of every day, and describe the objects as they read back.
+) -> list[LakeObject]:
+    """Extract the pages and documents, and land each registered feed's latest run of every day among them.
 
-    Pages and documents that gave no rows are listed in the warehouse, in `reports.pages_without_rows`
-    and `reports.unusable_documents`.
+    Pages and documents that gave no rows are listed by day in the warehouse, in `reports.pages_without_rows`
+    and `reports.unusable_documents`. Nothing of any other day is touched.
     """
-    spark = lake.spark
-    tables, parsed = run_together(
-        spark, [partial(materialize, extract_tables(pages)), partial(materialize, parse_documents(documents))]
+    stored = tables, parsed = run_together(
+        lake.spark, [lambda: materialize(extract_tables(pages)), partial(materialize, parse_documents(documents))]
     )
     scraped = page_feeds(tables, registry)
-    feeds = {**scraped, ("league",): league_feed(parsed)}
 
+    def report_pages() -> None:
+        used_pages = stack(rows.select("page_id") for rows in scraped.values()).distinct()
+        unused = tables.drop("column_names", "rows").join(used_pages, "page_id", "left_anti")
+        report_by_day(warehouse, "pages_without_rows", unused, tables)
+
+    steps = [
+        partial(land_latest, {**scraped, ("league",): league_feed(parsed)}, registry, lake),
+        partial(report_by_day, warehouse, "unusable_documents", unusable_documents(parsed), parsed),
+        report_pages,
+    ]
+    landed, *_ = run_together(lake.spark, steps)
+    release(*stored)
+    return landed
+
+
+def land_latest(feeds: Mapping[tuple[str, ...], DataFrame], registry: Registry, lake: Lake) -> list[LakeObject]:
+    """Land the extracted rows of some endpoints under their registered fields: of each day, the latest run."""
     delivered = stack(rows.select("endpoint", "run_at") for rows in feeds.values())
-    supplying_runs = broadcast_if_small(
-        delivered.groupBy("endpoint", run_day().alias("load_date")).agg(F.max("run_at").alias("run_at"))
-    )
+    by_day = delivered.groupBy("endpoint", run_day().alias(LOAD_DATE))
+    supplying_runs = broadcast_if_small(by_day.agg(F.max("run_at").alias("run_at")))
+    supplied = distinct_values(supplying_runs, "endpoint")
 
     def land(rows: DataFrame, fields: Sequence[Field], endpoints: list[str]) -> list[LakeObject]:
         of_endpoints = rows.where(F.col("endpoint").isin(endpoints))
@@ -47,24 +63,18 @@ def land_feeds(
         absent = {field.column: field.spark_type for field in fields if field.column not in rows.columns}
         return lake.land(latest.withColumns({c: F.lit(None).cast(t) for c, t in absent.items()}), fields)
 
-    def report() -> None:
-        used_pages = stack(rows.select("page_id") for rows in scraped.values()).distinct()
-        unused = tables.select("page_id", "run_at", "endpoint").join(used_pages, "page_id", "left_anti")
-        warehouse.table(REPORTS, "pages_without_rows").replace(unused)
-        warehouse.table(REPORTS, "unusable_documents").replace(unusable_documents(parsed))
-
-    layouts = [
-        (rows, fields, alike)
+    landings = [
+        partial(land, rows, fields, alike)
         for endpoints, rows in feeds.items()
-        for fields, alike in _by_layout(endpoints, registry).items()
+        for fields, alike in _by_layout([name for name in endpoints if name in supplied], registry).items()
     ]
-    _, *landed = run_together(spark, [report, *(partial(land, *layout) for layout in layouts)])
-    written = [(objects, fields) for objects, (_, fields, _) in zip(landed, layouts) if objects]
-    return (
-        _describe(lake, written)
-        .join(supplying_runs, ["endpoint", "load_date"])
-        .select("sport", "endpoint", "load_date", "object_path", "run_at", "row_count", "player_count")
-    )
+    return [item for objects in run_together(lake.spark, landings) for item in objects]
+
+
+def report_by_day(warehouse: Warehouse, name: str, findings: DataFrame, examined: DataFrame) -> None:
+    """Make the findings the content of `reports.<name>` for every day of the examined rows."""
+    days = distinct_values(examined, run_day().alias(LOAD_DATE))
+    warehouse.daily_table(REPORTS, name).replace(findings.withColumn(LOAD_DATE, run_day()), days)
 
 
 def _by_layout(endpoints: Sequence[str], registry: Registry) -> dict[tuple[Field, ...], list[str]]:
@@ -76,18 +86,19 @@ def _by_layout(endpoints: Sequence[str], registry: Registry) -> dict[tuple[Field
     return layouts
 
 
-def _describe(lake: Lake, written: list[tuple[list[LakeObject], Sequence[Field]]]) -> DataFrame:
-    """Read the objects back and count their records and players."""
+def describe_objects(lake: Lake, objects: Sequence[LakeObject], registry: Registry) -> DataFrame:
+    """Read landed objects back, and count their records and players."""
     names = [constant_rows(lake.spark, [], "endpoint string, load_date date, player string")]
-    for objects, fields in written:
+    for fields, alike in _by_layout(sorted({item.endpoint for item in objects}), registry).items():
         player = F.col("player" if "player" in columns_of(fields) else "player_name")
-        names.append(lake.read(objects, fields).select("endpoint", "load_date", player.alias("player")))
+        rows = lake.read((item for item in objects if item.endpoint in alike), fields)
+        names.append(rows.select("endpoint", "load_date", player.alias("player")))
     counts = stack(names).groupBy("endpoint", "load_date").agg(
         F.count("*").alias("row_count"), F.count_distinct(F.nullif("player", F.lit(""))).alias("player_count")
     )
     places = constant_rows(
         lake.spark,
-        [(item.sport, *item, item.path) for objects, _ in written for item in objects],
-        "sport string, endpoint string, load_date date, object_path string",
+        [(item.sport, *item, item.path, lake.run_of(item)) for item in objects],
+        "sport string, endpoint string, load_date date, object_path string, run_at timestamp_ntz",
     )
-    return counts.join(places, ["endpoint", "load_date"])
+    return counts.join(places, ["endpoint", "load_date"]).select(*places.columns, "row_count", "player_count")

@@ -1,11 +1,15 @@
 """The extraction, landing and staging jobs over a folder of input tables."""
 
+from contextlib import AbstractContextManager, nullcontext
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftmill.functions.dates import EPOCH, is_run
-from draftmill.operators.runs import list_runs
-from draftmill.plans.feeds import export, landing, pages, staging, stat_lines
+from draftmill.functions.dates import EPOCH, is_run, on_day
+from draftmill.operators.runs import closing_runs, list_runs
+from draftmill.plans.feeds import database_loads, export, landing, pages, staging, stat_lines
+from draftmill.plans.feeds.day_loads import DayLoad
 from draftmill.schemas import (
     BASKETBALL_LISTS,
     FOOTBALL_LISTS,
@@ -19,9 +23,9 @@ from draftmill.sources.database import Database
 from draftmill.sources.lake import Lake
 from draftmill.sources.league_documents import parse_documents, roster_rows, unusable_documents
 from draftmill.sources.registry import read_registry
-from draftmill.sources.scratch import scratch_folder
+from draftmill.sources.scratch import materialize, scratch_folder
 from draftmill.sources.tables import read_table
-from draftmill.sources.warehouse import REPORTS, open_warehouse
+from draftmill.sources.warehouse import open_warehouse
 
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +54,8 @@ def football_projections_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_rosters_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The league documents as one row per team and rostered player; unusable ones are reported."""
-    parsed = parse_documents(read_table(spark, data_dir, "league_documents"))
-    report = open_warehouse(spark, root).table(REPORTS, "unusable_documents")
-    report.replace(unusable_documents(parsed))
+    parsed = materialize(parse_documents(read_table(spark, data_dir, "league_documents")))
+    landing.report_by_day(open_warehouse(spark, root), "unusable_documents", unusable_documents(parsed), parsed)
     return roster_rows(parsed)
 
 
@@ -71,26 +74,43 @@ def csv_scan(spark: SparkSession, data_dir: str, lake_root: str | None = None) -
     return records.select("file_id", "row_idx", "endpoint", "column_names", "cells", "field_count")
 
 
+def _deliveries(spark: SparkSession, data_dir: str, lake_root: str | None) -> DataFrame | Lake:
+    return Lake(spark, lake_root) if lake_root else read_table(spark, data_dir, "lake_files")
+
+
 def scrape_to_lake(
-    spark: SparkSession, data_dir: str, root: str | None = None, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    lake_root: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Extract all fourteen feeds, land them as dated CSV, and list the objects written."""
-    warehouse = open_warehouse(spark, root)
-    return landing.land_feeds(
-        read_table(spark, data_dir, "feed_pages"),
-        read_table(spark, data_dir, "league_documents"),
-        read_registry(spark, data_dir),
-        Lake(spark, lake_root or f"{warehouse.root.uri}/lake"),
-        warehouse,
-    )
+    """Extract all fourteen feeds, of one day or of all, land them as dated CSV, and list the objects written."""
+    warehouse, registry = open_warehouse(spark, root), read_registry(spark, data_dir)
+    lake = Lake(spark, lake_root or f"{warehouse.root.uri}/lake")
+    wanted = on_day(run_date) if run_date else F.lit(True)
+    sources = (read_table(spark, data_dir, name).where(wanted) for name in ("feed_pages", "league_documents"))
+    return landing.describe_objects(lake, landing.land_feeds(*sources, registry, lake, warehouse), registry)
 
 
 def lake_to_staging(
-    spark: SparkSession, data_dir: str, root: str | None = None, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    lake_root: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Replace each feed's staging table with its newest delivery, and profile what was stored."""
-    files = _landed_files(spark, data_dir, lake_root)
-    return staging.load_staging(files, read_registry(spark, data_dir), open_warehouse(spark, root))
+    """Replace each feed's staging table with its newest delivery, or that of one day, and profile what was stored."""
+    source = _deliveries(spark, data_dir, lake_root)
+    return staging.load_staging(source, read_registry(spark, data_dir), open_warehouse(spark, root), run_date)
+
+
+def land_and_stage_day(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Land and stage one day, or each day from the newest back, and measure the staging tables after each."""
+    load = DayLoad.from_tables(spark, data_dir, root)
+    return load.run([run_date] if run_date else load.days()[::-1])
 
 
 def schema_conform_rejects(
@@ -108,14 +128,35 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str, root: str | None =
     return export.export_runs(rosters.select("run_at", "row_id", *columns_of(ROSTER_FIELDS)), ["row_id"], folder)
 
 
+def _opened(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    return nullcontext(database) if database else Database.of_session(spark)
+
+
 def staging_database_reload(
     spark: SparkSession, data_dir: str, root: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Load the overall list's last two runs into a database table in turn, and return that table."""
-    database = database or Database.of_session(spark)
     warehouse = open_warehouse(spark, root)
     overall = read_table(spark, data_dir, "basketball_projections").where(F.col("endpoint") == "overall")
     fields = (Field("row_id", "row_id", "bigint"), *PROJECTION_FIELDS)
-    for run_at in list_runs(overall)[-2:] or [EPOCH]:
-        staging.load_database_table(overall.where(is_run(run_at)), fields, database, "overall", warehouse)
-    return database.read(spark, "overall", split_by="row_id")
+    with _opened(spark, database) as database:
+        for run_at in list_runs(overall)[-2:] or [EPOCH]:
+            database_loads.load_database_table(overall.where(is_run(run_at)), fields, database, "overall", warehouse)
+        return materialize(database.read(spark, "overall", split_by="row_id"))
+
+
+def lake_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    lake_root: str | None = None,
+    run_date: date | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Load every feed into a database's staging schema, for one day or each in turn, and return what it holds."""
+    source, registry = _deliveries(spark, data_dir, lake_root), read_registry(spark, data_dir)
+    warehouse = open_warehouse(spark, root)
+    with _opened(spark, database) as database:
+        for day in [run_date] if run_date else closing_runs(list_runs(_landed_files(spark, data_dir, lake_root))):
+            database_loads.load_database(source, registry, database, warehouse, day)
+        return materialize(database_loads.stored_values(spark, registry, database))

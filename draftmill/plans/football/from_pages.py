@@ -2,19 +2,18 @@
 
 The pages carry neither ids, ownership nor usable point totals. So players are known by name, all of them
 count, and their points are computed from the projected statistics. This job lands the same endpoints as
-the one on rankings, with other fields, and therefore needs a root of its own.
+the one on rankings, with other fields. It has its own lake and namespaces, so the two can share a root.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftmill.functions.dates import in_runs, run_literal
+from draftmill.functions.dates import in_runs
 from draftmill.functions.numbers import reported, weighted_sum
-from draftmill.operators.selection import first_per_key
 from draftmill.operators.snapshots import DAY, dated, with_deltas
 from draftmill.plans.daily import DailyJob, Extraction, Feed, row_counts
 from draftmill.plans.feeds import pages
@@ -56,25 +55,11 @@ def scored_players(
     ).distinct()
 
 
-def documents_as_of(parsed: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """For each of `runs`, every league's latest usable document at that time, under that `run_at`.
-
-    Leagues are fetched on a schedule of their own, so a run of pages need not have documents itself.
-    """
-    usable = first_per_key(parsed.where(F.col("problem").isNull()), ["run_at", "league_id"], [F.desc("doc_id")])
-    dated_documents = usable.withColumn(
-        "replaced_at", F.lead("run_at").over(Window.partitionBy("league_id").orderBy("run_at"))
-    )
-    served_runs = F.filter(
-        F.array(*map(run_literal, runs)).cast("array<timestamp_ntz>"),
-        lambda run: (run >= F.col("run_at")) & F.coalesce(run < F.col("replaced_at"), F.lit(True)),
-    )
-    return dated_documents.withColumn("run_at", F.explode(served_runs)).drop("replaced_at")
-
-
 class PagesBuild(FootballBuild):
     """The five models over staged stat projections."""
 
+    namespace = "football_pages"
+    staging = "football_pages_staging"
     history_key = "player_name"
     players = staticmethod(scored_players)
 
@@ -89,24 +74,25 @@ class PagesDailyJob(DailyJob):
     """Stat projection pages and league documents to CSV lake, staging tables and the five models."""
 
     build_class = PagesBuild
+    lake_folder = "football_pages_lake"
 
     def __init__(self, feed_pages: DataFrame, documents: DataFrame, registry: Registry, root: str | None):
-        super().__init__(feed_pages.where(F.col("endpoint").isin(*FOOTBALL_LISTS)), root)
+        super().__init__([feed_pages.where(F.col("endpoint").isin(*FOOTBALL_LISTS)), documents], root)
         self.documents = documents
         self.registry = registry
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, root: str | None) -> Self:
-        tables = (read_table(spark, data_dir, name) for name in ("feed_pages", "league_documents"))
+        tables = (read_table(spark, data_dir, name) for name in ("feed_pages", "page_league_documents"))
         return cls(*tables, read_registry(spark, data_dir), root)
 
     def extract(self, runs: Sequence[datetime]) -> Extraction:
         tables = materialize(pages.extract_tables(self.source.where(in_runs(runs))))
-        parsed = materialize(parse_documents(self.documents))
+        parsed = materialize(parse_documents(self.documents.where(in_runs(runs))))
         projections = pages.football_projections(tables)
         feeds = [
             Feed(FOOTBALL_LISTS, FOOTBALL_PROJECTION_FIELDS, projections),
-            Feed(("league",), ROSTER_FIELDS, league_feed(documents_as_of(parsed, runs))),
+            Feed(("league",), ROSTER_FIELDS, league_feed(parsed)),
         ]
         reports = {
             "feeds": row_counts(feeds),

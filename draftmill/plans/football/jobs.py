@@ -50,7 +50,7 @@ class FootballDailyJob(DailyJob):
     build_class = FootballBuild
 
     def __init__(self, rankings: DataFrame, documents: DataFrame, root: str | None):
-        super().__init__(rankings, root)
+        super().__init__([rankings, documents], root)
         self.documents = documents
 
     @classmethod

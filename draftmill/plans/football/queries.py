@@ -12,6 +12,7 @@ from draftmill.functions.dates import is_run
 from draftmill.operators.runs import latest_run, list_runs
 from draftmill.operators.snapshots import daily_snapshots
 from draftmill.plans.football import from_pages, jobs, models, reports, trends
+from draftmill.plans.football.tasks import FootballTasks
 from draftmill.sources.tables import read_table
 from draftmill.sources.warehouse import open_warehouse
 
@@ -20,12 +21,9 @@ def _rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "football_rankings")
 
 
-def latest_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, whole_history: bool = True
-) -> jobs.RankingsBuild:
-    """The build of the rankings' latest run, with the earlier runs already in the history."""
-    warehouse = open_warehouse(spark, root)
-    return jobs.RankingsBuild.catch_up(warehouse, [_rankings(spark, data_dir)], whole_history)
+def latest_build(spark: SparkSession, data_dir: str, root: str | None = None) -> jobs.RankingsBuild:
+    """The build of the rankings' latest run, with the history already up to date."""
+    return jobs.RankingsBuild.catch_up(open_warehouse(spark, root), [_rankings(spark, data_dir)])
 
 
 def football_daily_run(
@@ -44,6 +42,15 @@ def football_pages_to_valuations(
     return models.with_roster_entries(build.read("valuations"), build.rosters())
 
 
+def football_task_chain(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take every run of the football pages through seven separate tasks, and value each fantasy team."""
+    root = open_warehouse(spark, root).root.uri
+    tasks = FootballTasks.from_tables(spark, data_dir, root)
+    for run_at in tasks.runs():
+        tasks.run_chain(run_at)
+    return tasks.team_values()
+
+
 def football_players(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return the merged position rankings of every run."""
     table = open_warehouse(spark, root).table(jobs.NAMESPACE, "players")
@@ -58,7 +65,7 @@ def football_teams(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def football_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return one snapshot of the players per day."""
-    return latest_build(spark, data_dir, root).run(stop_after="history").read("history")
+    return latest_build(spark, data_dir, root).read("history")
 
 
 def football_benchmarks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -69,7 +76,7 @@ def football_benchmarks(spark: SparkSession, data_dir: str, root: str | None = N
 
 def football_valuations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each current player's value over position and FLEX, with recent score changes."""
-    return latest_build(spark, data_dir, root, whole_history=False).run().read("valuations")
+    return latest_build(spark, data_dir, root).run(resume=True).read("valuations")
 
 
 def football_valuations_backfill(

@@ -71,9 +71,9 @@ def traded_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basketball_model_tests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the basketball models and run their uniqueness and not-null tests."""
-    return staged.model_tests(basketball.latest_build(spark, data_dir, root).run())
+    return staged.model_tests(basketball.latest_build(spark, data_dir, root).run(resume=True))
 
 
 def football_model_tests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the football models and run their uniqueness and not-null tests."""
-    return staged.model_tests(football.latest_build(spark, data_dir, root).run())
+    return staged.model_tests(football.latest_build(spark, data_dir, root).run(resume=True))

@@ -10,7 +10,13 @@ FOOTBALL_LISTS = ("qb", "rb", "wr", "te")
 FOOTBALL_ENDPOINTS = (*FOOTBALL_LISTS, "league")
 
 # Declared field types and the Spark types that hold them. A declared float has eight bytes.
-SPARK_TYPES = {"varchar": "string", "float": "double", "integer": "int", "bigint": "bigint"}
+SPARK_TYPES = {
+    "varchar": "string",
+    "float": "double",
+    "integer": "int",
+    "bigint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
@@ -149,6 +155,7 @@ TABLE_SCHEMAS = {
     "feed_pages": f"page_id bigint, {_DELIVERY}, endpoint string, url string, html string",
     "lake_files": f"file_id bigint, {_DELIVERY}, endpoint string, csv_text string",
     "league_documents": f"doc_id bigint, {_DELIVERY}, league_id bigint, json_text string",
+    "page_league_documents": f"doc_id bigint, {_DELIVERY}, league_id bigint, json_text string",
     "basketball_projections": f"row_id bigint, {_DELIVERY}, endpoint string, {_ddl(PROJECTION_FIELDS)}",
     "basketball_stats": f"row_id bigint, {_DELIVERY}, {_ddl(STATS_FIELDS)}",
     "season_sheets": f"row_id bigint, season int, {_PRINTED_STATS}",

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftmill.schemas import Field, columns_of
-from draftmill.sources.scratch import materialize, runs_in_one_process
+from draftmill.sources.scratch import materialize, release, runs_in_one_process
 
 URL_SETTING = "spark.draftmill.database.url"
 
-_NUMERIC_SQL_TYPES = {"float": "DOUBLE PRECISION", "integer": "INTEGER", "bigint": "BIGINT"}
+_SQL_TYPES = {"float": "DOUBLE PRECISION", "integer": "INTEGER", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
+_TABLE_NAME = re.compile(r"(?:[A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
+# The SQL state by which Derby reports that it has dropped a database.
+_DROPPED = "08006"
 _ORDINAL = "load_ordinal"
 
 
@@ -35,34 +40,48 @@ class Database:
     units_per_character: int = 1
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name, or else one inside this process."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url) if url else cls.in_process(spark)
+    @contextmanager
+    def of_session(cls, spark: SparkSession) -> Iterator[Database]:
+        """The database that the session's settings name, or else one that lasts as long as the block.
 
-    @classmethod
-    def in_process(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. It opens no port, so executors elsewhere cannot see it."""
+        That one is an in-memory Derby database. It opens no port, so executors elsewhere cannot see it.
+        """
+        if url := spark.conf.get(URL_SETTING, None):
+            yield cls(url)
+            return
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2, units_per_character=2)
+        url, connect = f"jdbc:derby:memory:{uuid4().hex}", spark._jvm.java.sql.DriverManager.getConnection
+        connect(f"{url};create=true").close()
+        try:
+            yield cls(url, connections=2, units_per_character=2)
+        finally:
+            try:
+                connect(f"{url};drop=true")
+            except Py4JJavaError as signal:
+                if signal.java_exception.getSQLState() != _DROPPED:
+                    raise
 
-    def reload(self, rows: DataFrame, table: str, fields: Sequence[Field]) -> None:
-        """Make `rows` the content of the table, which is created if absent and otherwise keeps its types.
+    def reload(self, rows: DataFrame, table: str, fields: Sequence[Field], has_copies: bool = True) -> None:
+        """Make `rows` the content of `[schema.]table`, which is created if absent and otherwise keeps its types.
 
         Tasks insert into a work table, and one transaction then moves the rows over, so a failure leaves
-        the earlier rows. A task that is retried after its commit inserts twice; each row carries a fixed
-        ordinal by which the move drops those repeats, while true copies in `rows` stay.
+        the earlier rows. A task that is retried after its commit inserts twice, so the move drops repeats.
+        For true copies in `rows` to stay, each row first gets a fixed ordinal, unless `has_copies` is off.
         """
-        numbered = materialize(
-            rows.select(*columns_of(fields), F.monotonically_increasing_id().alias(_ORDINAL))
-        )
+        if not _TABLE_NAME.fullmatch(table):
+            raise ValueError(f"{table!r} cannot name a database table")
+        ordinal = F.monotonically_increasing_id() if has_copies else F.lit(0)
+        numbered = rows.select(*columns_of(fields), ordinal.alias(_ORDINAL))
+        numbered = materialize(numbered) if has_copies else numbered
         work_table = f"{table}_load_{uuid4().hex[:8]}"
         types = {f'"{item.column}"': self._sql_type(item) for item in fields}
         definition = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
         casts = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items())
         names = ", ".join(types)
+        with self._transaction(rows.sparkSession) as statement:
+            _create_schema(statement, table)
         try:
             writer = numbered.coalesce(self.connections).write.option("batchsize", self.batch_size)
             writer.jdbc(self.url, work_table, properties=dict(self.properties))
@@ -75,6 +94,7 @@ class Database:
                     f'FROM (SELECT DISTINCT "{_ORDINAL}", {casts} FROM {work_table}) loaded'
                 )
         finally:
+            release(numbered)
             with self._transaction(rows.sparkSession) as statement:
                 if _table_exists(statement, work_table):
                     statement.execute(f"DROP TABLE {work_table}")
@@ -85,13 +105,17 @@ class Database:
             bounds = statement.executeQuery(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return spark.read.jdbc(
+        return spark.read.option("preferTimestampNTZ", True).jdbc(
             self.url, table, split_by, lowest, highest, self.connections, properties=dict(self.properties)
         )
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._transaction(spark) as statement:
+            return _table_exists(statement, table)
+
     def _sql_type(self, item: Field) -> str:
         if not item.is_text:
-            return _NUMERIC_SQL_TYPES[item.data_type]
+            return _SQL_TYPES[item.data_type]
         if item.max_width is None:
             raise ValueError(f"text column {item.column} needs a width")
         return f"VARCHAR({item.max_width * self.units_per_character})"
@@ -111,13 +135,23 @@ class Database:
             connection.close()
 
 
+def _stored_name(connection: JavaObject, table: str) -> tuple[str, str]:
+    """The schema and the name of a table as the database's catalog spells them."""
+    stored = table.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else table.lower()
+    schema, _, name = stored.rpartition(".")
+    return schema or connection.getSchema(), name
+
+
 def _table_exists(statement: JavaObject, table: str) -> bool:
     connection = statement.getConnection()
-    metadata = connection.getMetaData()
-    stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table.lower()
-    schema, _, name = stored_name.rpartition(".")
-    matches = metadata.getTables(None, schema or connection.getSchema(), name, None)
-    try:
+    with closing(connection.getMetaData().getTables(None, *_stored_name(connection, table), None)) as matches:
         return matches.next()
-    finally:
-        matches.close()
+
+
+def _create_schema(statement: JavaObject, table: str) -> None:
+    connection = statement.getConnection()
+    schema, _ = _stored_name(connection, table)
+    with closing(connection.getMetaData().getSchemas(None, schema)) as matches:
+        exists = matches.next()
+    if "." in table and not exists:
+        statement.execute(f"CREATE SCHEMA {schema}")

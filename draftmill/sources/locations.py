@@ -19,6 +19,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def qualified_uri(self) -> str:
+        """The absolute form, with the file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

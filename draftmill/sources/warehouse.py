@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,12 @@ STAGING = "staging"
 QUARANTINE = "quarantine"
 REPORTS = "reports"
 
+LOAD_DATE = "load_date"
+
+
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
 
 class PartitionedTable:
     """A table partitioned by `column`, a day or a numbered bucket, and optionally by more columns within."""
@@ -42,19 +47,18 @@ class PartitionedTable:
         names = set(self.location.names()) if partitions and self.exists() else ()
         return [value for value in partitions if self._folder(value) in names]
 
-    def days(self) -> list[date]:
-        """The partitions of a table that is partitioned by day, in order."""
-        return [date.fromisoformat(name.removeprefix(f"{self.column}=")) for name in self.location.names()]
-
     def _folder(self, partition: object) -> str:
         return f"{self.column}={partition}"
 
+    def _schema(self) -> StructType | None:
+        stored = self._schema_file.read_text()
+        return None if stored is None else StructType.fromJson(json.loads(stored))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions, without even listing the files of the others."""
-        stored_schema = self._schema_file.read_text()
-        if stored_schema is None:
+        schema = self._schema()
+        if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.location.uri}")
-        schema = StructType.fromJson(json.loads(stored_schema))
         root = self.location.uri
         paths = [root] if partitions is None else [f"{root}/{self._folder(value)}" for value in self.stored(partitions)]
         rows = self.location.spark.read.schema(schema).option("basePath", root).parquet(*paths)
@@ -62,20 +66,25 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, creating the table on first use."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, partitionBy=self._partition_columns)
-        schema = rows.schema.toNullable().json()
-        if self._schema_file.read_text() != schema:
-            self._schema_file.write_text(schema)
+        self.replace(rows, [])
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make `rows` the content of the given partitions; one that gets no row is emptied."""
+        """Make `rows` the content of the given partitions; one that gets no row is emptied.
+
+        Columns can change only if no stored partition stays. Otherwise this raises before it writes.
+        """
+        schema, stored_schema = rows.schema.toNullable(), self._schema()
         folders = [self.location / self._folder(value) for value in self.stored(partitions)]
+        if stored_schema and _columns(stored_schema) != _columns(schema) and len(self.location.names()) > len(folders):
+            raise ValueError(f"{self.location.uri} holds {stored_schema.simpleString()}, not {schema.simpleString()}")
         files_before = [folder.names() for folder in folders]
-        self.overwrite(rows)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.uri, partitionBy=self._partition_columns)
         for folder, files in zip(folders, files_before):
             if files and folder.names() == files:
                 rows.drop(self.column).limit(0).write.mode("overwrite").parquet(folder.uri)
+        if stored_schema != schema:
+            self._schema_file.write_text(schema.json())
 
     def merge(
         self, rows: DataFrame, partitions: Collection, resolve: Callable[[DataFrame], DataFrame]
@@ -102,10 +111,9 @@ class Table:
     def read(self) -> DataFrame:
         return self._stored.read().drop(self._COLUMN)
 
-    def replace(self, rows: DataFrame, keep_if_empty: bool = False) -> Table:
+    def replace(self, rows: DataFrame) -> Table:
         """Replace all rows, creating the table on first use."""
-        labelled = rows.withColumn(self._COLUMN, F.lit(self._PARTITION))
-        self._stored.replace(labelled, [] if keep_if_empty else [self._PARTITION])
+        self._stored.replace(rows.withColumn(self._COLUMN, F.lit(self._PARTITION)), [self._PARTITION])
         return self
 
 
@@ -135,17 +143,33 @@ class Warehouse:
     def partitioned_table(self, namespace: str | None, name: str, *columns: str) -> PartitionedTable:
         return PartitionedTable(self.location(namespace, name), *columns)
 
+    def daily_table(self, namespace: str | None, name: str) -> PartitionedTable:
+        """A table by `load_date`, for what a daily task has to say about its own day."""
+        return self.partitioned_table(namespace, name, LOAD_DATE)
+
     def publish(self, namespace: str | None, name: str, table: Table | PartitionedTable) -> None:
-        """Make a stored table readable as `namespace.name` through the session's catalog."""
+        """Make a stored table readable as `namespace.name` through the session's catalog.
+
+        An entry of that name with another location or other columns is replaced; its files stay. A view or a
+        managed table is never replaced, since dropping it would lose something.
+        """
         database = self.namespace(namespace)
-        arguments = {"database": database, "table": f"{database}.{name}"}
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", arguments)
-        catalog = self.spark.catalog
-        if not catalog.tableExists(arguments["table"]):
-            catalog.createTable(arguments["table"], table.location.uri, "parquet")
+        entry, catalog = f"{database}.{name}", self.spark.catalog
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        if catalog.tableExists(entry) and not self._describes(entry, table):
+            if catalog.getTable(entry).tableType != "EXTERNAL":
+                raise ValueError(f"{entry} is taken by a view or a managed table")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [entry])
+        if not catalog.tableExists(entry):
+            catalog.createTable(entry, table.location.qualified_uri, "parquet")
         if isinstance(table, PartitionedTable):
-            catalog.recoverPartitions(arguments["table"])
-        catalog.refreshTable(arguments["table"])
+            catalog.recoverPartitions(entry)
+        catalog.refreshTable(entry)
+
+    def _describes(self, entry: str, table: Table | PartitionedTable) -> bool:
+        details = json.loads(self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [entry]).first()[0])
+        same_columns = _columns(self.spark.table(entry).schema) == _columns(table.read().schema)
+        return same_columns and details.get("location") == table.location.qualified_uri
 
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:

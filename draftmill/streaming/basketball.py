@@ -15,37 +15,59 @@ from draftmill.plans.basketball import models
 from draftmill.plans.basketball.jobs import NAMESPACE
 from draftmill.schemas import BASKETBALL_LISTS, PROJECTION_FIELDS, columns_of
 from draftmill.sources.csv_text import data_records, with_header
-from draftmill.sources.warehouse import REPORTS, Warehouse
-from draftmill.streaming.batches import STATE, BatchLog, cached, drain
+from draftmill.sources.lake import Lake
+from draftmill.sources.warehouse import REPORTS, PartitionedTable, Warehouse
+from draftmill.streaming.batches import STATE, BatchLog, cached, drain, listed_files
 
 
 def follow_lake_history(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep one row per list, player and day from a stream of landed files, such as `Lake.watch()`.
+    """Keep one row per list, player and day from a stream shaped like the table of landed files.
 
     The day's latest run wins, and within it the first record. Records without a player are listed in
     `reports.records_without_player`.
     """
-    history = warehouse.partitioned_table(NAMESPACE, "projection_history", DAY)
-    set_aside = BatchLog(warehouse, REPORTS, "records_without_player")
-    key = [DAY, "endpoint", "player"]
-    # A lake folder does not say when in the day a run was, so there the file written last wins.
-    recency = [name for name in ("run_at", "modified_at") if name in files.columns]
-    winners = partial(first_per_key, keys=key, order=[*map(F.desc, recency), "file_id", "row_idx"])
+    drain(files, warehouse, "basketball_projection_history", partial(_add_to_history, warehouse))
+    return _read_history(warehouse)
+
+
+def follow_lake(lake: Lake, warehouse: Warehouse, max_files_per_batch: int = 10_000) -> DataFrame:
+    """Like `follow_lake_history`, for the files that appear in a lake. Of a day's files, the one written last wins.
+
+    Files that were moved or removed before they could be read are listed in `reports.vanished_files`.
+    """
+    name, vanished = "basketball_lake_history", BatchLog(warehouse, REPORTS, "vanished_files")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            named = batch.dropna(subset="player").withColumn(DAY, run_day())
-            steps = [
-                partial(history.merge, named, distinct_values(named, DAY), winners),
-                partial(set_aside.append, batch.where(F.isnull("player")), batch_id),
-            ]
-            run_together(warehouse.spark, steps)
+            vanished.append(lake.vanished(batch, listed_files(warehouse, name, batch_id)), batch_id)
+            _add_to_history(warehouse, lake.arrivals(batch), batch_id)
+
+    drain(lake.watch(max_files_per_batch), warehouse, name, apply_batch)
+    return _read_history(warehouse)
 
+
+def _history(warehouse: Warehouse) -> PartitionedTable:
+    return warehouse.partitioned_table(NAMESPACE, "projection_history", DAY)
+
+
+def _read_history(warehouse: Warehouse) -> DataFrame:
+    return _history(warehouse).read().select("endpoint", "player", DAY, "run_at", *columns_of(PROJECTION_FIELDS[1:]))
+
+
+def _add_to_history(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
+    recency = [name for name in ("run_at", "modified_at") if name in files.columns]
+    order = [*map(F.desc, recency), "file_id", "row_idx"]
+    winners = partial(first_per_key, keys=[DAY, "endpoint", "player"], order=order)
     headed = with_header(files.where(F.col("endpoint").isin(*BASKETBALL_LISTS)))
-    records = data_records(with_positions(headed, [field.name for field in PROJECTION_FIELDS]))
-    typed = typed_columns(with_texts(records), PROJECTION_FIELDS, ["endpoint", *recency, "file_id", "row_idx"])
-    drain(typed, warehouse, "basketball_projection_history", apply_batch)
-    return history.read().select("endpoint", "player", DAY, "run_at", *columns_of(PROJECTION_FIELDS[1:]))
+    records = with_texts(data_records(with_positions(headed, [field.name for field in PROJECTION_FIELDS])))
+    set_aside = BatchLog(warehouse, REPORTS, "records_without_player")
+    with cached(typed_columns(records, PROJECTION_FIELDS, ["endpoint", *recency, "file_id", "row_idx"])) as typed:
+        named = typed.dropna(subset="player").withColumn(DAY, run_day())
+        steps = [
+            partial(_history(warehouse).merge, named, distinct_values(named, DAY), winners),
+            partial(set_aside.append, typed.where(F.isnull("player")), batch_id),
+        ]
+        run_together(warehouse.spark, steps)
 
 
 def follow_scores(projections: DataFrame, stats: DataFrame, warehouse: Warehouse) -> DataFrame:

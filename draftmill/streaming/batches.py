@@ -12,6 +12,8 @@ from draftmill.sources.warehouse import Warehouse
 
 STATE = "stream_state"
 
+COMPACT_EVERY = 32
+
 _PARTITIONS = ("run_date", "batch_id")
 
 
@@ -25,6 +27,14 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, apply_batch: Calla
     writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
 
+def listed_files(warehouse: Warehouse, name: str, batch_id: int) -> DataFrame:
+    """The URIs that the file source of a drained stream listed for a batch, from the stream's checkpoint."""
+    entries = warehouse.location("checkpoints", name) / f"sources/0/{batch_id}"
+    entries = entries.uri if entries.exists() else f"{entries.uri}.compact"
+    log = warehouse.spark.read.schema("path string, batchId bigint").json(entries)
+    return log.where(F.col("batchId") == batch_id).select("path")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep costly rows while a batch uses them several times. Spark recomputes whatever an executor loses."""
@@ -59,3 +69,30 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*_PARTITIONS)
+
+
+class VersionedTable:
+    """A table to which a batch adds only new versions of some rows. `resolve` picks the current ones of all.
+
+    Batches write to a ring of slots. When the ring is full, its current rows are folded into a base table, and
+    later batches reuse the slots. `resolve` must therefore also drop repeats, which makes a repeated batch harmless.
+    A stored table must keep its number of slots.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, namespace: str, name: str, resolve: Callable[[DataFrame], DataFrame], slots: int
+    ):
+        self._base = warehouse.table(namespace, name)
+        self._recent = warehouse.partitioned_table(namespace, f"{name}_recent", "slot")
+        self._resolve = resolve
+        self._slots = slots
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        slot = batch_id % self._slots
+        self._recent.overwrite(rows.withColumn("slot", F.lit(slot)))
+        if slot == self._slots - 1:
+            self._base.replace(self.read())
+
+    def read(self) -> DataFrame:
+        recent = self._recent.read().drop("slot")
+        return self._resolve(recent.unionByName(self._base.read()) if self._base.exists() else recent)

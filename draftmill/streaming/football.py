@@ -1,7 +1,5 @@
 """Football tables that follow the ranking rows and the league documents."""
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +7,8 @@ from pyspark.sql import functions as F
 
 from draftmill.concurrency import run_together
 from draftmill.functions.dates import run_day
-from draftmill.functions.literals import constant
 from draftmill.functions.numbers import reported
+from draftmill.operators.joins import lookup_join
 from draftmill.operators.levels import leading_scores, levels_of_leaders, long_scores
 from draftmill.operators.runs import distinct_values
 from draftmill.operators.selection import first_per_key, newest_per_key
@@ -19,13 +17,10 @@ from draftmill.plans.football import models
 from draftmill.plans.football.jobs import NAMESPACE
 from draftmill.sources.league_documents import parse_documents, roster_rows, unusable_documents
 from draftmill.sources.warehouse import REPORTS, Warehouse
-from draftmill.streaming.batches import STATE, BatchLog, cached, drain
+from draftmill.streaming.batches import COMPACT_EVERY, STATE, BatchLog, VersionedTable, cached, drain
 
 ALERT_THRESHOLD_PCT = 10
 
-# The roster table is rewritten one bucket of leagues at a time. A stored table must keep its number.
-LEAGUE_BUCKETS = 16
-
 
 def follow_history(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep, per player id and day, the rows of the latest run that holds the id, whenever they arrive."""
@@ -59,69 +54,67 @@ def follow_benchmarks(rankings: DataFrame, warehouse: Warehouse) -> DataFrame:
     return levels.read().drop(DAY)
 
 
-def follow_alerts(rankings: DataFrame, warehouse: Warehouse, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
+def follow_alerts(
+    rankings: DataFrame,
+    warehouse: Warehouse,
+    threshold_pct: float = ALERT_THRESHOLD_PCT,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Keep an alert for every projection that moved by the threshold since the player's previous one.
 
-    A late row can add, change or withdraw alerts from its own day on. Each day's state also holds every
-    player's last observation from before that day, so a batch never reads further back than one day.
+    A late row can add, change or withdraw the alerts of its own observation and of the player's next one. A batch
+    compares only its own players again, and writes at most those two moves for each of its rows.
     """
-    observations = warehouse.partitioned_table(STATE, "football_observations", DAY)
-    alerts = warehouse.partitioned_table(NAMESPACE, "projection_alerts", DAY)
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        new_days, stored_days = distinct_values(batch, DAY), observations.days()
-        first_day = min(new_days, default=date.max)
-        affected = sorted(day for day in {*new_days, *stored_days} if day >= first_day)
-        day_before = [day for day in stored_days if day < first_day][-1:]
-        observations.merge(batch, [*day_before, *affected], partial(_observations_by_day, days=affected))
-        alerts.replace(_large_moves(observations.read(affected), threshold_pct), affected)
-
-    rows = rankings.select("player_id", "run_at", "row_id", "ppr_projs", run_day().alias(DAY)).dropna()
-    drain(rows, warehouse, "football_projection_alerts", apply_batch)
-    return alerts.read().drop(DAY)
+    observations = BatchLog(warehouse, STATE, "football_observations")
+    latest = partial(first_per_key, keys=["run_at", "player_id"], order=[F.desc("version")])
+    moves = VersionedTable(warehouse, NAMESPACE, "projection_moves", latest, compact_every)
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        observations.append(batch, batch_id)
+        known = lookup_join(observations.read(), batch.select("player_id").distinct(), ["player_id"], "left_semi")
+        rows = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        moves.append(_touched_moves(rows).withColumn("version", F.lit(batch_id)), batch_id)
 
-def _observations_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each player's first row of a run, under each of `days` from its own through that of their next run."""
-    next_day = F.lead(run_day()).over(Window.partitionBy("player_id").orderBy("run_at"))
-    observed = first_per_key(rows, ["run_at", "player_id"], ["row_id"]).withColumn("next_day", next_day)
-    calendar = constant([day.isoformat() for day in days], "array<date>")
-    needed_on = F.filter(calendar, lambda day: day.between(run_day(), F.coalesce("next_day", day)))
-    return observed.withColumn(DAY, F.explode(needed_on)).drop("next_day")
+    rows = rankings.select("player_id", "run_at", "row_id", "ppr_projs").dropna()
+    drain(rows, warehouse, "football_projection_alerts", apply_batch)
+    return moves.read().where(F.abs("change_pct") >= threshold_pct).drop("version")
 
 
-def _large_moves(observations: DataFrame, threshold_pct: float) -> DataFrame:
-    within_day = Window.partitionBy("player_id", DAY).orderBy("run_at")
+def _touched_moves(rows: DataFrame) -> DataFrame:
+    """The changes between a player's successive observations of which either `is_new`."""
+    timeline = Window.partitionBy("player_id").orderBy("run_at")
     ppr, previous = F.col("ppr_projs"), F.col("previous_ppr")
-    compared = observations.select(
-        DAY,
+    compared = first_per_key(rows, ["run_at", "player_id"], ["row_id", F.desc("is_new")]).select(
         "player_id",
         "run_at",
-        F.lag("run_at").over(within_day).alias("previous_run_at"),
-        F.lag(ppr).over(within_day).alias("previous_ppr"),
+        F.lag("run_at").over(timeline).alias("previous_run_at"),
+        F.lag(ppr).over(timeline).alias("previous_ppr"),
         ppr,
+        (F.col("is_new") | F.lag("is_new").over(timeline)).alias("touched"),
     )
     change = F.when(previous > 0, reported(100 * (ppr - previous) / previous))
-    return compared.withColumn("change_pct", change).where(F.abs("change_pct") >= threshold_pct)
+    return compared.where(F.col("touched") & previous.isNotNull()).drop("touched").withColumn("change_pct", change)
 
 
-def follow_rosters(documents: DataFrame, warehouse: Warehouse, buckets: int = LEAGUE_BUCKETS) -> DataFrame:
-    """Keep the roster rows of each league's newest usable document; the others go to a report."""
-    rosters = warehouse.partitioned_table(NAMESPACE, "current_rosters", "league_bucket")
-    unusable = BatchLog(warehouse, REPORTS, "unusable_streamed_documents")
+def follow_rosters(documents: DataFrame, warehouse: Warehouse, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Keep the roster rows of each league's newest usable document; the others go to a report.
+
+    A batch writes only the rosters that it brings.
+    """
 
     def newest_documents(rows: DataFrame) -> DataFrame:
         versioned = rows.withColumn("version", F.struct("run_at", "doc_id"))
         return newest_per_key(versioned, ["league_id"], "version").drop("version").distinct()
 
+    rosters = VersionedTable(warehouse, NAMESPACE, "current_rosters", newest_documents, compact_every)
+    unusable = BatchLog(warehouse, REPORTS, "unusable_streamed_documents")
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            bucket = F.pmod(F.xxhash64("league_id"), F.lit(buckets)).cast("int").alias("league_bucket")
             usable = batch.where(F.isnull("problem"))
             newest = first_per_key(usable, ["league_id"], [F.desc("run_at"), F.desc("doc_id")])
-            rows = roster_rows(newest).select("*", bucket)
             steps = [
-                partial(rosters.merge, rows, distinct_values(usable, bucket), newest_documents),
+                partial(rosters.append, roster_rows(newest), batch_id),
                 partial(unusable.append, unusable_documents(batch), batch_id),
             ]
             run_together(warehouse.spark, steps)

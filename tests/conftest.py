@@ -15,7 +15,7 @@ from draftmill.sources.warehouse import Warehouse
 from tests.support import sample_dir
 
 ALWAYS_FILLED = {"run_at", "arrived_at", "endpoint", "url", "league_id", "season"}
-WITHOUT_COPIES = {"lake_files", "league_documents"}
+WITHOUT_COPIES = {"lake_files", "league_documents", "page_league_documents"}
 HOT_VALUES = {"team": "FA", "league_id": 1, "player_team_id": "FA", "mins": 0.0, "ppr_projs": 50.0}
 
 

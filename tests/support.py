@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import tomllib
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -11,14 +12,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from draftmill import plain_sql
 from draftmill.functions.literals import constant_rows
 from draftmill.schemas import TABLE_SCHEMAS
 
+RESULT_SHAPES = tomllib.loads((Path(__file__).parent / "result_shapes.toml").read_text())
+
 
 def sample_dir(size: str = "sf0.01") -> str:
     """The folder of one size of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -48,6 +54,14 @@ def plain_result(data_dir: str, name: str, **replaced: pa.Table) -> pa.Table:
         return connection.sql(plain_sql.statement(name)).to_arrow_table()
 
 
+def assert_declared_shape(name: str, result: pa.Table) -> None:
+    """Assert that a query's result has exactly its declared columns and types, and no key twice."""
+    shape, schema = RESULT_SHAPES[name], from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    declared = [column.split() for column in shape["columns"].split(",")]
+    assert [[field.name, field.dataType.simpleString()] for field in schema] == declared
+    assert "key" not in shape or result.group_by(shape["key"]).aggregate([]).num_rows == result.num_rows
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """Assert equal columns and equal rows in any order. Doubles may differ by summation noise."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
@@ -87,3 +101,8 @@ def executed_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain()
     return plan.getvalue().split("== Initial Plan ==")[0]
+
+
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """Every file under a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

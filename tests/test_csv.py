@@ -10,14 +10,8 @@ import pytest
 from draftmill.functions.literals import constant_rows
 from draftmill.plans.feeds.export import export_runs
 from draftmill.sources.csv_files import csv_writer, read_written_csv
-from draftmill.sources.csv_text import (
-    MISSING_MARKS,
-    data_records,
-    has_records,
-    read_csv_folder,
-    record_count,
-    with_header,
-)
+from draftmill.sources.csv_folders import read_csv_files
+from draftmill.sources.csv_text import MISSING_MARKS, data_records, has_records, record_count, with_header
 from tests.support import values
 
 AWKWARD_TEXTS = ["", None, " a ", "a\r\nb", "\r", "\n", '"', '""', 'a,"b"', "\\", '\\"', "#x", "NA", "😀", "\t"]
@@ -76,10 +70,22 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "inner" / "two.csv").write_text("b\n3")
     (tmp_path / "notes.txt").write_text("not\ndata")
-    records = data_records(with_header(read_csv_folder(spark, str(tmp_path))))
+    records = data_records(with_header(read_csv_files(spark, [str(tmp_path)])))
     assert values(records, "column_names", "cells") == [(["a", "b"], ["1", "2"]), (["b"], ["3"])]
 
 
+def test_large_files_come_in_pieces_with_the_same_records(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+    chance = random.Random(2)
+    pieces = ["a", "é", ",", ",", '"', '"', "\n", "\n", "\r\n", " ", "\r"]
+    for number in range(10):
+        (tmp_path / f"{number}.csv").write_bytes("".join([*chance.choices(pieces, k=2000), 'x"\n']).encode())
+    whole, cut = (read_csv_files(spark, [str(tmp_path)], max_bytes) for max_bytes in (10_000, 100))
+    assert whole.count() == 10 and cut.count() > 100
+    columns = ("file_id", "row_idx", "column_names", "cells", "field_count")
+    assert values(data_records(with_header(cut)), *columns) == values(data_records(with_header(whole)), *columns)
+
+
 def test_written_files_read_back_unchanged(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-300, -1e22, None]
     rows = [(text, number, text) for text in AWKWARD_TEXTS for number in numbers]
@@ -94,13 +100,13 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path):
         read_written_csv(spark, [str(tmp_path)], "a int, b int").collect()
 
 
-def test_exporting_again_replaces_only_the_exported_runs(spark, tmp_path, many_partitions):
+def test_exporting_again_replaces_and_returns_only_the_exported_runs(spark, tmp_path, many_partitions):
     first, second = datetime(2024, 3, 10, 2, 30, 0, 7), datetime(2024, 3, 11)
     schema = "run_at timestamp_ntz, row_id bigint, name string"
     export_runs(constant_rows(spark, [(first, 9, ""), (second, 9, "old")], schema), ["row_id"], str(tmp_path))
     copies = constant_rows(spark, [(second, 5, " x ")] * 50 + [(second, 1, "\\")], schema)
     assert values(export_runs(copies, ["row_id"], str(tmp_path))) == [
-        (first, 0, 9, None),
         (second, 0, 1, "\\"),
         *((second, index, 5, " x ") for index in range(1, 51)),
     ]
+    assert len(list(tmp_path.glob("run_at=*"))) == 2

@@ -16,7 +16,7 @@ from draftmill.sources.tables import read_table
 from draftmill.sources.warehouse import REPORTS, STAGING
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, input_rows, plain_result, records, sample_dir, values
+from tests.support import assert_same_rows, input_rows, plain_result, records, sample_dir, stored_files, values
 
 
 def as_table(name: str, rows: list[dict]) -> pa.Table:
@@ -71,7 +71,9 @@ def test_football_from_stat_pages_equals_the_models_on_equivalent_rankings(spark
     valuations = plain_result(
         odd_dir, "football_valuations", football_rankings=as_table("football_rankings", rankings)
     )
-    expected = with_roster_entries(valuations, plain_result(odd_dir, "stream_current_rosters").to_pylist())
+    documents = pq.read_table(f"{odd_dir}/page_league_documents.parquet")
+    rosters = plain_result(odd_dir, "league_rosters_feed", league_documents=documents).to_pylist()
+    expected = with_roster_entries(valuations, max(grouped(rosters, "run_at").items())[1])
     assert any(row["roster_entries"] for row in expected)
     assert_same_rows(football_pages_to_valuations(spark, odd_dir), expected)
 
@@ -99,6 +101,15 @@ def test_day_by_day_with_a_stop_and_a_repeat_equals_one_go(spark, tmp_path, monk
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_the_jobs_on_rankings_and_on_pages_can_share_a_root(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    expected = football_daily_run(spark, data_dir, str(tmp_path)).toArrow()
+    files = stored_files(tmp_path)
+    football_pages_to_valuations(spark, data_dir, str(tmp_path))
+    assert files.items() < stored_files(tmp_path).items()
+    assert_same_rows(football_daily_run(spark, data_dir, str(tmp_path)), expected)
+
+
 def test_a_run_with_an_empty_feed_changes_nothing(spark, tmp_path):
     data_dir = sample_dir("sf0.001")
     rankings = records(data_dir, "football_rankings")

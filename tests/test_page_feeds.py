@@ -2,6 +2,7 @@
 
 import pytest
 
+from draftmill.operators import joins
 from draftmill.plans.feeds import queries as feeds
 from draftmill.plans.quality.queries import feed_contract_tests
 from draftmill.schemas import BASKETBALL_LISTS, FOOTBALL_ENDPOINTS
@@ -9,7 +10,7 @@ from draftmill.sources.warehouse import REPORTS
 from draftmill.streaming.queries import stream_page_health
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, plain_result, values
+from tests.support import assert_same_rows, executed_plan, plain_result, values
 
 FEEDS = (brute_force.basketball_projections, brute_force.basketball_stats, brute_force.football_projections)
 
@@ -85,4 +86,12 @@ def test_landing_all_feeds(spark, odd_dir, pages, feed_rows, warehouse, tmp_path
     assert_same_rows(feeds.scrape_to_lake(spark, odd_dir, warehouse.root.uri, str(lake)), [*objects.values()])
     assert all(any((lake / item["object_path"]).glob("*.csv")) for item in objects.values())
     unused = {page["page_id"] for page in pages} - {row["page_id"] for row in feed_rows}
-    assert values(warehouse.table(REPORTS, "pages_without_rows").read(), "page_id") == sorted(zip(unused))
+    assert values(warehouse.daily_table(REPORTS, "pages_without_rows").read(), "page_id") == sorted(zip(unused))
+
+
+def test_pages_without_copies_reach_the_parser_unshuffled(spark, odd_dir, pages, monkeypatch):
+    down_to_first_scan = executed_plan(feeds.html_table_extract(spark, odd_dir)).split("FileScan")[0]
+    assert "MapInArrow" in down_to_first_scan and "LeftAnti" in down_to_first_scan
+    assert "Exchange" not in down_to_first_scan
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(feeds.html_table_extract(spark, odd_dir), brute_force.table_rows(pages))

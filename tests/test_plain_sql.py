@@ -4,7 +4,7 @@ import pytest
 
 from draftmill import plain_sql
 from draftmill.catalog import QUERIES
-from tests.support import assert_same_rows, plain_result
+from tests.support import assert_declared_shape, assert_same_rows, plain_result
 
 
 @pytest.fixture(scope="module")
@@ -17,3 +17,4 @@ def test_query_returns_what_its_statement_says(results, data_dir, name):
     expected = plain_result(data_dir, name)
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
+    assert_declared_shape(name, results[name].result())

@@ -1,7 +1,9 @@
 """The streaming jobs when rows come out of order and a batch is repeated after a crash."""
 
+import json
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from draftmill.sources.warehouse import REPORTS
 from draftmill.streaming import basketball, football, monitors
 from draftmill.streaming.batches import BatchLog, drain
 from draftmill.streaming.replay import stream_table
-from tests.support import assert_same_rows, input_rows, plain_result, sample_dir, values
+from tests.support import assert_same_rows, input_rows, plain_result, sample_dir, stored_files, values
 
 JOBS = {
     "stream_lake_history": (basketball.follow_lake_history, ["lake_files"]),
@@ -101,12 +103,12 @@ def test_a_page_copied_in_a_later_batch_counts_once(spark, warehouse, tmp_path):
 
 def test_a_watched_lake_picks_up_missed_days_and_reruns(spark, warehouse, tmp_path):
     def land(day: int, name: str, text: str) -> None:
-        folder = tmp_path / f"lake/basketball/ros/pg/pg_02-{day:02}-2024.csv"
+        folder = tmp_path / f"the lake/basketball/ros/pg/pg_02-{day:02}-2024.csv"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(text)
 
     def follow() -> list[tuple]:
-        history = basketball.follow_lake_history(Lake(spark, f"{tmp_path}/lake").watch(), warehouse)
+        history = basketball.follow_lake(Lake(spark, f"{tmp_path}/the lake"), warehouse)
         return values(history.selectExpr("day(projection_date)", "player", "pts"))
 
     land(10, "first.csv", "Player,PTS\nAda,1\nBo,2\n,3\n")
@@ -115,3 +117,46 @@ def test_a_watched_lake_picks_up_missed_days_and_reruns(spark, warehouse, tmp_pa
     land(8, "missed.csv", "Player\nAda\n")
     assert follow() == [(8, "Ada", None), (10, "Ada", 1004), (10, "Bo", 2)]
     assert values(BatchLog(warehouse, REPORTS, "records_without_player").read(), "row_idx", "pts") == [(2, 3)]
+    assert BatchLog(warehouse, REPORTS, "vanished_files").read().isEmpty()
+
+
+def test_a_file_that_vanishes_before_it_is_read_is_reported(spark, warehouse, tmp_path):
+    folder = tmp_path / "lake/basketball/ros/pg/pg_02-10-2024.csv"
+    folder.mkdir(parents=True)
+    for name in ("kept", "lost"):
+        (folder / f"{name}.csv").write_text(f"Player\n{name}\n")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    with pytest.raises(Exception, match="division by zero"):
+        drain(lake.watch(), warehouse, "basketball_lake_history", lambda *_: 1 / 0)
+    (folder / "lost.csv").unlink()
+    assert values(basketball.follow_lake(lake, warehouse), "player") == [("kept",)]
+    assert values(BatchLog(warehouse, REPORTS, "vanished_files").read(), "path") == [(f"file:{folder}/lost.csv",)]
+
+
+def rows_written(folder, before: dict) -> int:
+    fresh = stored_files(folder).keys() - before.keys()
+    return sum(pq.read_metadata(path).num_rows for path in fresh if path.suffix == ".parquet")
+
+
+def test_one_late_row_writes_a_few_rows_however_large_the_alerts_are(spark, warehouse, tmp_path):
+    rows = [
+        {"run_at": datetime(2024, 2, day), "player_id": player, "ppr_projs": 100.0}
+        for day in (1, 3, 4, 5)
+        for player in range(50)
+    ]
+    deliver(spark, warehouse, tmp_path, "football_rankings", football.follow_alerts, rows)
+    before = stored_files(warehouse.root.uri)
+    late = [{"run_at": datetime(2024, 2, 2), "player_id": 7, "ppr_projs": 50.0}]
+    alerts = deliver(spark, warehouse, tmp_path, "football_rankings", football.follow_alerts, late)
+    assert values(alerts, "change_pct") == [(-50.0,), (100.0,)] and rows_written(warehouse.root.uri, before) == 3
+
+
+def test_rosters_survive_compaction_and_other_batches_write_only_their_own(spark, warehouse, tmp_path):
+    job, written = partial(football.follow_rosters, compact_every=2), []
+    for league, day in ((1, 5), (2, 5), (2, 6)):
+        text = json.dumps({"teams": [{"roster": [f"Player(day {day})"]}]})
+        document = {"run_at": datetime(2024, 2, day), "league_id": league, "json_text": text}
+        before = stored_files(warehouse.root.uri)
+        rosters = deliver(spark, warehouse, tmp_path, "league_documents", job, [document])
+        written.append(rows_written(warehouse.root.uri, before))
+    assert values(rosters, "league_id", "player_name") == [(1, "day 5"), (2, "day 6")] and written == [1, 3, 1]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.literals import constant_rows
 from draftmill.sources import scratch
+from draftmill.sources.warehouse import Warehouse
 from tests.support import values
 
 MONDAY, TUESDAY = date(2024, 2, 5), date(2024, 2, 6)
@@ -20,7 +21,6 @@ def test_a_table_is_replaced_whole_even_by_no_rows(spark, warehouse):
     table = warehouse.table("sport", "numbers")
     assert not table.exists()
     assert values(table.replace(spark.range(3)).replace(spark.range(5, 6)).read()) == [(5,)]
-    assert values(table.replace(spark.range(0), keep_if_empty=True).read()) == [(5,)]
     assert values(table.replace(spark.range(0)).read()) == []
     assert table.read().columns == ["id"]
 
@@ -74,6 +74,41 @@ def test_published_tables_follow_the_stored_ones(spark, warehouse):
         assert spark.table("published.numbers").count() == spark.table("published.daily").count() == size
 
 
+def test_publishing_again_follows_a_new_root_and_new_columns(spark, warehouse, tmp_path):
+    first = warehouse.table("moved", "numbers").replace(spark.range(1))
+    warehouse.publish("moved", "numbers", first)
+    other = Warehouse(spark, str(tmp_path / "other"))
+    for rows in (spark.range(5), spark.range(5).withColumn("twice", F.col("id") * 2)):
+        other.publish("moved", "numbers", other.table("moved", "numbers").replace(rows))
+        assert values(spark.table("moved.numbers")) == values(rows)
+    assert values(first.read()) == [(0,)]
+
+    spark.range(2).write.saveAsTable("moved.managed")
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.publish("moved", "managed", first)
+
+
+def test_rows_with_other_columns_are_refused_before_anything_is_written(spark, warehouse):
+    table = warehouse.partitioned_table("sport", "daily", "day")
+    table.overwrite(daily(spark, (MONDAY, 1), (TUESDAY, 2)))
+    with pytest.raises(ValueError, match="holds struct"):
+        table.overwrite(daily(spark, (TUESDAY, 3)).withColumnRenamed("value", "other"))
+    assert values(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
+
+
+def test_only_the_result_of_an_operator_stays_in_the_shared_folder(spark):
+    @scratch.stores_result
+    def counted(rows):
+        for _ in range(3):
+            earlier, rows = rows, scratch.supersede(rows, rows.selectExpr("id + 1 AS id"))
+            assert not any(Path(path.removeprefix("file:")).exists() for path in earlier.inputFiles())
+        return rows.where("id > 3")
+
+    root = Path(scratch.shared_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert values(counted(spark.range(2))) == [(4,)] and len(set(root.iterdir()) - before) == 1
+
+
 def test_intermediate_rows_are_stored_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     root = Path(scratch.shared_root(spark).removeprefix("file:")).as_uri()
