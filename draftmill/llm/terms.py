@@ -21,9 +21,9 @@ _SILENT_WORDS = 50
 
 @dataclass(frozen=True)
 class TermCounts:
-    """A sparse table: `terms[term[i]]` occurs `count[i]` times in text `text[i]`.
+    """A sparse table: a word with the term `terms[term[i]]` occurs `count[i]` times in text `text[i]`.
 
-    A term is a lower-case word, or its first few letters followed by `*`.
+    A word's terms are itself, in lower case, and its first few letters followed by `*`.
     """
 
     terms: pa.Array
@@ -49,9 +49,10 @@ class TermCounts:
         terms_of_word[np.concatenate(holders), kinds] = places_in(terms, forms)
 
         places = np.flatnonzero((terms_of_word.max(axis=1) >= 0)[words.ids])
-        found = terms_of_word[words.ids[places]]
-        cells, counts = np.unique((words.owners[places, None] << 32 | found)[found >= 0], return_counts=True)
-        return cls(terms, cells >> 32, cells & 0xFFFFFFFF, counts, words.counts)
+        cells, counts = np.unique(words.owners[places] << 32 | words.ids[places], return_counts=True)
+        found = terms_of_word[cells & 0xFFFFFFFF]
+        cell, kind = np.nonzero(found >= 0)
+        return cls(terms, cells[cell] >> 32, found[cell, kind], counts[cell], words.counts)
 
     @property
     def strength(self) -> np.ndarray:
@@ -62,8 +63,9 @@ class TermCounts:
 def telling_terms(examples: DataFrame, limit: int, min_precision: float, min_score: float = 4.5) -> list[str]:
     """The terms that go most clearly with a high `label` of stored examples `(text, label)`, clearest first.
 
-    A term's score is the z-statistic of a score test for its strength. Its precision is the mean label of its
-    texts, weighted by that strength.
+    A term's score is the z-statistic of a score test for its strength. Each distinct word of a text is one
+    observation, so a stem gains from every form that it takes and nothing from mere repetition. A term's precision
+    is the mean label of its texts, weighted by strength.
     """
     base = examples.agg(F.avg("label")).first()[0]
     if base is None or not 0 < base < 1:

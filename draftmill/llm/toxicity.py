@@ -29,7 +29,9 @@ from draftmill.sources.scratch import intermediates, materialize
 MAX_VOTERS = 20
 MINED_LEXICONS = 8
 
+_BANDS = 5
 _MINED_TERMS = 512
+_LEAST_CORPUS_WEIGHT = 250
 _STEPS = 600
 _PENALTY = 0.01
 
@@ -112,19 +114,27 @@ def _sides(voters: Sequence[Voter]) -> np.ndarray:
 def _varied_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """A sample with about one text of each group of near copies, or every word of a toxic one would look telling.
 
-    A text stays only if it comes first among the texts that share any of its three MinHash values.
+    A text stays only if it comes first among the texts that share any band of its MinHash signature.
     """
     sample = materialize(sample_texts(rows, size, seed).withColumn("draw", F.xxhash64("text")))
-    shingled = sample.select("draw", Resemblance().shingles("text").alias("shingles"))
-    minima = F.expr("transform(array(1, 2, 3), n -> array_min(transform(shingles, shingle -> xxhash64(shingle, n))))")
-    firsts = shingled.select("draw", F.posexplode(minima)).groupBy("pos", "col").agg(F.min("draw").alias("draw"))
-    return sample.join(firsts.groupBy("draw").count().where("count = 3"), "draw", "left_semi").drop("draw")
+    signed = sample.select("draw", Resemblance().sketch("text", 2 * _BANDS, seed).signature.alias("signature"))
+    bands = F.array(*(F.slice("signature", 2 * band + 1, 2) for band in range(_BANDS)))
+    firsts = signed.select("draw", F.posexplode(bands)).groupBy("pos", "col").agg(F.min("draw").alias("draw"))
+    return sample.join(firsts.groupBy("draw").count().where(F.col("count") == _BANDS), "draw", "left_semi").drop("draw")
 
 
 def _mined_lexicons(examples: DataFrame, count: int) -> list[Lexicon]:
-    """The terms that mark toxic examples, dealt out in turn so that every lexicon gets some of the best."""
-    terms = telling_terms(examples, _MINED_TERMS, min_precision=0.8)
-    return [Lexicon(f"mined {number + 1}", terms[number::count]) for number in range(min(count, len(terms)))]
+    """The terms that mark toxic examples, in `count` lexicons at most.
+
+    The clearer half of the terms is dealt out to lexicons of its own, so that the label model can trust those more.
+    """
+    terms, half = telling_terms(examples, _MINED_TERMS, min_precision=0.8), count // 2
+    tiers = {"clear": terms[: len(terms) // 2], "likely": terms[len(terms) // 2 :]}
+    return [
+        Lexicon(f"{name} terms {number + 1}", tier[number::half])
+        for name, tier in tiers.items()
+        for number in range(min(half, len(tier)))
+    ]
 
 
 def _fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -133,7 +143,12 @@ def _fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     patterns = rows.select(pattern, F.round("label")).toDF("pattern", "label").groupBy("pattern", "label").count()
     patterns = patterns.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
     votes = patterns["pattern"].to_numpy()[:, None] & bits > 0
-    return LabelModel.fit(votes, patterns["count"].to_numpy(), patterns["label"].to_numpy(), _sides(voters))
+    counts, labels = patterns["count"].to_numpy().astype(float), patterns["label"].to_numpy()
+    # However large the corpus is, it must not drown the examples (Nigam et al., 2000).
+    hidden = np.isnan(labels)
+    if hidden.any() and not hidden.all():
+        counts[hidden] *= min(max(counts[~hidden].sum(), _LEAST_CORPUS_WEIGHT) / counts[hidden].sum(), 1)
+    return LabelModel.fit(votes, counts, labels, _sides(voters))
 
 
 def _fit_classifier(taught: DataFrame, terms: list[str], limit: int) -> tuple[np.ndarray, float]:
