@@ -106,7 +106,8 @@ class ModelBuild(ABC):
             if observe:
                 rows = materialize(rows)
                 observe(history.read(days) if history.exists() else rows.limit(0), rows)
-            history.overwrite(rows)
+            # Without rebalancing, every task would leave a small file in every day.
+            history.overwrite(rows.hint("rebalance", DAY) if len(days) > 1 else rows)
         build._record([*unaffected, "history"])
         ledger.write_text(json.dumps(applied | {run.isoformat(): marks[run] for run in pending}))
         return build

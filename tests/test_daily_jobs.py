@@ -119,7 +119,7 @@ def test_a_run_with_an_empty_feed_changes_nothing(spark, tmp_path):
     earlier = as_table("football_rankings", [row for row in rankings if row["run_at"] != failed])
     expected = plain_result(data_dir, "football_valuations", football_rankings=earlier)
     assert_same_rows(job.run().read("valuations"), expected)
-    assert values(job.run_log.read().where("NOT succeeded")) == [(failed, False, ["league"])]
+    assert values(job.run_log.read().where("NOT succeeded").drop("arrivals")) == [(failed, False, ["league"])]
     assert values(job.warehouse.table(STAGING, "qb").read().select("run_at").distinct()) == [(good,)]
 
 
