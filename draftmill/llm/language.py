@@ -110,7 +110,7 @@ def with_language(docs: DataFrame, model: LanguageModel, min_lead: float = 1.1,
 
     A text that is null or has no letter is `und`, with score 0 and not ambiguous, and so is every text if the
     model knows no language. Texts are read whole and nothing else is. Every input row comes back, repeated rows
-    included, and the new columns replace any of the same names.
+    included, and an empty table gives none. The new columns replace any of the same names.
     """
     return with_fields(docs, _verdict(model, min_lead, text))
 

@@ -16,7 +16,7 @@ from draftmill.llm.crowds import crowd_links
 from draftmill.llm.frames import row_key, unused_name
 from draftmill.llm.hamming import MultiIndex
 from draftmill.llm.minhash import Resemblance
-from draftmill.operators.joins import attach_summary, lookup_join
+from draftmill.operators.joins import lookup_join
 from draftmill.sources.scratch import materialize, stores_result
 
 SIGNATURE_SYMBOLS = 128
@@ -89,7 +89,7 @@ def _links(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, index: M
     near = index.join(nodes)
     wanted = near.pairs.select(F.explode(F.array("a", "b")).alias("node")).union(near.crowded)
     wanted = materialize(nodes.join(wanted, "node", "left_semi").select("first.row_key", "node"))
-    texts = attach_summary(docs, wanted, ["row_key"], "inner").select("node", "text").dropDuplicates(["node"])
+    texts = docs.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
     sets = materialize(texts.select("node", resemblance.shingles("text").alias("shingles")))
 
     compared = near.pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")

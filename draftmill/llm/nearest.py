@@ -6,7 +6,7 @@ buckets across those borders, likeliest first. The candidates of all tables are
 distance.
 
 Rows are dealt into index shards by id, and queries into blocks. One task searches one shard for one block, so a
-bucket of any size is spread over all shards and none is capped.
+bucket of any size is spread over all shards and none is capped (Sundaram et al., 2013).
 """
 
 from __future__ import annotations

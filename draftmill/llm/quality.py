@@ -118,6 +118,6 @@ def with_quality(docs: DataFrame, model: QualityModel, output: str = "quality",
     """Add the probability that a text is good as `output`, in place of any column of that name.
 
     Texts are read whole and nothing else is; null counts as empty, and is scored as a text without words.
-    Every input row comes back, repeated rows included.
+    Equal texts get equal scores. Every input row comes back, repeated rows included, and an empty table gives none.
     """
     return docs.withColumn(output, per_text(text, lambda texts: pa.array(model.probabilities(texts)), "double"))

@@ -131,7 +131,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Judge all `secret_candidates`: the id, `start`, `length`, `sha256` of the value, `score` and `is_secret`.
 
-    The report does not hold the values themselves, so it can be passed around.
+    The report does not hold the values themselves, so it can be passed around. A score exactly at the threshold
+    counts as a secret. Odd rows are treated as in `secret_candidates`, and an empty table gives no rows.
     """
     found = secret_candidates(docs.select(key, text, path).toDF("id", "text", "path"), "id", "text", "path")
     score = model.score(*map(F.col, ("value", "before", "after", "path"))).alias("score")

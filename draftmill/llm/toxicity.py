@@ -102,7 +102,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity
     """Add the probability that a text is toxic as `output`, in place of any column of that name.
 
     Texts are read whole and nothing else is. A null or empty text scores like any text without a telling term.
-    Every input row comes back, repeated rows included.
+    Equal texts get equal scores. Every input row comes back, repeated rows included, and an empty table gives none.
     """
     return docs.withColumn(output, per_text(text, lambda texts: pa.array(model.probabilities(texts)), "double"))
 

@@ -50,5 +50,14 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_clean_documents(spark, pla
     assert values(corpus_pipeline.run(spark, planted_dir), *places) == values(docs, *places)
 
 
+@pytest.mark.parametrize(
+    "name, dropped", [("near_dedup", [0, 300, None]), ("decontamination", [400]), ("sharding", [])]
+)
+def test_later_stages_take_odd_rows_too(spark, planted_dir, name, dropped):
+    docs = read_corpus_table(spark, planted_dir, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, planted_dir)
+    assert Counter(values(docs, "doc_id")) == Counter([*values(result, "doc_id"), *zip(dropped)])
+
+
 def test_no_documents_give_no_shards(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
