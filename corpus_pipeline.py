@@ -3,6 +3,9 @@
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. Its result is stored
 as Parquet and read again by the next stage, so a lost executor costs one stage's tasks at most.
 
+Every stage reads texts whole, however long, carries extra columns along and turns an empty table into an empty one.
+Any column may be null.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
@@ -25,27 +28,41 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents without a letter, null and empty ones included, and those whose language is ambiguous.
 
     The languages are learned from the documents that state one. If none does, only the letters count.
+    Two languages that tie are ambiguous. Repeated rows all stay or all go.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of copies and near copies, and of repeated rows, keep the one with the least id."""
+    """Of each class of copies and near copies, and of repeated rows, keep the one with the least id.
+
+    A null id counts as the largest, and a hash of the text breaks a tie. Texts without words are copies of nothing.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: a document is left out, taken once or taken twice."""
+    """Bring the sources to their target weights: a document is left out, taken once or taken twice.
+
+    Null is a source of its own, texts without words are left out, and repeated rows are one document. A seeded
+    hash breaks ties.
+    """
     return production_mix(docs).rows(with_order=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `shard` and `slot`. A document that the mix took twice fills two slots."""
+    """Add each row's `shard` and `slot`, in place of any columns of those names.
+
+    Rows with equal or null ids, such as a document that the mix took twice, fill consecutive slots of one shard.
+    """
     return assign_shards(docs, SHARD_WEIGHTS)
 
 
