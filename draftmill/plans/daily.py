@@ -122,10 +122,15 @@ class DailyJob(ABC):
 
         log |= {run: Outcome([], pending[run]) for run in succeeded}
         build = self._current_build(log)
-        for wave in _waves(succeeded):
-            self._advance(extraction.feeds, wave, build)
-        if build.run_at in succeeded or not build.table("valuations").exists():
-            self._stage(extraction.feeds, build.run_at)
+        *earlier_waves, last_wave = _waves(succeeded) or [[]]
+        for wave in earlier_waves:
+            self._land(extraction.feeds, wave)
+            self._add_history(extraction.feeds, wave, build)
+        self._land(extraction.feeds, last_wave)
+        renews_models = build.run_at in succeeded or not build.table("valuations").exists()
+        loads = [partial(self._stage, extraction.feeds, build.run_at)] if renews_models else []
+        run_together(self.spark, [partial(self._add_history, extraction.feeds, last_wave, build), *loads])
+        if renews_models:
             build.run()
         elif succeeded:
             build.build("valuations")
@@ -163,10 +168,12 @@ class DailyJob(ABC):
                 logger.warning("%s run %s failed: no rows in %s", self.name, run, ", ".join(empty_feeds))
         return outcomes
 
-    def _advance(self, feeds: Sequence[Feed], wave: list[datetime], build: ModelBuild) -> None:
-        """Land runs of different days, and carry all but the current one from the lake into the history."""
-        landings = [partial(self.lake.land, feed.rows.where(in_runs(wave)), feed.fields) for feed in feeds]
+    def _land(self, feeds: Sequence[Feed], wave: list[datetime]) -> None:
+        landings = [partial(self.lake.land, feed.rows.where(in_runs(wave)), feed.fields) for feed in feeds if wave]
         run_together(self.spark, landings)
+
+    def _add_history(self, feeds: Sequence[Feed], wave: list[datetime], build: ModelBuild) -> None:
+        """Carry landed runs of different days into the history. The current one gets there through its build."""
         if past := [run for run in wave if run != build.run_at]:
             fields = {feed.endpoints: feed.fields for feed in feeds}
             inputs = [self._landed(endpoints, fields[endpoints], past) for endpoints in build.staged_inputs]

@@ -26,9 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # Test jobs are too short to repay the optimizing compiler, and many generate the same code.
+            # Test jobs are too short to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # This zone's clocks change within the sample days, and no result may depend on that.
             "spark.sql.session.timeZone": "America/New_York",
             # A join that the optimizer reduces to a cross product fails instead of running.
