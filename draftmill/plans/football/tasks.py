@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftmill.concurrency import run_together
-from draftmill.functions.dates import in_runs, is_run, on_day, run_day
+from draftmill.functions.dates import EPOCH, is_run, on_day, run_day
 from draftmill.functions.literals import constant_rows
 from draftmill.functions.numbers import reported, sum_or_zero
 from draftmill.operators.joins import lookup_join
@@ -28,6 +28,7 @@ from draftmill.plans.football.from_pages import PagesBuild, PagesDailyJob
 from draftmill.schemas import FOOTBALL_ENDPOINTS, FOOTBALL_LISTS, FOOTBALL_STATISTICS, ROSTER_FIELDS
 from draftmill.sources.lake import Lake, LakeObject
 from draftmill.sources.league_documents import league_feed, parse_documents
+from draftmill.sources.locations import Location
 from draftmill.sources.registry import Registry, read_registry
 from draftmill.sources.scratch import materialize, release
 from draftmill.sources.tables import read_table
@@ -113,11 +114,12 @@ class FootballTasks:
         for lake_object in (LakeObject(endpoint, day) for endpoint in FOOTBALL_ENDPOINTS):
             if not (self.lake.root / lake_object.path).exists():
                 raise FileNotFoundError(f"{lake_object.path} has not been landed")
-        stage_feeds(self.lake, self.registry, self.warehouse, day, StagedPagesBuild.staging)
+        runs = stage_feeds(self.lake, self.registry, self.warehouse, day, StagedPagesBuild.staging).runs
+        self._staged_run.write_text(max(runs.values()).isoformat())
 
     def build(self, model: str, day: date) -> None:
         """Build one model of the staged run, which must be of this day."""
-        build = StagedPagesBuild.of_staged_run(self.warehouse)
+        build = self._staged_build()
         if build.run_at.date() != day:
             raise FileNotFoundError(f"{day} has not been staged")
         build.require_inputs(model)
@@ -127,7 +129,7 @@ class FootballTasks:
         """Each stored team with its number of players, and the summed values and changes of those that are valued."""
         if not self.warehouse.table(StagedPagesBuild.namespace, "valuations").exists():
             return constant_rows(self.warehouse.spark, [], _TEAM_VALUES_SCHEMA)
-        build = StagedPagesBuild.of_staged_run(self.warehouse)
+        build = self._staged_build()
         names = build.read("valuations").groupBy("player_name").agg(
             F.count("*").alias("valued_rows"), *(F.sum(value).alias(total) for total, value in _TOTALS.items())
         )
@@ -139,6 +141,14 @@ class FootballTasks:
         )
         return lookup_join(build.read("teams"), totals, _TEAM, nulls_match=True)
 
+    @property
+    def _staged_run(self) -> Location:
+        """A note of the run that was staged last. The tables cannot tell, as one without a valid record stays."""
+        return self.warehouse.location(StagedPagesBuild.staging, "_run_at")
+
+    def _staged_build(self) -> StagedPagesBuild:
+        return StagedPagesBuild(self.warehouse, datetime.fromisoformat(self._staged_run.read_text() or str(EPOCH)))
+
     def _land_run(self, run_at: datetime) -> bool:
         spark = self.warehouse.spark
         extractions = [
@@ -161,7 +171,7 @@ class FootballTasks:
         skipped = constant_rows(self.warehouse.spark, entries, "run_at timestamp_ntz, empty_feeds array<string>")
         skipped = skipped.withColumn(LOAD_DATE, run_day())
         if report.stored(day):
-            report.replace(skipped.unionByName(report.read(day).where(~in_runs([run_at]))), day)
+            report.replace(skipped.unionByName(report.read(day).where(~is_run(run_at))), day)
         elif empty_feeds or not report.exists():
             report.overwrite(skipped)
         if empty_feeds:
