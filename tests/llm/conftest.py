@@ -4,10 +4,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.corpus import CORPUS_TABLES
 from tests.support import sample_dir
 
-CORPUS_TABLES = ("documents", "labels", "benchmark", "embeddings")
-
 
 @pytest.fixture(scope="session")
 def corpus_dir(tmp_path_factory) -> str:

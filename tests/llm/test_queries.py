@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from draftmill import plain_sql
 from draftmill.llm import queries
+from tests.llm.corpus import CORPUS_TABLES
 from tests.support import assert_same_rows, records
 
 COLUMNS = {
@@ -60,6 +61,15 @@ def test_no_input_is_no_error(spark, empty_corpus_dir):
     assert not any(table.num_rows for table in run_all(spark, empty_corpus_dir).values())
 
 
+def test_tables_with_nothing_but_ids(spark, corpus_dir, tmp_path):
+    for name in CORPUS_TABLES:
+        schema = pq.read_schema(f"{corpus_dir}/{name}.parquet")
+        rows = pa.Table.from_pylist([{schema.names[0]: key} for key in range(3)], schema)
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    for name, table in run_all(spark, str(tmp_path)).items():
+        assert table.drop_null().num_rows == (0 if name == "nearest_embeddings" else 3)
+
+
 @pytest.mark.parametrize("query", ["near_duplicates", "benchmark_overlap", "common_lines"])
 def test_query_returns_what_its_statement_says(tables, corpus_dir, query):
     with duckdb.connect() as connection:
