@@ -1,9 +1,9 @@
 """Finding benchmark passages in a corpus by multi-pattern search (Wu and Manber, 1994).
 
 The alphabet is the benchmark's words, and the patterns are all windows of its items. A shift table, indexed by
-the last two words under the search window, tells how far the window can jump. Where it cannot, the same hash
-selects a bucket of patterns, which are compared word by word. Words are numbered by exact lookup, so a hash
-collision can cost time but never make a match.
+the last block of words under the search window, tells how far the window can jump. Where it cannot, the same
+suffix hash selects a bucket of patterns, a hash of the prefix narrows that down, and what is left is compared word
+by word. Words are numbered by exact lookup, so a hash collision can cost time but never make a match.
 
 The corpus is scanned in place, without a shuffle.
 """
@@ -24,7 +24,7 @@ from draftmill.llm.text import ALPHANUMERIC, Words, per_text, places_in, valid_t
 from draftmill.operators.ordering import OrderedGroups, sum_before
 from draftmill.sources.scratch import materialize, release
 
-_BLOCK_WORDS = 2
+_BLOCK_WORDS = 3
 _LANE_WORDS = 128
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _FINDINGS = "struct<n_words: long, spans: array<struct<start: long, stop: long>>, item_ids: array<string>>"
@@ -32,11 +32,11 @@ _FINDINGS = "struct<n_words: long, spans: array<struct<start: long, stop: long>>
 
 @dataclass(frozen=True)
 class ShiftTable:
-    """Distinct patterns of one length, in the order of their last block's hash, and the items that hold each."""
+    """Distinct patterns of one length, in the order of their `keys`, and the items that hold each."""
 
     patterns: np.ndarray
     shifts: np.ndarray
-    bucket_bounds: np.ndarray
+    keys: np.ndarray
     items: np.ndarray
     item_bounds: np.ndarray
 
@@ -44,17 +44,15 @@ class ShiftTable:
     def of(cls, windows: np.ndarray, items: np.ndarray) -> ShiftTable:
         """The tables for rows of word numbers; `items[i]` holds `windows[i]`."""
         length, bits = windows.shape[1], max(16, len(windows).bit_length() + 3)
-        block = min(_BLOCK_WORDS, length)
-        suffixes = _block_hash(windows[:, -block:].T, bits).astype(windows.dtype)
-        distinct, pattern_of = np.unique(np.column_stack([suffixes, windows]), axis=0, return_inverse=True)
-        patterns = distinct[:, 1:]
+        block = _block_words(length)
+        patterns, pattern_of = np.unique(windows, axis=0, return_inverse=True)
+        keys = _bucket_keys(patterns.T, bits)
+        order = np.argsort(keys)
         shifts = np.full(1 << bits, length - block + 1, np.min_scalar_type(length))
         for stop in range(block, length + 1):
-            shifts[_block_hash(patterns[:, stop - block : stop].T, bits)] = length - stop
-        holders = np.unique(np.column_stack([pattern_of.ravel(), items]), axis=0).astype(np.int32)
-        return cls(
-            patterns, shifts, _bounds(distinct[:, 0], 1 << bits), holders[:, 1], _bounds(holders[:, 0], len(patterns))
-        )
+            shifts[_hash(patterns.T[stop - block : stop], bits)] = length - stop
+        holders = np.unique(np.column_stack([np.argsort(order)[pattern_of.ravel()], items]), axis=0).astype(np.int32)
+        return cls(patterns[order], shifts, keys[order], holders[:, 1], _bounds(holders[:, 0], len(patterns)))
 
     @property
     def length(self) -> int:
@@ -67,25 +65,20 @@ class ShiftTable:
         """
         lasts = np.arange(self.length - 1, len(words), _LANE_WORDS)
         limits = np.minimum(lasts + _LANE_WORDS, len(words))
-        halts = [lasts[:0]]
+        bits, window = len(self.shifts).bit_length() - 1, np.arange(1 - self.length, 1)[:, None]
+        halts, block = [lasts[:0]], window[-_block_words(self.length) :]
         while len(lasts):
-            shifts = self.shifts[self._hash_before(words, lasts)]
+            shifts = self.shifts[_hash(words[lasts + block], bits)]
             halts.append(lasts[shifts == 0])
             lasts = lasts + np.maximum(shifts, 1)
             lasts, limits = lasts[lasts < limits], limits[lasts < limits]
 
         lasts = np.concatenate(halts)
-        buckets = self._hash_before(words, lasts)
-        halt, patterns = spread_ranges(self.bucket_bounds[buckets], self.bucket_bounds[buckets + 1])
-        starts = lasts[halt] - self.length + 1
-        for offset in range(self.length):
-            agree = words[starts + offset] == self.patterns[patterns, offset]
-            starts, patterns = starts[agree], patterns[agree]
-        return starts, patterns
-
-    def _hash_before(self, words: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        block = [words[lasts - back] for back in reversed(range(min(_BLOCK_WORDS, self.length)))]
-        return _block_hash(block, len(self.shifts).bit_length() - 1)
+        seen = words[lasts + window]
+        keys = _bucket_keys(seen, bits)
+        halt, patterns = spread_ranges(np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right"))
+        equal = (seen.T[halt] == self.patterns[patterns]).all(axis=1)
+        return lasts[halt[equal]] - self.length + 1, patterns[equal]
 
 
 @dataclass(frozen=True)
@@ -205,14 +198,24 @@ def _merged(first: Column, second: Column) -> Column:
     return F.struct(first.n_words.alias("n_words"), spans.alias("spans"), item_ids.alias("item_ids"))
 
 
-def _block_hash(block: np.ndarray | list[np.ndarray], bits: int) -> np.ndarray:
-    """Hashes of `bits` bits for blocks that are given as one array per word of the block."""
-    mixed = np.zeros(len(block[0]), np.uint64)
-    for words in block:
+def _block_words(length: int) -> int:
+    return min(_BLOCK_WORDS, (length + 1) // 2)
+
+
+def _hash(runs: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many bits for each column of word numbers."""
+    mixed = np.zeros(runs.shape[1], np.uint64)
+    for words in runs:
         mixed = (mixed + words.astype(np.uint64)) * _GOLDEN_RATIO
     return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _bucket_keys(windows: np.ndarray, bits: int) -> np.ndarray:
+    """For each column, the hash of its suffix and then that of its prefix. A common ending thus costs nothing."""
+    block = _block_words(len(windows))
+    return _hash(windows[-block:], bits) << 32 | _hash(windows[:-block], 32)
+
+
 def _bounds(sorted_numbers: np.ndarray, count: int) -> np.ndarray:
     """Where each of the numbers 0 to `count` - 1 starts, and the end."""
     return np.searchsorted(sorted_numbers, np.arange(count + 1)).astype(np.int32)

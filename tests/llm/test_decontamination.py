@@ -53,7 +53,17 @@ def test_the_search_misses_and_invents_nothing(texts, item_texts, window):
 
 def test_blocks_outside_the_patterns_allow_the_longest_jump():
     table = ShiftTable.of(np.arange(10, dtype=np.int32)[None], np.zeros(1, int))
-    assert sorted(table.shifts[table.shifts != 9]) == list(range(9))
+    assert sorted(table.shifts[table.shifts != 8]) == list(range(8))
+
+
+def test_patterns_with_a_common_ending_are_not_all_tried_wherever_it_occurs():
+    windows = np.zeros((100_000, 10), np.int32)
+    windows[:, 0] = np.arange(1, 100_001)
+    words = np.zeros(200_000, np.int32)
+    words[500] = 77
+    table = ShiftTable.of(windows, np.arange(100_000))
+    starts, patterns = table.search(words)
+    assert starts.tolist() == [500] and table.patterns[patterns, 0].tolist() == [77]
 
 
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 1000])
