@@ -88,12 +88,13 @@ def _tile_links(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     _, shingles, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    shared, width = holders[shingles] > 1, np.count_nonzero(holders > 1)
+    shared = np.flatnonzero(holders[shingles] > 1)
+    shared = shared[np.argsort(shingles[shared])]
     rows, columns = np.repeat(np.arange(len(nodes)), sizes)[shared], np.cumsum(holders > 1)[shingles[shared]] - 1
 
-    overlaps = np.zeros((len(low), len(high)), np.int64)
+    overlaps, width = np.zeros((len(low), len(high)), np.int64), np.count_nonzero(holders > 1)
     for start in range(0, width, _SLAB_SHINGLES):
-        inside = (start <= columns) & (columns < start + _SLAB_SHINGLES)
+        inside = slice(*np.searchsorted(columns, [start, start + _SLAB_SHINGLES]))
         membership = np.zeros((len(nodes), min(_SLAB_SHINGLES, width - start)), np.float32)
         membership[rows[inside], columns[inside] - start] = 1
         overlaps += (membership[low] @ membership[high].T).astype(np.int64)
