@@ -31,6 +31,7 @@ class Database:
 
     `properties` carry the login. `connections` is how many tasks may talk to the database at once.
     `units_per_character` widens text columns for a database that counts UTF-16 units or bytes.
+    `widest_text` is the number of characters for a text column that declares none.
     """
 
     url: str
@@ -38,6 +39,7 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
     units_per_character: int = 1
+    widest_text: int = 16_000
 
     @classmethod
     @contextmanager

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,14 @@ class Registry:
         """The endpoint's fields; none if it is not registered."""
         return self._fields.get(endpoint, ())
 
+    def with_default_width(self, width: int) -> Registry:
+        """The registry with this width for every text field that declares none."""
+
+        def limited(field: Field) -> Field:
+            return replace(field, max_width=width) if field.is_text and field.max_width is None else field
+
+        return Registry({endpoint: list(map(limited, declared)) for endpoint, declared in self._fields.items()})
+
     def declared_fields(self) -> Column:
         """The fields of each row's `endpoint`, as an array of structs shaped like `Field`."""
         fields = {endpoint: list(map(asdict, declared)) for endpoint, declared in self._fields.items()}
