@@ -61,12 +61,12 @@ def test_football_cells_bind_by_both_header_levels(spark):
     ]
 
 
-def test_statistics_are_cleaned_page_by_page_with_no_further_shuffle(spark, registry):
+def test_statistics_are_cleaned_page_by_page_without_a_shuffle(spark, registry):
     stored = page("stats", [STAT_HEADER], STAT_LINES)
     feed = pages.basketball_stats(tables_of(spark, stored, stored), registry)
     assert values(feed, "row_idx", *STAT_COLUMNS) == sorted(CLEAN_LINES * 2)
     assert values(feed.select("age", "pts").distinct()) == [(None, None)]
-    assert executed_plan(feed).count("Exchange") == 1
+    assert "Exchange" not in executed_plan(feed)
 
 
 def test_season_sheets_follow_the_same_rules(spark):
