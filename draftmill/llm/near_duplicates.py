@@ -22,6 +22,9 @@ from draftmill.sources.scratch import materialize, stores_result
 SIGNATURE_SYMBOLS = 128
 MISS_RATE = 1e-6
 
+# Up to this many candidates, of 24 bytes each, are sent to the texts. Beyond it, the texts are shuffled to them.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -89,6 +92,8 @@ def _links(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, index: M
     near = index.join(nodes)
     wanted = near.pairs.select(F.explode(F.array("a", "b")).alias("node")).union(near.crowded)
     wanted = materialize(nodes.join(wanted, "node", "left_semi").select("first.row_key", "node"))
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
     sets = materialize(texts.select("node", resemblance.shingles("text").alias("shingles")))
 

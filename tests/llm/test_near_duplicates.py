@@ -61,7 +61,10 @@ def test_a_crowd_cut_into_many_tiles_loses_no_link(spark, rows):
     assert links.count() < 5 * len(rows)
 
 
-def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_a_pair_exactly_at_the_threshold_is_linked(spark, configure, monkeypatch, max_broadcast_keys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("draftmill.llm.near_duplicates.MAX_BROADCAST_KEYS", max_broadcast_keys)
     words = [f"w{number}" for number in range(100)]
     others = [f"v{number}" for number in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:85])), (3, " ".join(others)), (4, " ".join(others[:84]))]
