@@ -39,6 +39,9 @@ EXAMPLE_WORDS = ("dummy", "example", "fake", "placeholder", "replace", "sample")
 EXAMPLE_PATHS = ("doc", "example", "fixture", "mock", "readme", "sample", "test", "tutorial")
 SETTINGS_PATHS = ("conf", "credential", "deploy", "env", "prod", "secret", "setting")
 
+# How some widely used services begin the keys that they issue.
+ISSUER_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "glpat-", "sk_live_", "xoxb-")
+
 _MARK = "\x00"
 
 
@@ -75,6 +78,7 @@ def features(
         "consonant_pairs": rate(lower, "[a-z&&[^aeiouy]](?=[a-z&&[^aeiouy]])"),
         "repeats": rate(value, r"(.)(?=\1)"),
         "successors": rate(lower, successive),
+        "issuer_prefix": value.rlike(rf"\A(?:{'|'.join(ISSUER_PREFIXES)})"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(lower, _any_of(dictionary), "")) / length,
         "example_path": path.rlike(f"(?<![a-z]){_any_of(EXAMPLE_PATHS)}"),
         "settings_path": path.rlike(f"(?<![a-z]){_any_of(SETTINGS_PATHS)}"),
