@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftmill.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
+# A key that gives each row more partners than this is spread over several tasks.
+PARTNERS_PER_TASK = 100
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -53,6 +58,28 @@ def attach_summary(
     return lookup_join(rows, broadcast_if_small(summary), keys, how, nulls_match)
 
 
+def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may repeat on both sides.
+
+    Adaptive execution judges a partition by its input, so it overlooks a small key whose rows multiply. Such keys
+    are counted first. Their right rows are dealt into parts, and their left rows visit every part.
+    """
+    crowded = right.groupBy(*keys).count().where(F.col("count") > PARTNERS_PER_TASK).dropna()
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.least(F.ceil(F.col("count") / PARTNERS_PER_TASK), F.lit(tasks))
+    crowded = broadcast_if_small(materialize(crowded.select(*keys, parts.alias("_parts"))))
+    ordinary = left.join(lookup_join(right, crowded, keys, "left_anti"), list(keys))
+    left, right = (lookup_join(side, crowded, keys, "inner") for side in (left, right))
+    # Copies can be told apart only by their place, so the deal is stored to hold when a task is run again.
+    dealt = materialize(right.withColumn("_part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_parts")))
+    visits = left.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    # With a stated number of partitions, the small inputs are not merged into one task again.
+    visits, dealt = (side.drop("_parts").repartition(tasks, *keys, "_part") for side in (visits, dealt))
+    return ordinary.union(visits.join(dealt, [*keys, "_part"]).drop("_part"))
+
+
 def membership_flags(rows: DataFrame, keys: Sequence[str], label: str, flags: dict[str, str]) -> DataFrame:
     """One row per key, with a 0/1 column for each list it may be on. `flags` maps labels to column names.
 

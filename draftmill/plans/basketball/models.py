@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftmill.functions.names import match_key
 from draftmill.functions.numbers import weighted_sum
-from draftmill.operators.joins import attach_summary, lookup_join, membership_flags
+from draftmill.operators.joins import attach_summary, lookup_join, membership_flags, pairing_join
 from draftmill.operators.levels import in_pools, replacement_levels
 from draftmill.operators.snapshots import DAY, dated, with_deltas
 from draftmill.schemas import BASKETBALL_POSITIONS, PROJECTION_FIELDS, columns_of
@@ -81,11 +81,8 @@ def match_and_score(overall: DataFrame, attempts: DataFrame) -> DataFrame:
 
     Unmatched players drop out and namesakes give every pair. The frames share only `run_at` and `player`.
     """
-    key = match_key("player")
-    matched = overall.withColumn("match_key", key).join(
-        attempts.withColumn("match_key", key).drop("player"), ["run_at", "match_key"]
-    )
-    return with_score(matched)
+    overall, attempts = (side.withColumn("match_key", match_key("player")) for side in (overall, attempts))
+    return with_score(pairing_join(overall, attempts.drop("player"), ["run_at", "match_key"]))
 
 
 def players(projections: DataFrame, stats: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from draftmill.functions.literals import constant_rows
 from draftmill.operators import joins
 from draftmill.operators.selection import first_per_key, newest_per_key, only_row_per_key, top_per_key
-from tests.support import executed_plan, values
+from tests.support import assert_same_rows, executed_plan, values
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,6 +23,24 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, configur
     assert joined.where("count = 30000").count() == 30_000
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_small_key_that_multiplies_is_spread_over_tasks(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(0, 3000, 1, 1).selectExpr("if(id < 2000, 0, id) AS key", "id")
+    paired = joins.pairing_join(rows, rows.select("key"), ["key"])
+    loads = [load for _, load in paired.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(loads) == 2000 * 2000 + 1000 and max(loads) < sum(loads) / 4
+
+
+@pytest.mark.parametrize("partners", [2, 100])
+def test_spreading_a_key_changes_no_pair(spark, monkeypatch, partners):
+    monkeypatch.setattr(joins, "PARTNERS_PER_TASK", partners)
+    keys = ["hot"] * 9 + [None] * 5 + ["twice"] * 2 + ["once"]
+    left = constant_rows(spark, enumerate([*keys, "left only"]), "a int, key string")
+    right = constant_rows(spark, [(key, 1) for key in keys + ["right only"] * 4], "key string, b int")
+    assert_same_rows(joins.pairing_join(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = constant_rows(spark, [(None,), ("",), ("a",)], "key string")
     lookup = constant_rows(spark, [(None, 1), ("a", 2)], "key string, value int")
