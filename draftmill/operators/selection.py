@@ -53,13 +53,13 @@ def only_row_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]
     return per_key.where("_alone").drop("_alone")
 
 
-def without_copies(rows: DataFrame, source_id: str, ids: DataFrame | None = None) -> DataFrame:
+def without_copies(rows: DataFrame, source_id: str) -> DataFrame:
     """One of the rows that share a `source_id`, for rows that are too large to shuffle for the sake of a few copies.
 
     The repeated ids are found from that column alone. Only their rows are shuffled, unless they are too many
-    to broadcast. If the column is costly to compute, pass a stored copy of it, with all its repeats, as `ids`.
+    to broadcast.
     """
-    repeated = as_broadcast((ids or rows).groupBy(source_id).count().where("count > 1").drop("count"))
+    repeated = as_broadcast(rows.groupBy(source_id).count().where("count > 1").drop("count"))
     if repeated is None:
         return rows.dropDuplicates([source_id])
     copies = rows.join(repeated, source_id, "left_semi").dropDuplicates([source_id])
