@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from draftmill.catalog import QUERIES
 from draftmill.functions.literals import constant_rows
 from draftmill.operators import joins
 from draftmill.operators.selection import first_per_key, newest_per_key, only_row_per_key, top_per_key
-from tests.support import assert_same_rows, executed_plan, values
+from tests.support import assert_same_rows, executed_plan, plain_result, values
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,6 +42,12 @@ def test_spreading_a_key_changes_no_pair(spark, monkeypatch, partners):
     assert_same_rows(joins.pairing_join(left, right, ["key"]), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("name", ["basketball_players", "basketball_valuations", "stream_basketball_scores"])
+def test_jobs_give_the_same_rows_when_every_repeated_name_is_spread(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "PARTNERS_PER_TASK", 1)
+    assert_same_rows(QUERIES[name](spark, odd_dir), plain_result(odd_dir, name))
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = constant_rows(spark, [(None,), ("",), ("a",)], "key string")
     lookup = constant_rows(spark, [(None, 1), ("a", 2)], "key string, value int")
