@@ -48,6 +48,11 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("is_high = 1 AND degree > 1").isEmpty()
 
 
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A lookup that is never broadcast, which would gather all scores in one process at every step."""
+    return lookup_join(rows, lookup.hint("merge"), keys, how)
+
+
 @stores_result
 def hub_pagerank(
     ends: DataFrame, hub: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
@@ -62,32 +67,34 @@ def hub_pagerank(
     target = F.col("is_target")
     hubs = ends.groupBy(*hub).agg(F.count_if(target).alias("targets"), F.count_if(~target).alias("sources"))
     hubs = hubs.where("sources > 0 AND targets > 0").withColumn("hub_id", F.monotonically_increasing_id())
-    ends = materialize(lookup_join(ends, materialize(hubs), hub, "inner").drop(*hub))
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            sum_or_zero(F.when(target, F.col("sources"))).alias("in_weight"),
-            sum_or_zero(F.when(~target, F.col("targets"))).alias("out_weight"),
-        )
+    ends = materialize(_shuffled_join(ends, materialize(hubs), hub, "inner").drop(*hub))
+    weights = ends.groupBy("node").agg(
+        sum_or_zero(F.when(target, F.col("sources"))).alias("in_weight"),
+        sum_or_zero(F.when(~target, F.col("targets"))).alias("out_weight"),
     )
-    into_hubs = lookup_join(ends.where(~target), nodes, ["node"])
-    into_hubs = materialize(into_hubs.select("node", "hub_id", (damping / F.col("out_weight")).alias("share")))
-    out_of_hubs = ends.where(target).select("node", "hub_id")
+    # Every step shuffles and sorts by node, which is cheaper with numbers than with names.
+    nodes = materialize(weights.withColumn("node_id", F.monotonically_increasing_id()))
+    routes = materialize(_shuffled_join(ends, nodes, ["node"]).select("node_id", "hub_id", "is_target", "out_weight"))
+    into_hubs = routes.where(~target).select("node_id", "hub_id", (damping / F.col("out_weight")).alias("share"))
+    out_of_hubs = routes.where(target).select("node_id", "hub_id")
 
     def step(inflows: DataFrame) -> DataFrame:
         sent = (F.coalesce("inflow", F.lit(0.0)) + 1) * F.col("share")
-        at_hubs = lookup_join(into_hubs, inflows, ["node"]).groupBy("hub_id").agg(F.sum(sent).alias("inflow"))
-        return lookup_join(out_of_hubs, at_hubs, ["hub_id"], "inner").groupBy("node").agg(F.expr("sum(inflow) inflow"))
+        at_hubs = _shuffled_join(into_hubs, inflows, ["node_id"]).groupBy("hub_id").agg(F.sum(sent).alias("inflow"))
+        at_targets = _shuffled_join(out_of_hubs, at_hubs, ["hub_id"], "inner")
+        return at_targets.groupBy("node_id").agg(F.sum("inflow").alias("inflow"))
 
     # Random jumps and nodes without edges give every node the same. So each simply gets 1 besides its inflow,
     # and the scores are divided by their total at the end.
-    state = nodes.select("node", F.lit(0.0).alias("inflow"), F.lit(0.0).alias("gain"))
+    state = nodes.select("node_id", F.lit(0.0).alias("inflow"), F.lit(0.0).alias("gain"))
     total, gained, slowest = nodes.count(), 0.0, damping**_STEPS_PER_PASS
     while True:
         inflows = state.drop("gain", "last_gain")
         for _ in range(_STEPS_PER_PASS):
             inflows = step(inflows)
-        inflows = inflows.join(state.selectExpr("node", "inflow AS before", "gain AS last_gain"), "node")
-        state = supersede(state, inflows.selectExpr("node", "inflow", "inflow - before AS gain", "last_gain"))
+        earlier = state.selectExpr("node_id", "inflow AS before", "gain AS last_gain")
+        inflows = inflows.join(earlier.hint("merge"), "node_id")
+        state = supersede(state, inflows.selectExpr("node_id", "inflow", "inflow - before AS gain", "last_gain"))
         last_gained, gained = gained, state.agg(sum_or_zero("gain")).first()[0]
         total += gained
         # Soon the gains of all nodes shrink by one ratio per pass, and the rest is a geometric series.
@@ -97,4 +104,4 @@ def hub_pagerank(
             break
     rest = ratio / (1 - ratio)
     score = (1 + F.coalesce(F.col("inflow") + F.col("gain") * rest, F.lit(0.0))) / (total + gained * rest)
-    return nodes.join(state, "node", "left").select(*nodes.columns, score.alias("score"))
+    return nodes.join(state.hint("merge"), "node_id", "left").select(*weights.columns, score.alias("score"))

@@ -7,8 +7,9 @@ import pytest
 from draftmill.functions.literals import constant_rows
 from draftmill.operators.graphs import connected_components, hub_pagerank
 from draftmill.plans.leagues.queries import pickup_preference_rank
+from draftmill.sources.scratch import materialize
 from tests import brute_force
-from tests.support import plain_result, values
+from tests.support import executed_plan, plain_result, values
 
 
 def test_components_of_a_long_chain_a_star_and_loose_links(spark):
@@ -42,6 +43,22 @@ def test_pagerank_with_a_large_hub_and_hubs_that_lead_nowhere(spark):
     assert_is_pagerank(ranked, [(a, b) for sources, targets in hubs.values() for a in sources for b in targets])
 
 
+def test_pagerank_broadcasts_neither_the_graph_nor_its_scores(spark, monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    for module in ("operators.graphs", "sources.scratch"):
+        monkeypatch.setattr(f"draftmill.{module}.materialize", store)
+    ends = [(1, "a", False), (1, "b", True), (1, "c", True), (2, "b", False), (2, "c", True)]
+    ranked = hub_pagerank(constant_rows(spark, ends, "hub int, node string, is_target boolean"), ["hub"])
+    assert_is_pagerank(ranked, [("a", "b"), ("a", "c"), ("b", "c")])
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_pickup_preference_rank(spark, odd_dir):
     moves = plain_result(odd_dir, "roster_moves").to_pylist()
     edges = [
