@@ -20,6 +20,7 @@ from draftmill.operators.joins import lookup_join
 from draftmill.sources.scratch import materialize, release
 
 _ENTRIES = "bucket long, node long"
+_MARKED_ENTRIES = f"{_ENTRIES}, overfull boolean"
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,14 @@ class MultiIndex:
         entries = signatures.mapInArrow(partial(_entries, self.masks(), self.symbols), _ENTRIES)
         # Ranges that include the node split a hot bucket. Nearly all entries are alone and end here.
         ordered = entries.repartitionByRange("bucket", "node").sortWithinPartitions("bucket")
-        entries = materialize(ordered.mapInArrow(_in_company, _ENTRIES))
+        entries = materialize(ordered.mapInArrow(partial(_in_company, self.max_bucket), _MARKED_ENTRIES))
 
+        # Marked entries enter no join. Of an overfull bucket, that leaves the short pieces at the ends of batches.
+        unmarked = entries.where("NOT overfull").drop("overfull")
         full = entries.groupBy("bucket").count().where(F.col("count") > self.max_bucket)
-        crowded = materialize(lookup_join(entries, full, ["bucket"], "left_semi").select("node").distinct())
-        met = entries.join(crowded, "node", "left_anti").join(entries.toDF("bucket", "other"), "bucket")
+        cut_off = lookup_join(unmarked, full, ["bucket"], "left_semi")
+        crowded = materialize(entries.where("overfull").select("node").union(cut_off.select("node")).distinct())
+        met = unmarked.join(crowded, "node", "left_anti").join(unmarked.toDF("bucket", "other"), "bucket")
         pairs = met.where("node <> other").selectExpr("least(node, other) a", "greatest(node, other) b").distinct()
         compared = pairs.join(signatures.toDF("a", "first"), "a").join(signatures.toDF("b", "second"), "b")
         distance = F.size(F.array_remove(F.zip_with("first", "second", lambda one, other: one == other), True))
@@ -76,10 +80,16 @@ def _entries(masks: list[list[int]], symbols: int, batches: Iterator[pa.RecordBa
             yield pa.record_batch({"bucket": signatures[:, mask] @ factor[mask] + factor[-1], "node": batch["node"]})
 
 
-def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of entries sorted by bucket, those next to one of the same bucket, or next to another batch."""
+def _in_company(max_bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of entries sorted by bucket, those next to one of the same bucket, or next to another batch.
+
+    They are marked `overfull` where this batch alone holds more than `max_bucket` entries of their bucket.
+    """
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
         joined = np.ones(len(buckets) + 1, bool)
         joined[1:-1] = buckets[1:] == buckets[:-1]
-        yield batch.filter(joined[:-1] | joined[1:])
+        sizes = np.diff(np.flatnonzero(~joined), prepend=0, append=len(buckets))
+        overfull = np.repeat(sizes > max_bucket, sizes)
+        marked = pa.record_batch({"bucket": batch["bucket"], "node": batch["node"], "overfull": overfull})
+        yield marked.filter(joined[:-1] | joined[1:])

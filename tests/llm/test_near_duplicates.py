@@ -11,6 +11,7 @@ from draftmill.llm.crowds import crowd_links
 from draftmill.llm.hamming import MultiIndex
 from draftmill.llm.minhash import Resemblance
 from draftmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from draftmill.operators.joins import lookup_join
 from draftmill.sources.scratch import materialize
 from tests.llm.corpus import assert_clashes_survive, documents, edited, prose, with_clashes
 from tests.support import values
@@ -92,6 +93,31 @@ def test_the_join_returns_every_pair_within_the_radius_or_both_its_nodes(spark,
     assert bool(crowded) == (max_bucket == 5)
 
 
+def test_a_crowd_is_found_without_looking_up_each_of_its_entries(spark, monkeypatch):
+    looked_up = []
+
+    def counted_join(*arguments):
+        joined = lookup_join(*arguments)
+        looked_up.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("draftmill.llm.hamming.lookup_join", counted_join)
+    signatures = [(node, [node if place == node % 24 else -1 for place in range(24)]) for node in range(2000)]
+    near = MultiIndex(24, 6).join(documents(spark, signatures, "node long, signature array<short>"))
+    assert values(near.crowded) == [(node,) for node in range(2000)] and near.pairs.isEmpty()
+    assert sum(looked_up) < 2000
+
+
+@pytest.mark.parametrize("batch_rows", [3, 7])
+def test_a_bucket_that_batches_cut_is_judged_by_its_whole_size(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    groups = [range(0, 5), range(10, 16), range(20, 43)]
+    signatures = [(node, [group.start] * 4) for group in groups for node in group]
+    near = MultiIndex(4, 0, 0, max_bucket=5).join(documents(spark, signatures, "node long, signature array<short>"))
+    assert values(near.pairs) == list(combinations(groups[0], 2))
+    assert values(near.crowded) == [(node,) for group in groups[1:] for node in group]
+
+
 def test_signatures_differ_as_the_radius_assumes(spark):
     texts = [[f"w{pair}.{number}" for number in range(100)] for pair in range(1000)]
     pairs = documents(spark, [(" ".join(words), " ".join(words[:85])) for words in texts], "a string, b string")
